@@ -11,7 +11,8 @@ from ordermart.operators.publish import publish_table
 from ordermart.plans import checks as checks_plan
 from ordermart.plans import marts, silver
 from ordermart.session import DEFAULT_DATABASE
-from ordermart.sources.tables import read_bronze
+from ordermart.sources import landing as landing_src
+from ordermart.sources.tables import read_bronze, read_landing
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,43 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted-values check of bronze status: each unlisted value and its row count."""
     return checks_plan.bronze_accepted_status(read_bronze(spark, data_dir))
+
+
+# ---- landing snapshots and the bronze load ----------------------------------
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot the daily load reads (greatest name), its part files and data records."""
+    return landing_src.latest_snapshot(read_landing(spark, data_dir))
+
+
+def snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot's records split into nine raw text fields."""
+    return landing_src.snapshot_records(read_landing(spark, data_dir))
+
+
+def skipped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot's records the load drops because they lack nine fields."""
+    return landing_src.skipped_records(read_landing(spark, data_dir))
+
+
+def untypable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric fields, in every snapshot, whose text would abort a bronze load."""
+    return landing_src.untypable_values(read_landing(spark, data_dir))
+
+
+def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: what a load would take and what it would skip or choke on."""
+    return landing_src.snapshot_inventory(read_landing(spark, data_dir))
+
+
+def load_bronze_snapshot(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Daily bronze load: type the newest snapshot and replace the ``bronze_orders`` table.
+
+    The new rows are written beside the old table and published only when complete,
+    so a load that fails on a bad number leaves the previous bronze readable.
+    """
+    bronze = landing_src.load_snapshot(read_landing(spark, data_dir))
+    return spark.table(publish_table(spark, "bronze_orders", bronze, database))
