@@ -48,3 +48,20 @@ def double_or_fail(text: Column, name: str) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("double")).when(
         is_double_text(text), F.trim(text).cast("double")
     ).otherwise(F.raise_error(F.concat(F.lit(f"invalid number in {name}: "), text)))
+
+
+# Money is summed as a decimal so totals do not depend on summation order: a double
+# sum changes in its last bits with partitioning, which flips ties in rankings and
+# values that sit on a rounding boundary.  Six decimals keep cents (and finer prices)
+# exact; the result is converted back to double once.
+MONEY = "decimal(38,6)"
+
+
+def money_sum(c) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(MONEY)).cast("double")
+
+
+def money_avg(c) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.avg(c.cast(MONEY)).cast("double")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.publish import publish_table
 from ordermart.plans import checks as checks_plan
-from ordermart.plans import marts, silver
+from ordermart.plans import analytics, catalogue, marts, quality, silver
 from ordermart.session import DEFAULT_DATABASE
 from ordermart.sources import landing as landing_src
-from ordermart.sources.tables import read_bronze, read_landing
+from ordermart.sources.tables import read_bronze, read_catalogue, read_landing
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +140,191 @@ def load_bronze_snapshot(
     """
     bronze = landing_src.load_snapshot(read_landing(spark, data_dir))
     return spark.table(publish_table(spark, "bronze_orders", bronze, database))
+
+
+# ---- analytics over silver ----------------------------------------------------
+
+
+def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k customers with the highest silver revenue, ranked."""
+    return analytics.top_customers(_silver(spark, data_dir), k)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention by first-order month."""
+    return analytics.customer_cohorts(_silver(spark, data_dir))
+
+
+def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative monthly revenue, per region and overall."""
+    return analytics.running_revenue(_silver(spark, data_dir))
+
+
+def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact order-value quartiles and 95th percentile per category."""
+    return analytics.order_value_percentiles(_silver(spark, data_dir))
+
+
+def status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per status and month, with revenue shares."""
+    return analytics.status_mix_by_month(_silver(spark, data_dir))
+
+
+def product_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per product and region, ranking each product's regions."""
+    return analytics.product_region_revenue(_silver(spark, data_dir))
+
+
+def customer_recency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value with quintile scores."""
+    return analytics.customer_recency_frequency(_silver(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders priced far from their product's median price."""
+    return analytics.price_outliers(_silver(spark, data_dir))
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between consecutive order days per customer."""
+    return analytics.repeat_purchase_gaps(_silver(spark, data_dir))
+
+
+def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth per product."""
+    return analytics.product_monthly_growth(_silver(spark, data_dir))
+
+
+def region_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue growth per region."""
+    return analytics.region_monthly_growth(_silver(spark, data_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue per category and month."""
+    return analytics.category_monthly_revenue(_silver(spark, data_dir))
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with a trailing seven-day total."""
+    return analytics.daily_revenue(_silver(spark, data_dir))
+
+
+def revenue_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's share of revenue and orders."""
+    return analytics.revenue_share_by_region(_silver(spark, data_dir))
+
+
+def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and month: orders, units, revenue and distinct products."""
+    return analytics.customer_monthly_activity(_silver(spark, data_dir))
+
+
+def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders outside the 90 days before the load date, per month and side."""
+    return analytics.late_orders(_silver(spark, data_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per month."""
+    return analytics.approx_distinct_customers_by_month(_silver(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of order value per category."""
+    return analytics.approx_order_value_quantiles(_silver(spark, data_dir))
+
+
+def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with at least 1% of silver orders."""
+    return analytics.heavy_hitter_customers(_silver(spark, data_dir))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% per-region sample of silver orders."""
+    return analytics.stratified_order_sample(_silver(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line forecast of total revenue for the next three months."""
+    return analytics.monthly_revenue_forecast(marts.monthly_trends(_silver(spark, data_dir), ordered=False))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means spending segments of customers."""
+    return analytics.customer_segments(_silver(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's units per product from its monthly trend."""
+    return analytics.product_demand_forecast(_silver(spark, data_dir))
+
+
+# ---- data quality ---------------------------------------------------------------
+
+
+def bronze_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per defect kind in bronze."""
+    return quality.bronze_defect_profile(read_bronze(spark, data_dir))
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every bronze column."""
+    return quality.bronze_column_profile(read_bronze(spark, data_dir))
+
+
+def duplicate_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated order ids in bronze, exact or conflicting."""
+    return quality.duplicate_order_report(read_bronze(spark, data_dir))
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names that differ only by case, spaces or Unicode form."""
+    return quality.customer_name_variants(read_bronze(spark, data_dir))
+
+
+def unparseable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order dates that are not dates, and whether they would fail silver."""
+    return quality.unparseable_dates(read_bronze(spark, data_dir))
+
+
+def category_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold under more than one category."""
+    return quality.category_consistency(_silver(spark, data_dir))
+
+
+def reconcile_silver_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether silver and the four marts agree on orders and revenue.
+
+    Silver is checkpointed once (to the shared checkpoint folder) and every mart
+    is built from that copy, so deduplication runs once.
+    """
+    from ordermart.session import shared_dir
+
+    shared_dir(spark)
+    s = _silver(spark, data_dir).checkpoint()
+    built = {
+        "revenue_by_region": marts.revenue_by_region(s, ordered=False),
+        "top_products": marts.top_products(s, ordered=False),
+        "customer_summary": marts.customer_summary(s, ordered=False),
+        "monthly_trends": marts.monthly_trends(s, ordered=False),
+    }
+    return quality.reconcile_silver_marts(s, built)
+
+
+# ---- catalogue ------------------------------------------------------------------
+
+
+def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders with their catalogue category and list price."""
+    return catalogue.enrich_products(_silver(spark, data_dir), read_catalogue(spark, data_dir))
+
+
+def price_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How silver prices deviate from catalogue list prices, per product."""
+    return catalogue.price_deviation_report(_silver(spark, data_dir), read_catalogue(spark, data_dir))
+
+
+def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue problems and silver products missing from it."""
+    return catalogue.catalogue_gaps(read_catalogue(spark, data_dir), _silver(spark, data_dir))

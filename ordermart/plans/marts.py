@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_of
-from ordermart.functions.numbers import round_half_away
+from ordermart.functions.numbers import money_avg, money_sum, round_half_away
 from ordermart.operators.growth import with_previous
 from ordermart.plans.silver import with_stg_sales
 
@@ -45,7 +45,7 @@ def revenue_by_region(silver: DataFrame, ordered: bool = True) -> DataFrame:
     """
     df = silver.groupBy("region", month_of("order_date").alias("date")).agg(
         F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
+        money_sum("total_amount").alias("total_revenue"),
     )
     return _ordered("revenue_by_region", df, ordered)
 
@@ -58,8 +58,8 @@ def top_products(silver: DataFrame, ordered: bool = True) -> DataFrame:
         .agg(
             F.count("order_id").alias("total_orders_by_product"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.avg("total_amount").alias("avg_order_value"),
+            money_sum("total_amount").alias("total_revenue"),
+            money_avg("total_amount").alias("avg_order_value"),
         )
         .withColumn("avg_order_value", round_half_away(F.col("avg_order_value"), 2))
     )
@@ -71,8 +71,8 @@ def customer_summary(silver: DataFrame, ordered: bool = True) -> DataFrame:
     first and latest order date, highest revenue first, ties by name."""
     df = silver.groupBy("customer_name").agg(
         F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg("total_amount").alias("avg_customer_orders_value"),
+        money_sum("total_amount").alias("total_revenue"),
+        money_avg("total_amount").alias("avg_customer_orders_value"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("most_recent_order"),
     )
@@ -83,7 +83,7 @@ def monthly_totals(silver: DataFrame) -> DataFrame:
     """Orders and revenue per month (NULL month a group of its own)."""
     return silver.groupBy(month_of("order_date").alias("month")).agg(
         F.count("order_id").alias("total_orders"),
-        F.sum("total_amount").alias("total_revenue"),
+        money_sum("total_amount").alias("total_revenue"),
     )
 
 
@@ -106,7 +106,7 @@ def monthly_trends(silver: DataFrame, ordered: bool = True) -> DataFrame:
 # Reference SQL (DuckDB dialect) over a view named bronze_orders; used by the tests.
 REVENUE_BY_REGION_SQL = with_stg_sales("""
 SELECT region, CAST(date_trunc('month', order_date) AS DATE) AS date,
-       COUNT(order_id) AS total_orders, SUM(total_amount) AS total_revenue
+       COUNT(order_id) AS total_orders, CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue
 FROM stg_sales
 GROUP BY 1, 2
 ORDER BY region ASC NULLS LAST, date ASC NULLS LAST
@@ -114,8 +114,8 @@ ORDER BY region ASC NULLS LAST, date ASC NULLS LAST
 
 TOP_PRODUCTS_SQL = with_stg_sales("""
 SELECT product, category, COUNT(order_id) AS total_orders_by_product,
-       CAST(SUM(quantity) AS BIGINT) AS total_quantity, SUM(total_amount) AS total_revenue,
-       CAST(round(CAST(printf('%.15g', AVG(total_amount)) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue,
+       CAST(round(CAST(printf('%.15g', CAST(AVG(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE)) AS DECIMAL(38, 18)), 2) AS DOUBLE)
          AS avg_order_value
 FROM stg_sales
 GROUP BY product, category
@@ -123,8 +123,8 @@ ORDER BY total_revenue DESC NULLS FIRST, product ASC NULLS LAST, category ASC NU
 """)
 
 CUSTOMER_SUMMARY_SQL = with_stg_sales("""
-SELECT customer_name, COUNT(order_id) AS total_orders, SUM(total_amount) AS total_revenue,
-       AVG(total_amount) AS avg_customer_orders_value,
+SELECT customer_name, COUNT(order_id) AS total_orders, CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue,
+       CAST(AVG(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS avg_customer_orders_value,
        MIN(order_date) AS first_order, MAX(order_date) AS most_recent_order
 FROM stg_sales
 GROUP BY customer_name
@@ -134,7 +134,7 @@ ORDER BY total_revenue DESC NULLS FIRST, customer_name ASC NULLS LAST
 MONTHLY_TRENDS_SQL = with_stg_sales("""
 , monthly AS (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
-         COUNT(order_id) AS total_orders, SUM(total_amount) AS total_revenue
+         COUNT(order_id) AS total_orders, CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue
   FROM stg_sales GROUP BY 1
 ), lagged AS (
   SELECT *, LAG(total_revenue) OVER (ORDER BY month ASC NULLS LAST) AS prev_month_revenue
