@@ -4,13 +4,16 @@ its result as a DataFrame.  Jobs that publish write into the catalog database
 ``order_marts`` unless told otherwise.
 """
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.operators.publish import publish_table
 from ordermart.plans import checks as checks_plan
-from ordermart.plans import analytics, catalogue, marts, quality, silver
-from ordermart.session import DEFAULT_DATABASE
+from ordermart.plans import analytics, catalogue, marts, quality, refresh, silver, synthetic
+from ordermart.session import DEFAULT_DATABASE, shared_dir
+from ordermart.sources import csv_snapshot, jdbc
 from ordermart.sources import landing as landing_src
 from ordermart.sources.tables import read_bronze, read_catalogue, read_landing
 
@@ -299,8 +302,6 @@ def reconcile_silver_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     Silver is checkpointed once (to the shared checkpoint folder) and every mart
     is built from that copy, so deduplication runs once.
     """
-    from ordermart.session import shared_dir
-
     shared_dir(spark)
     s = _silver(spark, data_dir).checkpoint()
     built = {
@@ -328,3 +329,100 @@ def price_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue problems and silver products missing from it."""
     return catalogue.catalogue_gaps(read_catalogue(spark, data_dir), _silver(spark, data_dir))
+
+
+# ---- publishing and the daily run -----------------------------------------------
+
+
+def _source_key(path: str) -> str:
+    """A short stable key for an input location, so each source keeps its own state."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def check_suite(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, on_failure: str = "record"
+) -> DataFrame:
+    """The twelve checks over silver and the four marts built from bronze; writes the
+    ``check_report`` table and records a failed check in ``refresh_runs``
+    (``on_failure="raise"`` raises instead, after writing the report)."""
+    shared_dir(spark)
+    s = _silver(spark, data_dir).checkpoint()
+    relations = {"stg_sales": s}
+    relations.update({name: build(s, ordered=False) for name, build in refresh.MARTS.items()})
+    return refresh.run_check_suite(spark, relations, database, on_failure)
+
+
+def publish_marts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Rebuild silver and the four marts from bronze and publish them together."""
+    return refresh.publish_marts(spark, read_bronze(spark, data_dir), database)
+
+
+def daily_refresh(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, on_failure: str = "record"
+) -> DataFrame:
+    """Newest landing snapshot to bronze, silver, marts and the check report."""
+    return refresh.daily_refresh(spark, read_landing(spark, data_dir), database, on_failure)
+
+
+# ---- files, databases and generated data ------------------------------------------
+
+EXPORT_DAY = dt.date(2026, 3, 31)
+
+
+def export_snapshot_csv(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, day: dt.date = EXPORT_DAY
+) -> DataFrame:
+    """Write bronze as the dated CSV snapshot ``orders_raw_<day>.csv`` and read it back
+    by the load rules (order_id as BIGINT).  The landing folder defaults to one per
+    source under the shared checkpoint folder."""
+    landing_dir = landing_dir or shared_dir(spark, "landing", _source_key(data_dir))
+    path = csv_snapshot.write_snapshot(read_bronze(spark, data_dir), landing_dir, day)
+    return csv_snapshot.read_snapshot(spark, path, order_id_type="bigint")
+
+
+def synthetic_orders(
+    spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42
+) -> DataFrame:
+    """A seeded stand-in order table drawn from the product catalogue."""
+    return synthetic.synthetic_orders(spark, read_catalogue(spark, data_dir), n, seed)
+
+
+def write_test_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str | None = None,
+    n: int = 100_000,
+    seed: int = 42,
+    as_of: dt.datetime = dt.datetime(2026, 3, 31, 12, 0, 0),
+) -> DataFrame:
+    """Generate stand-in orders and land them as the snapshot of ``as_of``'s date; returns
+    the snapshot read back by the load rules."""
+    landing_dir = landing_dir or shared_dir(spark, "generated", _source_key(data_dir))
+    orders = synthetic.synthetic_orders(spark, read_catalogue(spark, data_dir), n, seed, as_of)
+    path = csv_snapshot.write_snapshot(orders, landing_dir, as_of.date())
+    return csv_snapshot.read_snapshot(spark, path)
+
+
+def inject_defects(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Plant the three defects into the valid bronze rows at the default rates."""
+    return synthetic.inject_defects(silver.valid_orders(read_bronze(spark, data_dir)), seed)
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Bronze plus exact copies of the k rows with the largest order ids."""
+    return synthetic.inject_duplicates(read_bronze(spark, data_dir), k)
+
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def database_roundtrip(
+    spark: SparkSession,
+    data_dir: str,
+    url: str = "jdbc:derby:memory:ordermart;create=true",
+    driver: str = DERBY_DRIVER,
+    table: str = "BRONZE_ORDERS",
+) -> DataFrame:
+    """Copy bronze into a database table (replaced in one transaction) and read it back
+    in parallel order_id ranges.  The default database is an in-process Derby one."""
+    return jdbc.roundtrip(spark, read_bronze(spark, data_dir), url, table, driver)
