@@ -63,5 +63,6 @@ def money_sum(c) -> Column:
 
 
 def money_avg(c) -> Column:
+    """The exact sum divided by the count of non-NULL values, in double precision."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.avg(c.cast(MONEY)).cast("double")
+    return F.try_divide(money_sum(c), F.count(c).cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.publish import publish_table
 from ordermart.plans import checks as checks_plan
-from ordermart.plans import analytics, catalogue, marts, quality, refresh, silver, synthetic
+from ordermart.plans import analytics, backfill, catalogue, marts, quality, refresh, silver, synthetic
 from ordermart.session import DEFAULT_DATABASE, shared_dir
 from ordermart.sources import csv_snapshot, jdbc
 from ordermart.sources import landing as landing_src
@@ -426,3 +426,84 @@ def database_roundtrip(
     """Copy bronze into a database table (replaced in one transaction) and read it back
     in parallel order_id ranges.  The default database is an in-process Derby one."""
     return jdbc.roundtrip(spark, read_bronze(spark, data_dir), url, table, driver)
+
+
+def backfill_snapshot_history(
+    spark: SparkSession, data_dir: str, history_dir: str | None = None
+) -> DataFrame:
+    """Load every landing snapshot into a bronze history partitioned by snapshot,
+    rejecting whole snapshots that hold untypable numbers; snapshots already in the
+    history are skipped.  The history defaults to one per source in the shared folder."""
+    root = history_dir or shared_dir(spark, "history", _source_key(data_dir))
+    return backfill.backfill(
+        spark, read_landing(spark, data_dir), f"{root}/bronze_history", f"{root}/rejected_snapshots"
+    )
+
+
+# ---- streaming --------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str, state_dir: str | None) -> str:
+    return state_dir or shared_dir(spark, "streams", name, _source_key(data_dir))
+
+
+def _run_survivor_stream(spark, data_dir, state_dir):
+    from ordermart.streaming import orders as stream_orders
+    from ordermart.streaming.sources import stream_table
+
+    root = _stream_dirs(spark, data_dir, "silver", state_dir)
+    query = stream_orders.start_survivor_stream(
+        stream_table(spark, data_dir, "bronze_orders"), f"{root}/changes", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return stream_orders.read_changes(spark, f"{root}/changes")
+
+
+def stream_dedup_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Streamed deduplication of bronze: the current survivor of every order_id."""
+    from ordermart.streaming import orders as stream_orders
+
+    return stream_orders.current_survivors(_run_survivor_stream(spark, data_dir, state_dir))
+
+
+def stream_revenue_by_region_month(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """revenue_by_region kept current from streamed bronze."""
+    from ordermart.streaming import orders as stream_orders
+
+    return stream_orders.revenue_by_region_from_changes(_run_survivor_stream(spark, data_dir, state_dir))
+
+
+def stream_customer_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-customer order and revenue totals kept current from streamed bronze."""
+    from ordermart.streaming import orders as stream_orders
+
+    return stream_orders.customer_totals_from_changes(_run_survivor_stream(spark, data_dir, state_dir))
+
+
+def stream_rejected_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Running count of rejected bronze rows per reason and order month."""
+    from ordermart.streaming.rejections import start_rejected_counts
+    from ordermart.streaming.sources import stream_table
+
+    root = _stream_dirs(spark, data_dir, "rejections", state_dir)
+    start_rejected_counts(
+        stream_table(spark, data_dir, "bronze_orders"), f"{root}/counts", f"{root}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/counts")
+
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Landing records ingested as a stream into an append-only typed bronze history."""
+    from ordermart.streaming.landing import HISTORY_COLUMNS, start_landing_ingest
+    from ordermart.streaming.sources import stream_table
+
+    root = _stream_dirs(spark, data_dir, "landing", state_dir)
+    start_landing_ingest(
+        stream_table(spark, data_dir, "landing_records"),
+        f"{root}/history",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)

@@ -115,7 +115,7 @@ ORDER BY region ASC NULLS LAST, date ASC NULLS LAST
 TOP_PRODUCTS_SQL = with_stg_sales("""
 SELECT product, category, COUNT(order_id) AS total_orders_by_product,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue,
-       CAST(round(CAST(printf('%.15g', CAST(AVG(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE)) AS DECIMAL(38, 18)), 2) AS DOUBLE)
+       CAST(round(CAST(printf('%.15g', CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) / COUNT(total_amount)) AS DECIMAL(38, 18)), 2) AS DOUBLE)
          AS avg_order_value
 FROM stg_sales
 GROUP BY product, category
@@ -124,7 +124,7 @@ ORDER BY total_revenue DESC NULLS FIRST, product ASC NULLS LAST, category ASC NU
 
 CUSTOMER_SUMMARY_SQL = with_stg_sales("""
 SELECT customer_name, COUNT(order_id) AS total_orders, CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue,
-       CAST(AVG(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS avg_customer_orders_value,
+       CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) / COUNT(total_amount) AS avg_customer_orders_value,
        MIN(order_date) AS first_order, MAX(order_date) AS most_recent_order
 FROM stg_sales
 GROUP BY customer_name

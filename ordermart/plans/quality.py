@@ -10,6 +10,7 @@ from ordermart.functions.predicates import is_valid_order
 from ordermart.functions.text import normal_name
 from ordermart.plans.silver import with_stg_sales
 from ordermart.schemas import ACCEPTED_STATUSES, BRONZE_COLUMNS
+from ordermart.session import ship_package
 
 _TEXT_COLUMNS = {"customer_name", "product", "category", "region", "status", "order_date"}
 
@@ -133,6 +134,7 @@ def customer_name_variants(bronze: DataFrame) -> DataFrame:
     Raw names are counted first; the normal form is computed once per distinct
     name, then spellings are grouped (a handful per normal form).
     """
+    ship_package(bronze.sparkSession)
     names = (
         bronze.where(F.col("customer_name").isNotNull())
         .groupBy("customer_name")

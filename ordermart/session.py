@@ -30,3 +30,37 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (pandas UDFs, grouped state functions) need
+    the package there.  When it is not installed cluster-wide, this zips it on the
+    driver once per application and registers it like ``--py-files``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package_dir):  # already running from a zip
+        _SHIPPED.add(app)
+        return
+    out_dir = tempfile.mkdtemp(prefix="ordermart-pyfiles-")
+    archive = os.path.join(out_dir, "ordermart.zip")
+    root = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
