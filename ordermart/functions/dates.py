@@ -30,10 +30,8 @@ def order_day_strict(text) -> Column:
     The check runs only on the rows that reach this expression.
     """
     text = _as_column(text)
-    day = day_of_text(text)
-    return F.when(text.isNull(), F.lit(None).cast("date")).when(day.isNotNull(), day).otherwise(
-        F.raise_error(F.concat(F.lit("order_date is not a valid date: "), text))
-    )
+    fail = F.raise_error(F.concat(F.lit("order_date is not a valid date: "), text))
+    return F.when(text.isNotNull(), F.coalesce(day_of_text(text), fail.cast("date")))
 
 
 def month_of(day) -> Column:

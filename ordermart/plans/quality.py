@@ -72,12 +72,16 @@ def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
 
 def bronze_column_profile(bronze: DataFrame) -> DataFrame:
     """Per bronze column: rows, NULLs, distinct values, extremes (as text) and the
-    longest text.  Numbers are compared as numbers, text by code point."""
+    longest text.  Numbers are compared as numbers, text by code point.
+
+    NULLs, extremes and lengths come from one aggregate.  Distinct counts come from
+    the columns stacked into narrow (column, value) pairs: one two-level aggregation
+    instead of nine separate distinct aggregates, each of which would re-expand every row.
+    """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in BRONZE_COLUMNS:
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.countDistinct(c).alias(f"{c}__distinct"),
             F.min(c).alias(f"{c}__min"),
             F.max(c).alias(f"{c}__max"),
         ]
@@ -89,7 +93,6 @@ def bronze_column_profile(bronze: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-                F.col(f"{c}__distinct").cast("bigint").alias("distinct_values"),
                 F.col(f"{c}__min").cast("string").alias("min_value"),
                 F.col(f"{c}__max").cast("string").alias("max_value"),
                 (F.col(f"{c}__len") if c in _TEXT_COLUMNS else F.lit(None)).cast("int").alias("max_length"),
@@ -97,8 +100,27 @@ def bronze_column_profile(bronze: DataFrame) -> DataFrame:
             for c in BRONZE_COLUMNS
         ]
     )
-    return wide.select("rows", F.explode(entries).alias("e")).select(
-        "e.column_name", "rows", "e.nulls", "e.distinct_values", "e.min_value", "e.max_value", "e.max_length"
+    basics = wide.select("rows", F.explode(entries).alias("e")).select("rows", "e.*")
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in BRONZE_COLUMNS]
+    )
+    distinct = (
+        bronze.select(F.explode(pairs).alias("p"))
+        .select("p.*")
+        .where(F.col("value").isNotNull())
+        .select("column_name", "value")
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    return basics.join(F.broadcast(distinct), "column_name", "left").select(
+        "column_name",
+        "rows",
+        "nulls",
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+        "min_value",
+        "max_value",
+        "max_length",
     )
 
 
@@ -271,3 +293,14 @@ SELECT product, list_sort(list_distinct(list(category))) AS categories, COUNT(*)
 FROM stg_sales WHERE product IS NOT NULL
 GROUP BY product HAVING COUNT(DISTINCT category) >= 2
 """)
+
+_TEXT = ("customer_name", "product", "category", "region", "status", "order_date")
+
+BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({c}) AS nulls,
+       COUNT(DISTINCT {c}) AS distinct_values, CAST(min({c}) AS VARCHAR) AS min_value,
+       CAST(max({c}) AS VARCHAR) AS max_value,
+       {f"CAST(max(length({c})) AS INTEGER)" if c in _TEXT else "CAST(NULL AS INTEGER)"} AS max_length
+FROM bronze_orders"""
+    for c in BRONZE_COLUMNS
+)

@@ -45,6 +45,7 @@ CASES = [
     ("customer_monthly_activity", jobs.customer_monthly_activity, analytics.CUSTOMER_MONTHLY_ACTIVITY_SQL, False),
     ("late_orders", jobs.late_orders, analytics.LATE_ORDERS_SQL, False),
     ("bronze_defect_profile", jobs.bronze_defect_profile, quality.BRONZE_DEFECT_PROFILE_SQL, False),
+    ("bronze_column_profile", jobs.bronze_column_profile, quality.BRONZE_COLUMN_PROFILE_SQL, False),
     ("duplicate_order_report", jobs.duplicate_order_report, quality.DUPLICATE_ORDER_REPORT_SQL, False),
     ("unparseable_dates", jobs.unparseable_dates, quality.UNPARSEABLE_DATES_SQL, False),
     ("category_consistency", jobs.category_consistency, quality.CATEGORY_CONSISTENCY_SQL, False),
