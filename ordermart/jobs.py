@@ -313,6 +313,17 @@ def reconcile_silver_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_silver_marts(s, built)
 
 
+def customer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """customer_summary per resolved customer: spellings that differ only by case,
+    surrounding spaces or Unicode form share one stable customer_id."""
+    return quality.resolve_customers(_silver(spark, data_dir))
+
+
+def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze row scored by how unusual its price, quantity and date are."""
+    return quality.order_anomaly_scores(read_bronze(spark, data_dir))
+
+
 # ---- catalogue ------------------------------------------------------------------
 
 

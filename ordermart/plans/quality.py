@@ -4,7 +4,7 @@ name variants, bad dates and the agreement of silver with the marts."""
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import is_valid_date_text
+from ordermart.functions.dates import day_of_text, is_valid_date_text
 from ordermart.functions.numbers import money_sum
 from ordermart.functions.predicates import is_valid_order
 from ordermart.functions.text import normal_name
@@ -304,3 +304,91 @@ BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 FROM bronze_orders"""
     for c in BRONZE_COLUMNS
 )
+
+
+def resolve_customers(silver: DataFrame) -> DataFrame:
+    """Merge spellings of one customer (case, surrounding spaces, Unicode form) under a
+    stable id and recompute customer_summary per resolved customer.
+
+    Silver is aggregated per raw name first (map-side, so the busiest account costs
+    one row per task); only the distinct names are normalised.  The id is a hash of
+    the normal form, so it is the same on every run and layout.  The displayed name
+    is the spelling with the most orders (ties by name).  NULL names stay one group
+    with a NULL id.
+    """
+    ship_package(silver.sparkSession)
+    per_name = silver.groupBy("customer_name").agg(
+        F.count("order_id").alias("orders"),
+        F.sum(F.col("total_amount").cast("decimal(38,6)")).alias("revenue"),
+        F.count("total_amount").alias("amounts"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("most_recent_order"),
+    )
+    normal = normal_name(F.col("customer_name"))
+    named = per_name.withColumn(
+        "customer_id", F.when(F.col("customer_name").isNotNull(), F.substring(F.sha2(normal, 256), 1, 16))
+    )
+    best = F.max_by("customer_name", F.struct(F.col("orders"), F.col("revenue"), F.lit(0) - F.length("customer_name")))
+    return named.groupBy("customer_id").agg(
+        best.alias("customer_name"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("orders").cast("bigint").alias("total_orders"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+        F.try_divide(F.sum("revenue").cast("double"), F.sum("amounts").cast("double")).alias(
+            "avg_customer_orders_value"
+        ),
+        F.min("first_order").alias("first_order"),
+        F.max("most_recent_order").alias("most_recent_order"),
+    )
+
+
+def order_anomaly_scores(bronze: DataFrame, as_of=None, threshold: float = 3.5) -> DataFrame:
+    """Score every bronze row by how unusual its price, quantity and date are.
+
+    price_score and quantity_score are robust z-scores against the product's
+    median and median absolute deviation (scaled by 1.4826, so they read like
+    standard deviations); a missing value scores 0 here because rules already
+    catch it.  timing_score is 0 inside the 90 days before ``as_of``, grows by
+    one per 30 days outside it, and is ``threshold`` for a date that does not
+    parse.  anomaly_score is the largest of the three; ``flagged`` marks rows at or
+    above ``threshold``.  Per-product statistics are exact percentiles over value
+    counts, joined back to the rows.
+    """
+    import datetime as dt
+
+    as_of = as_of or dt.date(2026, 3, 31)
+    stats = bronze.where(F.col("product").isNotNull()).groupBy("product").agg(
+        F.percentile("unit_price", 0.5).alias("price_med"),
+        F.percentile(F.abs(F.col("quantity")), 0.5).alias("qty_med"),
+    )
+    with_med = bronze.join(stats, "product", "left")
+    mads = with_med.groupBy("product").agg(
+        F.percentile(F.abs(F.col("unit_price") - F.col("price_med")), 0.5).alias("price_mad"),
+        F.percentile(F.abs(F.abs(F.col("quantity")) - F.col("qty_med")), 0.5).alias("qty_mad"),
+    )
+    scored = with_med.join(mads, "product", "left")
+
+    def robust(value, med, mad):
+        dev = F.abs(value - med)
+        z = F.try_divide(dev, F.col(mad) * 1.4826)
+        # A zero spread makes any difference maximally unusual.
+        z = F.when(F.col(mad) == 0, F.when(dev == 0, F.lit(0.0)).otherwise(F.lit(10.0))).otherwise(z)
+        return F.coalesce(F.least(z, F.lit(10.0)), F.lit(0.0))
+
+    day = day_of_text(F.col("order_date"))
+    days_out = F.greatest(
+        F.datediff(F.date_sub(F.lit(as_of), 90), day), F.datediff(day, F.lit(as_of)), F.lit(0)
+    )
+    timing = (
+        F.when(F.col("order_date").isNull(), F.lit(0.0))
+        .when(day.isNull(), F.lit(float(threshold)))
+        .otherwise(F.least(days_out / 30.0, F.lit(10.0)))
+    )
+    out = scored.select(
+        *BRONZE_COLUMNS,
+        robust(F.col("unit_price"), F.col("price_med"), "price_mad").alias("price_score"),
+        robust(F.col("quantity"), F.col("qty_med"), "qty_mad").alias("quantity_score"),
+        timing.cast("double").alias("timing_score"),
+    )
+    score = F.greatest("price_score", "quantity_score", "timing_score")
+    return out.withColumn("anomaly_score", score).withColumn("flagged", score >= threshold)

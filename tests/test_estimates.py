@@ -141,3 +141,33 @@ def test_inject_duplicates_copies_the_largest_ids(spark, sf001):
     extra = out.exceptAll(bronze).collect()
     top = bronze.agg(F.max("order_id")).first()[0]
     assert len(extra) == 3 and max(r.order_id for r in extra) == top
+
+
+def test_segments_cover_every_customer_once_ordered_by_spend(spark, sf001):
+    s = _silver(spark, sf001)
+    seg = analytics.customer_segments(s, k=4)
+    customers = s.where("customer_name IS NOT NULL AND order_date IS NOT NULL").select("customer_name").distinct()
+    assert seg.count() == customers.count() == seg.select("customer_name").distinct().count()
+    means = [r.m for r in seg.groupBy("segment").agg(F.avg("monetary").alias("m")).orderBy("segment").collect()]
+    assert means == sorted(means) and len(means) == 4
+
+
+def test_demand_forecast_is_a_least_squares_trend_per_product(spark, sf001):
+    s = _silver(spark, sf001)
+    got = {r.product: r for r in analytics.product_demand_forecast(s).collect()}
+    dated = s.where("order_date IS NOT NULL AND product IS NOT NULL").withColumn("m", F.trunc("order_date", "month"))
+    last = dated.agg(F.max("m")).first()[0]
+    product = sorted(got)[0]
+    rows = sorted(
+        (r.m, r.u)
+        for r in dated.where(F.col("product") == product).groupBy("m").agg(F.sum("quantity").alias("u")).collect()
+        if r.m < last
+    )
+    t = [(m.year - rows[0][0].year) * 12 + m.month - rows[0][0].month for m, _ in rows]
+    y = [u for _, u in rows]
+    mt, my = sum(t) / len(t), sum(y) / len(y)
+    var = sum((a - mt) ** 2 for a in t)
+    b = sum((a - mt) * (c - my) for a, c in zip(t, y)) / var if var else 0.0
+    nxt = (last.year - rows[0][0].year) * 12 + last.month - rows[0][0].month + 1
+    assert got[product].history_months == len(rows)
+    assert math.isclose(got[product].forecast_units, max(0.0, my + b * (nxt - mt)), rel_tol=1e-9, abs_tol=1e-9)
