@@ -9,6 +9,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.materialize import discard, materialize
 from ordermart.operators.publish import publish_table
 from ordermart.plans import checks as checks_plan
 from ordermart.plans import analytics, backfill, catalogue, marts, quality, refresh, silver, synthetic
@@ -299,11 +300,10 @@ def category_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_silver_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether silver and the four marts agree on orders and revenue.
 
-    Silver is checkpointed once (to the shared checkpoint folder) and every mart
-    is built from that copy, so deduplication runs once.
+    Silver is written once to the shared checkpoint folder and every mart is built
+    from that copy, so deduplication runs once.
     """
-    shared_dir(spark)
-    s = _silver(spark, data_dir).checkpoint()
+    s = materialize(_silver(spark, data_dir), "stg_sales")
     built = {
         "revenue_by_region": marts.revenue_by_region(s, ordered=False),
         "top_products": marts.top_products(s, ordered=False),
@@ -355,12 +355,18 @@ def check_suite(
 ) -> DataFrame:
     """The twelve checks over silver and the four marts built from bronze; writes the
     ``check_report`` table and records a failed check in ``refresh_runs``
-    (``on_failure="raise"`` raises instead, after writing the report)."""
-    shared_dir(spark)
-    s = _silver(spark, data_dir).checkpoint()
+    (``on_failure="raise"`` raises instead, after writing the report).
+
+    Silver is written once to the shared folder, so each check scans stored
+    columns instead of re-running the deduplication; the copy is removed after
+    the report is written."""
+    s = materialize(_silver(spark, data_dir), "stg_sales")
     relations = {"stg_sales": s}
     relations.update({name: build(s, ordered=False) for name, build in refresh.MARTS.items()})
-    return refresh.run_check_suite(spark, relations, database, on_failure)
+    try:
+        return refresh.run_check_suite(spark, relations, database, on_failure)
+    finally:
+        discard(s)
 
 
 def publish_marts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -375,6 +381,13 @@ def daily_refresh(
     return refresh.daily_refresh(spark, read_landing(spark, data_dir), database, on_failure)
 
 
+def refresh_landing_folder(
+    spark: SparkSession, landing_dir: str, database: str = DEFAULT_DATABASE, on_failure: str = "record"
+) -> DataFrame:
+    """The daily run over a folder of dated CSV snapshots (the newest name is loaded)."""
+    return refresh.daily_refresh_from_folder(spark, landing_dir, database, on_failure)
+
+
 # ---- files, databases and generated data ------------------------------------------
 
 EXPORT_DAY = dt.date(2026, 3, 31)

@@ -55,42 +55,67 @@ class Check:
     values: tuple = ()
 
 
-def failure_count(df: DataFrame, check: Check) -> DataFrame:
-    """A one-row DataFrame with the check's failure count, in the report's columns.
+def _relation_failures(df: DataFrame, model: str, checks: Sequence[tuple[int, Check]]) -> DataFrame:
+    """Failure counts of every check on one relation.
 
-    not_null counts NULL rows; unique counts distinct values occurring more than
-    once; accepted_values counts distinct values outside the list.
+    All not_null and accepted_values checks share one aggregate (one scan); each
+    unique check is one grouped count.  Returns rows (pos, model, column, kind, failures).
     """
-    c = F.col(check.column)
-    if check.kind == "not_null":
-        failures = df.agg(F.count_if(c.isNull()).alias("failures"))
-    elif check.kind == "unique":
-        failures = unique_violations(df, check.column).agg(F.count(F.lit(1)).alias("failures"))
-    elif check.kind == "accepted_values":
-        failures = accepted_values_violations(df, check.column, check.values).agg(
-            F.count(F.lit(1)).alias("failures")
+    rows = []
+    simple = [(i, c) for i, c in checks if c.kind in ("not_null", "accepted_values")]
+    if simple:
+        aggs = []
+        for i, c in simple:
+            col = F.col(c.column)
+            if c.kind == "not_null":
+                aggs.append(F.count_if(col.isNull()).alias(f"c{i}"))
+            else:
+                aggs.append(F.count_distinct(F.when(~col.isin(*c.values), col)).alias(f"c{i}"))
+        wide = df.agg(*aggs)
+        entries = F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("pos"),
+                    F.lit(c.column).alias("column_name"),
+                    F.lit(c.kind).alias("check_name"),
+                    F.col(f"c{i}").cast("bigint").alias("failures"),
+                )
+                for i, c in simple
+            ]
         )
-    else:
-        raise ValueError(f"unknown check kind: {check.kind}")
-    return failures.select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.kind).alias("check_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+        rows.append(wide.select(F.explode(entries).alias("e")).select("e.*"))
+    for i, c in checks:
+        if c.kind == "unique":
+            n = unique_violations(df, c.column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+            rows.append(
+                n.select(
+                    F.lit(i).alias("pos"),
+                    F.lit(c.column).alias("column_name"),
+                    F.lit(c.kind).alias("check_name"),
+                    "failures",
+                )
+            )
+        elif c.kind not in ("not_null", "accepted_values"):
+            raise ValueError(f"unknown check kind: {c.kind}")
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("model", F.lit(model))
 
 
 def run_checks(relations: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Union of every check's one-row failure report, in declaration order."""
-    reports = [
-        failure_count(relations[c.model], c).withColumn("__pos", F.lit(i))
-        for i, c in enumerate(checks)
-    ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.orderBy("__pos").drop("__pos")
+    """One report row per check, in declaration order: model, column_name, check_name,
+    failures and passed.  Each relation is scanned once for its NULL and list checks."""
+    by_model: dict[str, list[tuple[int, Check]]] = {}
+    for i, c in enumerate(checks):
+        by_model.setdefault(c.model, []).append((i, c))
+    parts = [_relation_failures(relations[m], m, cs) for m, cs in by_model.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("pos").select(
+        "model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed")
+    )
 
 
 class ChecksFailed(RuntimeError):

@@ -12,6 +12,7 @@ is a view swap and nothing a reader holds disappears under it.
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,16 @@ class Release:
         self.staged[name] = physical
         return self.spark.table(physical)
 
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Stage independent relations as concurrent Spark jobs.
+
+        Each write is a separate job; submitting them together lets the scheduler
+        fill the cluster when each one alone would leave executors idle.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self) -> dict[str, str]:
         for name, physical in self.staged.items():
             view = f"`{self.database}`.`{name}`"
@@ -75,8 +86,7 @@ def publish_tables(
 ) -> dict[str, str]:
     """Publish independent relations together; returns each one's view name."""
     with Release(spark, database) as release:
-        for name, df in tables.items():
-            release.stage(name, df)
+        release.stage_all(tables)
     return release.views
 
 

@@ -44,8 +44,8 @@ ORDER_COLUMN = {
 def stage_models(release: Release, bronze: DataFrame) -> dict[str, DataFrame]:
     """Stage silver and the four marts in ``release``; returns the staged relations."""
     staged = {"stg_sales": release.stage("stg_sales", silver.stg_sales(bronze))}
-    for name, build in MARTS.items():
-        staged[name] = release.stage(name, build(staged["stg_sales"], ordered=False))
+    built = {name: build(staged["stg_sales"], ordered=False) for name, build in MARTS.items()}
+    staged.update(release.stage_all(built))
     return staged
 
 
@@ -123,7 +123,21 @@ def daily_refresh(
     ``bronze_orders`` together with silver and the marts; a bad number or date
     aborts the release before anything is swapped.
     """
-    bronze = landing.load_snapshot(landing_records)
+    return refresh_from_bronze(spark, landing.load_snapshot(landing_records), database, on_failure)
+
+
+def daily_refresh_from_folder(
+    spark: SparkSession, landing_dir: str, database: str, on_failure: str = "record"
+) -> DataFrame:
+    """The daily run over a landing folder of dated CSV snapshots (files or folders of
+    part files); the newest by name is loaded."""
+    from ordermart.sources.csv_snapshot import load_newest_snapshot
+
+    return refresh_from_bronze(spark, load_newest_snapshot(spark, landing_dir), database, on_failure)
+
+
+def refresh_from_bronze(spark: SparkSession, bronze: DataFrame, database: str, on_failure: str) -> DataFrame:
+    """Publish ``bronze``, silver and the marts together, then run and record the checks."""
     with Release(spark, database) as release:
         staged_bronze = release.stage("bronze_orders", bronze)
         stage_models(release, staged_bronze)

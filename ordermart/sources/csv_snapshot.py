@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.schemas import BRONZE_COLUMNS
-from ordermart.sources.landing import FIELD_NAMES, type_fields
+from ordermart.sources.landing import FIELD_NAMES, NoSnapshotError, type_fields
 
 SNAPSHOT_PREFIX = "orders_raw_"
 
@@ -68,3 +68,35 @@ def read_snapshot_fields(spark: SparkSession, path: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, path: str, order_id_type: str = "int") -> DataFrame:
     """Load one snapshot folder by the bronze rules (numbers typed, failing on bad text)."""
     return type_fields(read_snapshot_fields(spark, path), order_id_type=order_id_type)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def newest_snapshot_path(spark: SparkSession, landing_dir: str) -> str:
+    """The top-level ``*.csv`` entry of ``landing_dir`` with the greatest name.
+
+    Only names are compared (not times or contents), case-sensitively.  The folder
+    is listed on the driver through the cluster file system, one level deep; rows
+    are never read to choose.  No snapshot, or a newest snapshot with no bytes at
+    all, raises :class:`NoSnapshotError`.
+    """
+    fs, base = _fs(spark, landing_dir.rstrip("/"))
+    jvm = spark.sparkContext._jvm
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, "*.csv")) or []
+    entries = [(st.getPath().getName(), st) for st in statuses]
+    if not entries:
+        raise NoSnapshotError(f"no *.csv snapshot in {landing_dir}")
+    name, status = max(entries, key=lambda e: e[0].encode("utf-8"))
+    size = fs.getContentSummary(status.getPath()).getLength()
+    if size == 0:
+        raise NoSnapshotError(f"the newest snapshot {name} is empty")
+    return status.getPath().toString()
+
+
+def load_newest_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The daily bronze load from a landing folder: newest snapshot, typed by position."""
+    return read_snapshot(spark, newest_snapshot_path(spark, landing_dir))

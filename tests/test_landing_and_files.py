@@ -165,3 +165,27 @@ def test_backfill_rejects_whole_snapshots_and_restarts(spark):
     assert [r[0] for r in first] == ["orders_raw_2026-01-02.csv"] * 2
     assert [r.snapshot for r in backfill.rejected_snapshots(spark, rej).collect()] == ["orders_raw_2026-01-01.csv"]
     assert sorted(map(tuple, backfill.backfill(spark, lr, h, rej).collect())) == first
+
+
+def test_folder_refresh_takes_the_greatest_name(spark, sf001):
+    import os
+
+    landing_dir = tempfile.mkdtemp(dir="/tmp")
+    cat = spark.read.parquet(f"{sf001}/product_catalogue.parquet")
+    from ordermart.plans import synthetic
+
+    new = synthetic.synthetic_orders(spark, cat, 500, seed=1)
+    old = synthetic.synthetic_orders(spark, cat, 200, seed=2)
+    csv_snapshot.write_snapshot(new, landing_dir, dt.date(2026, 3, 31))
+    csv_snapshot.write_snapshot(old, landing_dir, dt.date(2026, 3, 30), prefix="archive_")
+    # A later date under a name that sorts first: the name decides, not the date.
+    assert csv_snapshot.newest_snapshot_path(spark, landing_dir).endswith("orders_raw_2026-03-31.csv")
+    report = jobs.refresh_landing_folder(spark, landing_dir, database="folder_db")
+    assert report.count() == 12
+    assert spark.table("folder_db.bronze_orders").count() == 503
+    with open(os.path.join(landing_dir, "zzz_empty.csv"), "w"):
+        pass
+    with pytest.raises(FileNotFoundError):
+        csv_snapshot.newest_snapshot_path(spark, landing_dir)
+    with pytest.raises(FileNotFoundError):
+        csv_snapshot.newest_snapshot_path(spark, tempfile.mkdtemp(dir="/tmp"))
