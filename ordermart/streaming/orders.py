@@ -1,86 +1,72 @@
 """Streaming silver: deduplication that keeps the fixed survivor as copies arrive,
 and the marts kept current from it.
 
-State is one row per order_id: the survivor so far.  When a new copy wins, the
-operator emits a retraction of the old survivor and the new one, each with a
-sign.  Those signed changes are the only output; the deduplicated table and
-the streamed marts are sums of signed rows, so a late winner replaces an
-earlier copy's contribution exactly (money is summed as a decimal, so a
-retraction cancels to zero).
+The survivor of each order_id lives in Spark's state store as ``min`` of a
+struct that orders copies by the other eight columns (each preceded by its
+NULL flag, so NULLs sort last): a JVM-native streaming aggregation, no Python
+per key.  Each micro-batch emits, for the orders whose survivor changed, a
+retraction of the previous survivor (sign -1) and the new one (sign +1); the
+previous survivors are looked up in the change log itself.  The change log is
+the only output: the deduplicated table and the streamed marts are sums of
+signed rows, so a late winner replaces an earlier copy's contribution exactly
+(money is summed as a decimal, so a retraction cancels to zero).
+
+Each batch's changes are written as that batch's partition, replacing any
+earlier attempt, and the change-log lookup reads only earlier batches, so a
+replayed batch produces the same changes.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordermart.functions.dates import day_of_text, month_of
 from ordermart.functions.numbers import MONEY
 from ordermart.functions.predicates import is_valid_order
 from ordermart.schemas import BRONZE_COLUMNS, SURVIVOR_ORDER
-from ordermart.session import ship_package
 from ordermart.streaming.sinks import write_batch
 
-_VALUE_TYPES = {
-    "customer_name": T.StringType(),
-    "product": T.StringType(),
-    "category": T.StringType(),
-    "quantity": T.IntegerType(),
-    "unit_price": T.DoubleType(),
-    "region": T.StringType(),
-    "status": T.StringType(),
-    "order_date": T.StringType(),
-}
-STATE_SCHEMA = T.StructType([T.StructField(c, _VALUE_TYPES[c]) for c in SURVIVOR_ORDER])
-
-
-def _change_schema(order_id_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        [T.StructField("order_id", order_id_type), *STATE_SCHEMA.fields, T.StructField("sign", T.IntegerType())]
-    )
-
 
-def _first(rows: pd.DataFrame) -> pd.DataFrame:
-    """The first row by the survivor order: ascending, NULLs last, text by code point."""
-    return rows.sort_values(list(SURVIVOR_ORDER), na_position="last", kind="mergesort").head(1)
-
-
-def _survivor_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = pd.DataFrame([state.get], columns=list(SURVIVOR_ORDER)) if state.exists else None
-    best = old
-    for rows in batches:
-        cand = _first(rows[list(SURVIVOR_ORDER)])
-        best = cand if best is None else _first(pd.concat([best, cand], ignore_index=True))
-    if best is None:
-        return
-    best = best.reset_index(drop=True)
-    if old is not None and best.astype(object).where(best.notna(), None).equals(
-        old.astype(object).where(old.notna(), None)
-    ):
-        return
-    out = [best.assign(sign=1)]
-    if old is not None:
-        out.append(old.assign(sign=-1))
-    changes = pd.concat(out, ignore_index=True)
-    changes.insert(0, "order_id", key[0])
-    row = best.iloc[0]
-    state.update(tuple(None if pd.isna(row[c]) else row[c] for c in SURVIVOR_ORDER))
-    yield changes
-
-
-def survivor_changes(valid_stream: DataFrame) -> DataFrame:
-    """Signed survivor changes per order_id from a stream of valid bronze rows."""
-    schema = _change_schema(valid_stream.schema["order_id"].dataType)
-    return valid_stream.groupBy("order_id").applyInPandasWithState(
-        _survivor_changes,
-        outputStructType=schema,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def _survivor_key() -> Column:
+    fields = []
+    for c in SURVIVOR_ORDER:
+        fields += [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
+    return F.struct(*fields)
+
+
+def survivor_state(valid_stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: the current survivor of every order_id seen so far."""
+    best = valid_stream.groupBy("order_id").agg(F.min(_survivor_key()).alias("s"))
+    return best.select("order_id", *[F.col(f"s.{c}").alias(c) for c in SURVIVOR_ORDER])
+
+
+def _changes_for_batch(spark: SparkSession, updated: DataFrame, changes_path: str, batch_id: int) -> DataFrame:
+    """Signed changes for the orders updated in ``batch_id``."""
+    try:
+        log = spark.read.parquet(changes_path).where(F.col("batch_id") < batch_id)
+    except Exception:  # no earlier batch has been written yet
+        return updated.withColumn("sign", F.lit(1))
+    keys = updated.select(F.col("order_id").alias("__k"))
+    previous = (
+        log.where(F.col("sign") == 1)
+        .join(keys, F.col("order_id").eqNullSafe(F.col("__k")), "left_semi")
+        .withColumn(
+            "__latest",
+            F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("batch_id"))),
+        )
+        .where(F.col("__latest") == 1)
+        .select(*[F.col(c).alias(f"p_{c}") for c in BRONZE_COLUMNS], F.lit(True).alias("p_found"))
     )
+    joined = updated.join(previous, F.col("order_id").eqNullSafe(F.col("p_order_id")), "left")
+    found = F.coalesce(F.col("p_found"), F.lit(False))
+    same = found
+    for c in BRONZE_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"p_{c}"))
+    changed = joined.where(~same)
+    added = changed.select(*BRONZE_COLUMNS, F.lit(1).alias("sign"))
+    retracted = changed.where(found).select(
+        *[F.col(f"p_{c}").alias(c) for c in BRONZE_COLUMNS], F.lit(-1).alias("sign")
+    )
+    return added.unionByName(retracted)
 
 
 def start_survivor_stream(bronze_stream: DataFrame, changes_path: str, checkpoint: str, trigger_once: bool = True):
@@ -88,12 +74,22 @@ def start_survivor_stream(bronze_stream: DataFrame, changes_path: str, checkpoin
 
     Each micro-batch's signed changes become partition ``batch_id`` of the change log.
     """
-    ship_package(bronze_stream.sparkSession)
-    changes = survivor_changes(bronze_stream.where(is_valid_order()))
+    state = survivor_state(bronze_stream.where(is_valid_order()))
+
+    staging = changes_path.rstrip("/") + "_updated"
+
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        # The batch's updated survivors are written first and read back, so the
+        # change computation works on stored rows with a lineage of their own.
+        spark = updated.sparkSession
+        write_batch(updated, staging, batch_id)
+        stored = spark.read.parquet(staging).where(F.col("batch_id") == batch_id).drop("batch_id")
+        write_batch(_changes_for_batch(spark, stored, changes_path, batch_id), changes_path, batch_id)
+
     writer = (
-        changes.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, changes_path, batch_id))
+        state.writeStream.outputMode("update")
+        .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -110,16 +106,14 @@ def current_survivors(changes: DataFrame) -> DataFrame:
     return net.where(F.col("net") > 0).select(*BRONZE_COLUMNS)
 
 
-def _signed_money(c) -> F.Column:
+def _signed_money(c) -> Column:
     return F.sum((F.col("sign") * c).cast(MONEY)).cast("double")
 
 
-def revenue_by_region_from_changes(changes: DataFrame) -> DataFrame:
-    """revenue_by_region over the current survivors, as a sum of signed changes."""
+def _signed_totals(changes: DataFrame, *keys) -> DataFrame:
     amount = F.col("quantity") * F.col("unit_price")
-    month = month_of(day_of_text(F.col("order_date")))
     return (
-        changes.groupBy("region", month.alias("date"))
+        changes.groupBy(*keys)
         .agg(
             F.sum("sign").alias("rows"),
             F.sum(F.when(F.col("order_id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_orders"),
@@ -130,19 +124,15 @@ def revenue_by_region_from_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_region_from_changes(changes: DataFrame) -> DataFrame:
+    """revenue_by_region over the current survivors, as a sum of signed changes."""
+    month = month_of(day_of_text(F.col("order_date")))
+    return _signed_totals(changes, F.col("region"), month.alias("date"))
+
+
 def customer_totals_from_changes(changes: DataFrame) -> DataFrame:
     """Per-customer order and revenue totals over the current survivors.
 
     A partial aggregation of signed rows: the busiest account is summed map-side.
     """
-    amount = F.col("quantity") * F.col("unit_price")
-    return (
-        changes.groupBy("customer_name")
-        .agg(
-            F.sum("sign").alias("rows"),
-            F.sum(F.when(F.col("order_id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_orders"),
-            _signed_money(amount).alias("total_revenue"),
-        )
-        .where(F.col("rows") > 0)
-        .drop("rows")
-    )
+    return _signed_totals(changes, F.col("customer_name"))
