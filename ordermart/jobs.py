@@ -345,6 +345,12 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- publishing and the daily run -----------------------------------------------
 
 
+# Version of the layout of stateful jobs' folders (stream checkpoints, change logs,
+# histories).  It is part of every state path, so state written by an older layout
+# is never resumed by code that reads a different one.
+STATE_LAYOUT = "v2"
+
+
 def _source_key(path: str) -> str:
     """A short stable key for an input location, so each source keeps its own state."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
@@ -458,7 +464,7 @@ def backfill_snapshot_history(
     """Load every landing snapshot into a bronze history partitioned by snapshot,
     rejecting whole snapshots that hold untypable numbers; snapshots already in the
     history are skipped.  The history defaults to one per source in the shared folder."""
-    root = history_dir or shared_dir(spark, "history", _source_key(data_dir))
+    root = history_dir or shared_dir(spark, "history", STATE_LAYOUT, _source_key(data_dir))
     return backfill.backfill(
         spark, read_landing(spark, data_dir), f"{root}/bronze_history", f"{root}/rejected_snapshots"
     )
@@ -468,7 +474,7 @@ def backfill_snapshot_history(
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str, state_dir: str | None) -> str:
-    return state_dir or shared_dir(spark, "streams", name, _source_key(data_dir))
+    return state_dir or shared_dir(spark, "streams", name, STATE_LAYOUT, _source_key(data_dir))
 
 
 def _run_survivor_stream(spark, data_dir, state_dir):

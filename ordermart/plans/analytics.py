@@ -6,12 +6,14 @@ customer or product never becomes one oversized window partition.
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_of
 from ordermart.functions.numbers import money_sum
 from ordermart.operators.growth import with_previous
+from ordermart.operators.materialize import materialize
 from ordermart.operators.ranking import bucket_of, with_global_position
 from ordermart.plans.silver import with_stg_sales
 
@@ -403,9 +405,13 @@ def customer_segments(silver: DataFrame, k: int = 4, seed: int = 7, as_of: dt.da
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("lm"),
     )
     vec = VectorAssembler(inputCols=["lr", "lf", "lm"], outputCol="raw").transform(feats)
+    # k-means passes over its input once per iteration: keep the (one row per
+    # customer) features stored instead of recomputing silver each time.
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    clustered = model.transform(scaled)
+    clustered = materialize(model.transform(scaled).drop("raw", "features"), "customer_segments")
+    vec.unpersist()
     order = clustered.groupBy("cluster").agg(F.avg("monetary").alias("mean_monetary"))
     order = order.withColumn(
         "segment", (F.row_number().over(Window.orderBy("mean_monetary", "cluster")) - 1).cast("int")

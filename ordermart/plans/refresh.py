@@ -20,7 +20,7 @@ from ordermart.functions.numbers import money_sum
 from ordermart.operators.checks import ChecksFailed
 from ordermart.operators.publish import Release, publish_table
 from ordermart.plans import checks, marts, silver
-from ordermart.session import ensure_database
+from ordermart.session import ensure_database, shared_dir
 from ordermart.sources import landing
 
 log = logging.getLogger(__name__)
@@ -107,11 +107,18 @@ def run_check_suite(
 
 
 def _log_run(spark: SparkSession, database: str, status: str, failed: list) -> None:
+    """Append one row to the run log and expose it as the view ``refresh_runs``.
+
+    The log is a folder of Parquet files in the shared folder, appended to by
+    path, so it survives sessions whose catalog does not remember it.
+    """
     ensure_database(spark, database)
+    path = shared_dir(spark, "refresh_runs", database)
     row = [(uuid.uuid4().hex, time.strftime("%Y-%m-%d %H:%M:%S"), status, "; ".join(
         f"{m}.{c}:{k}={n}" for m, c, k, n in failed))]
     spark.createDataFrame(row, "run_id string, finished string, status string, failed_checks string") \
-        .write.mode("append").format("parquet").saveAsTable(f"`{database}`.`refresh_runs`")
+        .coalesce(1).write.mode("append").parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`refresh_runs` AS SELECT * FROM parquet.`{path}`")
 
 
 def daily_refresh(

@@ -44,7 +44,14 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 6) if isinstance(x, float) else str(x))) for x in row)
+    def part(x):
+        if x is None:
+            return (2, 0, "")
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (0, round(float(x), 6), "")
+        return (1, 0, str(x))
+
+    return tuple(part(x) for x in row)
 
 
 def _close(a, b, rel: float) -> bool:
