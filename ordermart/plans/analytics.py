@@ -305,23 +305,28 @@ def approx_order_value_quantiles(silver: DataFrame, accuracy: int = 10_000) -> D
 def heavy_hitter_customers(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of silver orders.
 
-    A frequent-items sketch (bounded memory, one pass) proposes at most about
-    1/``support`` candidates; only those few names are then counted exactly, so
-    the shuffle carries a handful of keys however many customers there are.
+    Two passes, neither of which shuffles order rows: a frequent-items sketch
+    (bounded memory per task) proposes at most about 1/``support`` candidate names,
+    then one global aggregate counts all rows and each candidate's rows exactly.
+    The candidate list is bounded by the support, whatever the number of customers.
     """
-    named = silver.where(F.col("customer_name").isNotNull())
     support = share * 0.9
-    candidates = named.stat.freqItems(["customer_name"], support).first()[0]
-    total = silver.agg(F.count(F.lit(1)).alias("total"))
-    counts = (
-        named.where(F.col("customer_name").isin(list(candidates)))
-        .groupBy("customer_name")
-        .agg(F.count(F.lit(1)).alias("orders_estimate"))
-    )
+    named = silver.where(F.col("customer_name").isNotNull())
+    candidates = [c for c in named.stat.freqItems(["customer_name"], support).first()[0] if c is not None]
+    counts = silver.agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(F.col("customer_name") == F.lit(c)).alias(f"c{i}") for i, c in enumerate(candidates)],
+    )
+    entries = F.array(
+        *[
+            F.struct(F.lit(c).alias("customer_name"), F.col(f"c{i}").alias("orders_estimate"))
+            for i, c in enumerate(candidates)
+        ]
+    ) if candidates else F.array().cast("array<struct<customer_name:string,orders_estimate:bigint>>")
     return (
-        counts.crossJoin(F.broadcast(total))  # one-row aggregate
-        .where(F.col("orders_estimate") >= F.col("total") * share)
-        .select("customer_name", "orders_estimate")
+        counts.select("total", F.explode(entries).alias("e"))
+        .where(F.col("e.orders_estimate") >= F.col("total") * share)
+        .select("e.customer_name", F.col("e.orders_estimate").cast("bigint").alias("orders_estimate"))
     )
 
 

@@ -115,3 +115,12 @@ def test_result_does_not_depend_on_row_order_or_partitioning(spark):
     a = sorted(map(tuple, silver.dedup_orders(b).collect()), key=str)
     shuffled = b.repartition(7).orderBy("quantity")
     assert sorted(map(tuple, silver.dedup_orders(shuffled).collect()), key=str) == a
+
+
+def test_exact_repeats_do_not_change_silver_or_marts(spark, sf0001):
+    b = spark.read.parquet(f"{sf0001}/bronze_orders.parquet")
+    once, twice = silver.stg_sales(b), silver.stg_sales(b.unionByName(b))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    for build in refresh.MARTS.values():
+        a, c = build(once, ordered=False), build(twice, ordered=False)
+        assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
