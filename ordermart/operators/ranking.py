@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in the total order ``order``.
+def with_global_position(
+    df: DataFrame, order: Sequence[Column], name: str = "position", total_name: str | None = None
+) -> DataFrame:
+    """Add the 1-based position of each row in the total order ``order`` (and, if
+    ``total_name`` is given, the number of rows, taken from the same partition counts).
 
     ``order`` must be a total order (break ties with a unique column), so that
     positions are reproducible.
@@ -32,12 +35,13 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
             ),
             F.lit(0),
         ),
-    ).select("__part", "__offset")
-    return (
-        local.join(F.broadcast(offsets), "__part")
-        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
-        .drop("__part", "__local", "__offset")
+    ).withColumn("__all_rows", F.sum("__n").over(Window.partitionBy()))
+    out = local.join(F.broadcast(offsets.select("__part", "__offset", "__all_rows")), "__part").withColumn(
+        name, (F.col("__offset") + F.col("__local")).cast("long")
     )
+    if total_name:
+        out = out.withColumn(total_name, F.col("__all_rows"))
+    return out.drop("__part", "__local", "__offset", "__all_rows")
 
 
 def bucket_of(position: Column, total: Column, buckets: int) -> Column:

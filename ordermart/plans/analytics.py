@@ -14,6 +14,7 @@ from ordermart.functions.dates import month_of
 from ordermart.functions.numbers import money_sum
 from ordermart.operators.growth import with_previous
 from ordermart.operators.materialize import materialize
+from ordermart.operators.quantiles import exact_percentiles
 from ordermart.operators.ranking import bucket_of, with_global_position
 from ordermart.plans.silver import with_stg_sales
 
@@ -78,22 +79,22 @@ def running_revenue(silver: DataFrame) -> DataFrame:
 def order_value_percentiles(silver: DataFrame) -> DataFrame:
     """Exact quartiles and 95th percentile of total_amount per category (linear interpolation).
 
-    The exact percentile keeps a value->count map per group and merges partial maps,
-    so its memory follows the number of distinct amounts, not of rows.
+    Counts per (category, amount) are combined map-side and ranked with a
+    sort-based window (see :func:`exact_percentiles`), so a category holding most
+    rows never has to fit in one task's memory.
     """
-    pct = F.percentile("total_amount", [0.25, 0.5, 0.75, 0.95])
-    return (
-        silver.groupBy("category")
-        .agg(F.count(F.lit(1)).alias("orders"), pct.alias("p"), F.max("total_amount").alias("max_amount"))
-        .select(
-            "category",
-            "orders",
-            F.col("p")[0].alias("p25"),
-            F.col("p")[1].alias("p50"),
-            F.col("p")[2].alias("p75"),
-            F.col("p")[3].alias("p95"),
-            "max_amount",
-        )
+    pct = exact_percentiles(silver, ["category"], "total_amount", [0.25, 0.5, 0.75, 0.95])
+    extra = silver.groupBy("category").agg(
+        F.count(F.lit(1)).alias("orders"), F.max("total_amount").alias("max_amount")
+    )
+    return extra.join(pct, extra["category"].eqNullSafe(pct["category"]), "left").select(
+        extra["category"],
+        "orders",
+        F.col("p0").alias("p25"),
+        F.col("p1").alias("p50"),
+        F.col("p2").alias("p75"),
+        F.col("p3").alias("p95"),
+        "max_amount",
     )
 
 
@@ -139,16 +140,15 @@ def customer_recency_frequency(silver: DataFrame, as_of: dt.date = DEFAULT_AS_OF
             "monetary",
         )
     )
-    total = base.agg(F.count(F.lit(1)).alias("__total"))
-    scored = base.crossJoin(F.broadcast(total))  # one-row aggregate
+    scored = base
     for score, order in (
         ("r_score", [F.desc("recency_days"), F.asc("customer_name")]),
         ("f_score", [F.asc("frequency"), F.asc("customer_name")]),
         ("m_score", [F.asc("monetary"), F.asc("customer_name")]),
     ):
-        scored = with_global_position(scored, order, "__pos").withColumn(
+        scored = with_global_position(scored, order, "__pos", "__total").withColumn(
             score, bucket_of(F.col("__pos"), F.col("__total"), 5)
-        ).drop("__pos")
+        ).drop("__pos", "__total")
     return scored.select(
         "customer_name", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
@@ -158,9 +158,11 @@ def price_outliers(silver: DataFrame) -> DataFrame:
     """Orders whose unit price is more than 3 MADs from the product's median price
     (or differs from it at all when the MAD is 0)."""
     priced = silver.where(F.col("product").isNotNull())
-    med = priced.groupBy("product").agg(F.percentile("unit_price", 0.5).alias("median_price"))
+    med = exact_percentiles(priced, ["product"], "unit_price", [0.5]).select(
+        "product", F.col("p0").alias("median_price")
+    )
     dev = priced.join(med, "product").withColumn("deviation", F.col("unit_price") - F.col("median_price"))
-    mad = dev.groupBy("product").agg(F.percentile(F.abs("deviation"), 0.5).alias("mad"))
+    mad = exact_percentiles(dev, ["product"], F.abs("deviation"), [0.5]).select("product", F.col("p0").alias("mad"))
     flagged = dev.join(mad, "product").where(
         (F.abs("deviation") > 3 * F.col("mad"))
         | ((F.col("mad") == 0) & (F.col("unit_price") != F.col("median_price")))
@@ -356,9 +358,15 @@ def monthly_revenue_forecast(trends: DataFrame, horizon: int = 3) -> DataFrame:
     Fits revenue = a + b*t over monthly_trends' dated months except the last (it may
     be partial), t counting months from the first; fails with fewer than two months.
     """
-    dated = trends.where(F.col("month").isNotNull())
-    bounds = dated.agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    hist = dated.crossJoin(F.broadcast(bounds)).where(F.col("month") < F.col("last"))  # one-row aggregate
+    # One row per month: a window over all of them is a handful of rows in one task.
+    everything = Window.partitionBy()
+    dated = trends.where(F.col("month").isNotNull()).select(
+        "month",
+        "total_revenue",
+        F.min("month").over(everything).alias("first"),
+        F.max("month").over(everything).alias("last"),
+    )
+    hist = dated.where(F.col("month") < F.col("last"))
     hist = hist.withColumn("t", F.months_between("month", "first").cast("double"))
     fit = hist.groupBy("first", "last").agg(
         F.count(F.lit(1)).alias("n"),
@@ -434,9 +442,10 @@ def product_demand_forecast(silver: DataFrame) -> DataFrame:
     complete month forecasts that month's units; forecasts are floored at 0.
     """
     dated = _dated(silver).where(F.col("product").isNotNull())
-    last = dated.agg(F.max("month").alias("last"))
     monthly = dated.groupBy("product", "month").agg(F.sum("quantity").alias("units"))
-    hist = monthly.crossJoin(F.broadcast(last)).where(F.col("month") < F.col("last"))  # one-row aggregate
+    # The latest month is taken over the (product, month) aggregate, not over order rows.
+    monthly = monthly.withColumn("last", F.max("month").over(Window.partitionBy()))
+    hist = monthly.where(F.col("month") < F.col("last"))
     first = F.min("month").over(Window.partitionBy("product"))
     hist = hist.withColumn("t", F.months_between("month", first).cast("double"))
     fit = hist.groupBy("product", "last").agg(

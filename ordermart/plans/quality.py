@@ -1,13 +1,14 @@
 """Data-quality reports over bronze and silver: defects, profiles, duplicates,
 name variants, bad dates and the agreement of silver with the marts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import day_of_text, is_valid_date_text
 from ordermart.functions.numbers import money_sum
 from ordermart.functions.predicates import is_valid_order
 from ordermart.functions.text import normal_name
+from ordermart.operators.quantiles import exact_percentiles
 from ordermart.plans.silver import with_stg_sales
 from ordermart.schemas import ACCEPTED_STATUSES, BRONZE_COLUMNS
 from ordermart.session import ship_package
@@ -59,14 +60,25 @@ def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
         "exact_repeat",
         "passing_filter",
     ]
-    wide = simple.crossJoin(repeated).crossJoin(exact)  # three one-row aggregates
-    entries = F.array(
-        *[F.struct(F.lit(k).alias("defect"), F.col(k).cast("bigint").alias("rows")) for k in kinds]
+    def rows_of(df: DataFrame, names: list[str]) -> DataFrame:
+        entries = F.array(
+            *[F.struct(F.lit(k).alias("defect"), F.col(k).cast("bigint").alias("rows")) for k in names]
+        )
+        return df.select(F.explode(entries).alias("e")).select("e.*")
+
+    counted = (
+        rows_of(simple, ["all_rows", *[k for k in kinds if k in simple.columns]])
+        .unionByName(rows_of(repeated, ["repeated_order_id"]))
+        .unionByName(rows_of(exact, ["exact_repeat"]))
     )
-    return wide.select(F.explode(entries).alias("e"), "all_rows").select(
-        "e.defect",
-        "e.rows",
-        F.try_divide(F.col("e.rows").cast("double"), F.col("all_rows").cast("double")).alias("share"),
+    # About ten rows: the window over all of them runs in one small task.
+    all_rows = F.max(F.when(F.col("defect") == "all_rows", F.col("rows"))).over(Window.partitionBy())
+    order = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("defect"))
+    return (
+        counted.withColumn("share", F.try_divide(F.col("rows").cast("double"), all_rows.cast("double")))
+        .where(F.col("defect") != "all_rows")
+        .orderBy(order)
+        .select("defect", "rows", "share")
     )
 
 
@@ -222,14 +234,22 @@ def mart_totals(marts: dict[str, DataFrame]) -> DataFrame:
 def reconcile_silver_marts(silver: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """Whether each mart's order count and revenue agree with silver's."""
     base = silver.agg(
-        F.count("order_id").alias("silver_orders"), money_sum("total_amount").alias("silver_revenue")
+        F.lit("__silver").alias("mart"),
+        F.count("order_id").alias("orders"),
+        money_sum("total_amount").alias("revenue"),
     )
     rel = F.abs(F.col("revenue") - F.col("silver_revenue")) <= 1e-9 * F.greatest(
         F.abs("silver_revenue"), F.abs("revenue"), F.lit(1.0)
     )
+    # Five rows in all: silver's totals reach each mart row through a window.
+    everything = Window.partitionBy()
+    is_silver = F.col("mart") == "__silver"
     return (
         mart_totals(marts)
-        .crossJoin(F.broadcast(base))  # one-row aggregate
+        .unionByName(base)
+        .withColumn("silver_orders", F.max(F.when(is_silver, F.col("orders"))).over(everything))
+        .withColumn("silver_revenue", F.max(F.when(is_silver, F.col("revenue"))).over(everything))
+        .where(~is_silver)
         .select(
             "mart",
             "orders",
@@ -352,19 +372,23 @@ def order_anomaly_scores(bronze: DataFrame, as_of=None, threshold: float = 3.5)
     one per 30 days outside it, and is ``threshold`` for a date that does not
     parse.  anomaly_score is the largest of the three; ``flagged`` marks rows at or
     above ``threshold``.  Per-product statistics are exact percentiles over value
-    counts, joined back to the rows.
+    counts (sort-based, see :func:`exact_percentiles`), joined back to the rows.
     """
     import datetime as dt
 
     as_of = as_of or dt.date(2026, 3, 31)
-    stats = bronze.where(F.col("product").isNotNull()).groupBy("product").agg(
-        F.percentile("unit_price", 0.5).alias("price_med"),
-        F.percentile(F.abs(F.col("quantity")), 0.5).alias("qty_med"),
+    known = bronze.where(F.col("product").isNotNull())
+
+    def median(df, value, name):
+        return exact_percentiles(df, ["product"], value, [0.5]).select("product", F.col("p0").alias(name))
+
+    stats = median(known, F.col("unit_price"), "price_med").join(
+        median(known, F.abs(F.col("quantity")), "qty_med"), "product", "full"
     )
     with_med = bronze.join(stats, "product", "left")
-    mads = with_med.groupBy("product").agg(
-        F.percentile(F.abs(F.col("unit_price") - F.col("price_med")), 0.5).alias("price_mad"),
-        F.percentile(F.abs(F.abs(F.col("quantity")) - F.col("qty_med")), 0.5).alias("qty_mad"),
+    known_med = with_med.where(F.col("product").isNotNull())
+    mads = median(known_med, F.abs(F.col("unit_price") - F.col("price_med")), "price_mad").join(
+        median(known_med, F.abs(F.abs(F.col("quantity")) - F.col("qty_med")), "qty_mad"), "product", "full"
     )
     scored = with_med.join(mads, "product", "left")
 

@@ -124,3 +124,13 @@ def test_exact_repeats_do_not_change_silver_or_marts(spark, sf0001):
     for build in refresh.MARTS.values():
         a, c = build(once, ordered=False), build(twice, ordered=False)
         assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+
+
+def test_silver_and_marts_reconcile(spark, sf001, odd_dir):
+    from ordermart import jobs
+
+    for d in (sf001, odd_dir):
+        rows = jobs.reconcile_silver_marts(spark, d).collect()
+        assert sorted(r.mart for r in rows) == sorted(refresh.MARTS)
+        assert all(r.agrees for r in rows)
+        assert len({r.silver_orders for r in rows}) == 1
