@@ -1,52 +1,73 @@
 """Publish tables so readers see the old or the new version, never a partial one.
 
-A plain ``mode("overwrite")`` deletes the old files before the new ones are
-complete, so a failed write would leave nothing readable.  A :class:`Release`
-writes new, uniquely named physical tables first; only when every staged table
-is complete does :meth:`Release.commit` repoint the stable names (catalog
-views).  A failure before that drops the tables the release made and leaves
-the published names untouched.  Superseded versions are kept, so rolling back
-is a view swap and nothing a reader holds disappears under it.
+Every published relation has two storage slots, ``<name>__a`` and ``<name>__b``,
+Parquet folders in the database's location, and a catalog view ``<name>`` over
+one of them.  A :class:`Release` writes each new version into the slot the view
+does not point at; only when every staged relation is complete does
+:meth:`Release.commit` repoint the views.  A failed build leaves the views, and
+so every reader, on the previous version; storage stays at two versions per
+relation however many runs there are.  One writer per relation is assumed.
 """
 
-import time
-import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.session import ensure_database
 
+_SLOT_PROPERTY = "ordermart.slot"
+
+
+def _database_location(spark: SparkSession, database: str) -> str:
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
+def current_slot(spark: SparkSession, database: str, name: str) -> str | None:
+    """The slot the published view of ``name`` reads, or None if it is not published."""
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        return None
+    try:
+        rows = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{name}` ('{_SLOT_PROPERTY}')").collect()
+    except AnalysisException:
+        return None
+    value = rows[0]["value"] if rows else None
+    return value if value in ("a", "b") else None
+
 
 class Release:
     """A set of relations published together.
 
-    Use as a context manager: leaving the block with an exception aborts the
-    release; leaving it normally commits it.
+    Use as a context manager: leaving the block normally commits the release;
+    leaving it with an exception publishes nothing.
     """
 
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
-        self.version = time.strftime("%Y%m%d%H%M%S") + "_" + uuid.uuid4().hex[:8]
-        self.staged: dict[str, str] = {}
-        self.views: dict[str, str] = {}
         ensure_database(spark, database)
+        self.location = _database_location(spark, database)
+        self.staged: dict[str, tuple[str, str]] = {}
+        self.views: dict[str, str] = {}
+
+    def _slot_path(self, name: str) -> tuple[str, str]:
+        slot = "a" if current_slot(self.spark, self.database, name) == "b" else "b"
+        return slot, f"{self.location}/{name}__{slot}"
 
     def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as this release's version of ``name`` and return it read back.
+        """Write ``df`` into the unpublished slot of ``name`` and return it read back.
 
-        Reading the written table back cuts the lineage: later relations built on
-        it scan stored Parquet instead of recomputing the plan.
+        Reading the written copy back cuts the lineage: relations built on it scan
+        stored columns instead of recomputing the plan.
         """
-        physical = f"`{self.database}`.`{name}__v{self.version}`"
-        writer = df.write.format("parquet").mode("errorifexists")
+        slot, path = self._slot_path(name)
+        writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(physical)
-        self.staged[name] = physical
-        return self.spark.table(physical)
+        writer.save(path)
+        self.staged[name] = (slot, path)
+        return self.spark.read.parquet(path)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage independent relations as concurrent Spark jobs.
@@ -59,25 +80,21 @@ class Release:
             return {name: f.result() for name, f in futures.items()}
 
     def commit(self) -> dict[str, str]:
-        for name, physical in self.staged.items():
+        for name, (slot, path) in self.staged.items():
             view = f"`{self.database}`.`{name}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {physical}")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_SLOT_PROPERTY}' = '{slot}') "
+                f"AS SELECT * FROM parquet.`{path}`"
+            )
             self.views[name] = view
         return self.views
 
-    def abort(self) -> None:
-        for physical in self.staged.values():
-            self.spark.sql(f"DROP TABLE IF EXISTS {physical}")
-        self.staged.clear()
-
     def __enter__(self) -> "Release":
         return self
 
     def __exit__(self, exc_type, exc, tb) -> bool:
         if exc_type is None:
             self.commit()
-        else:
-            self.abort()
         return False
 
 

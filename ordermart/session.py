@@ -38,29 +38,43 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Jobs that run Python on executors (pandas UDFs, grouped state functions) need
-    the package there.  When it is not installed cluster-wide, this zips it on the
-    driver once per application and registers it like ``--py-files``.
+    Jobs that run Python on executors (pandas UDFs) need the package there.  When
+    it is not installed cluster-wide, it is zipped in memory, written once (named
+    by its content hash) into the shared checkpoint folder and registered like
+    ``--py-files``, so every executor fetches the same archive.
     """
+    import hashlib
+    import io
     import os
-    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if not os.path.isdir(package_dir):  # already running from a zip
+    if not os.path.isdir(package_dir):  # already running from an archive
         _SHIPPED.add(app)
         return
-    out_dir = tempfile.mkdtemp(prefix="ordermart-pyfiles-")
-    archive = os.path.join(out_dir, "ordermart.zip")
     root = os.path.dirname(package_dir)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for f in sorted(files):
+                if f.endswith(".py"):
                     full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(archive)
+                    info = zipfile.ZipInfo(os.path.relpath(full, root), date_time=(1980, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        zf.writestr(info, fh.read())
+    data = buf.getvalue()
+    target = shared_dir(spark, "pyfiles", f"ordermart-{hashlib.sha1(data).hexdigest()[:16]}.zip")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    spark.sparkContext.addPyFile(fs.makeQualified(path).toString())
     _SHIPPED.add(app)
