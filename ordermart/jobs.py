@@ -305,16 +305,17 @@ def reconcile_silver_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether silver and the four marts agree on orders and revenue.
 
     Silver is written once to the shared checkpoint folder and every mart is built
-    from that copy, so deduplication runs once.
+    from that copy, so deduplication runs once.  The four result rows are
+    computed before the copy is removed.
     """
-    s = materialize(_silver(spark, data_dir), "stg_sales")
-    built = {
-        "revenue_by_region": marts.revenue_by_region(s, ordered=False),
-        "top_products": marts.top_products(s, ordered=False),
-        "customer_summary": marts.customer_summary(s, ordered=False),
-        "monthly_trends": marts.monthly_trends(s, ordered=False),
-    }
-    return quality.reconcile_silver_marts(s, built)
+    s = materialize(_silver(spark, data_dir), "reconcile")
+    try:
+        built = {name: build(s, ordered=False) for name, build in refresh.MARTS.items()}
+        result = quality.reconcile_silver_marts(s, built)
+        rows = result.collect()
+        return spark.createDataFrame(rows, result.schema)
+    finally:
+        discard(s)
 
 
 def customer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,25 +12,27 @@ from pyspark.sql import DataFrame
 
 from ordermart.session import shared_dir
 
-_MADE: set[str] = set()
+# Folders written by materialize in this process, by the id of the DataFrame returned.
+_MADE: dict[int, str] = {}
 
 
 def materialize(df: DataFrame, label: str = "work") -> DataFrame:
     spark = df.sparkSession
     path = shared_dir(spark, "materialized", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    _MADE.add(path)
-    return spark.read.parquet(path)
-
-
-def discard(df: DataFrame) -> None:
-    """Delete the folder behind a DataFrame made by :func:`materialize` in this process."""
-    spark = df.sparkSession
-    for path in df.inputFiles()[:1]:
-        folder = next((p for p in _MADE if path.startswith(p) or path.startswith("file:" + p)), None)
-        if folder is None:
-            return
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-        _MADE.discard(folder)
+    stored = spark.read.parquet(path)
+    _MADE[id(stored)] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the folder behind a DataFrame returned by :func:`materialize` in this process.
+
+    Anything else is left alone.
+    """
+    path = _MADE.pop(id(stored), None)
+    if path is None:
+        return
+    spark = stored.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_of
 from ordermart.functions.numbers import money_sum
 from ordermart.operators.growth import with_previous
-from ordermart.operators.materialize import materialize
 from ordermart.operators.quantiles import exact_percentiles
 from ordermart.operators.ranking import bucket_of, with_global_position
 from ordermart.plans.silver import with_stg_sales
@@ -419,18 +418,20 @@ def customer_segments(silver: DataFrame, k: int = 4, seed: int = 7, as_of: dt.da
     )
     vec = VectorAssembler(inputCols=["lr", "lf", "lm"], outputCol="raw").transform(feats)
     # k-means passes over its input once per iteration: keep the (one row per
-    # customer) features stored instead of recomputing silver each time.
+    # customer) features stored while fitting instead of recomputing silver each time.
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec)
+    scaled = scaler.transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    clustered = materialize(model.transform(scaled).drop("raw", "features"), "customer_segments")
+    # Number clusters by mean spend: k rows, mapped back with a literal expression.
+    means = model.transform(scaled).groupBy("cluster").agg(F.avg("monetary").alias("m")).collect()
     vec.unpersist()
-    order = clustered.groupBy("cluster").agg(F.avg("monetary").alias("mean_monetary"))
-    order = order.withColumn(
-        "segment", (F.row_number().over(Window.orderBy("mean_monetary", "cluster")) - 1).cast("int")
-    )
-    return clustered.join(F.broadcast(order.select("cluster", "segment")), "cluster").select(
-        "customer_name", "recency_days", "frequency", "monetary", "segment"
+    ranked = sorted(means, key=lambda r: (r.m, r.cluster))
+    segment = F.lit(None).cast("int")
+    for i, r in enumerate(ranked):
+        segment = F.when(F.col("cluster") == r.cluster, F.lit(i)).otherwise(segment)
+    return model.transform(scaler.transform(vec)).select(
+        "customer_name", "recency_days", "frequency", "monetary", segment.alias("segment")
     )
 
 
