@@ -23,31 +23,32 @@ def _valid_flag():
 def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
     """Rows showing each defect kind (kinds overlap) and their share of all bronze rows.
 
-    Row-level defects come from one aggregate; repeated ids and exact repeats need
-    a count per id and per full row, both partial aggregations.
+    Everything comes from one aggregation keyed by order_id: its row count, its
+    number of distinct full rows (so exact repeats are rows minus versions) and
+    the row-level defect counts.  Spark plans the single distinct aggregate with
+    one shuffle; a hot order_id (or the NULL id) is combined map-side.
     """
-    simple = bronze.agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(F.col("unit_price").isNull()).alias("null_price"),
-        F.count_if(F.col("quantity") <= 0).alias("non_positive_quantity"),
-        F.count_if(F.col("quantity").isNull()).alias("null_quantity"),
-        F.count_if(
-            F.col("status").isNull() | ~F.col("status").isin(*ACCEPTED_STATUSES)
-        ).alias("invalid_status"),
-        F.count_if(F.col("order_id").isNull()).alias("null_order_id"),
-        F.count_if(F.col("order_date").isNull()).alias("null_order_date"),
-        F.count_if(_valid_flag()).alias("passing_filter"),
-    )
-    repeated = (
-        bronze.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("repeated_order_id"))
+    row_defects = {
+        "null_price": F.col("unit_price").isNull(),
+        "non_positive_quantity": F.col("quantity") <= 0,
+        "null_quantity": F.col("quantity").isNull(),
+        "invalid_status": F.col("status").isNull() | ~F.col("status").isin(*ACCEPTED_STATUSES),
+        "null_order_id": F.col("order_id").isNull(),
+        "null_order_date": F.col("order_date").isNull(),
+        "passing_filter": _valid_flag(),
+    }
+    per_id = bronze.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("versions"),
+        *[F.count_if(cond).alias(k) for k, cond in row_defects.items()],
     )
-    exact = (
-        bronze.groupBy(*BRONZE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("exact_repeat"))
+    totals = per_id.agg(
+        F.sum("n").alias("all_rows"),
+        F.sum(F.when(F.col("order_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias(
+            "repeated_order_id"
+        ),
+        F.sum(F.col("n") - F.col("versions")).alias("exact_repeat"),
+        *[F.sum(k).alias(k) for k in row_defects],
     )
     kinds = [
         "null_price",
@@ -60,25 +61,13 @@ def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
         "exact_repeat",
         "passing_filter",
     ]
-    def rows_of(df: DataFrame, names: list[str]) -> DataFrame:
-        entries = F.array(
-            *[F.struct(F.lit(k).alias("defect"), F.col(k).cast("bigint").alias("rows")) for k in names]
-        )
-        return df.select(F.explode(entries).alias("e")).select("e.*")
-
-    counted = (
-        rows_of(simple, ["all_rows", *[k for k in kinds if k in simple.columns]])
-        .unionByName(rows_of(repeated, ["repeated_order_id"]))
-        .unionByName(rows_of(exact, ["exact_repeat"]))
+    entries = F.array(
+        *[F.struct(F.lit(k).alias("defect"), F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("rows")) for k in kinds]
     )
-    # About ten rows: the window over all of them runs in one small task.
-    all_rows = F.max(F.when(F.col("defect") == "all_rows", F.col("rows"))).over(Window.partitionBy())
-    order = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("defect"))
-    return (
-        counted.withColumn("share", F.try_divide(F.col("rows").cast("double"), all_rows.cast("double")))
-        .where(F.col("defect") != "all_rows")
-        .orderBy(order)
-        .select("defect", "rows", "share")
+    return totals.select("all_rows", F.explode(entries).alias("e")).select(
+        "e.defect",
+        "e.rows",
+        F.try_divide(F.col("e.rows").cast("double"), F.col("all_rows").cast("double")).alias("share"),
     )
 
 
@@ -138,26 +127,26 @@ def bronze_column_profile(bronze: DataFrame) -> DataFrame:
 
 def duplicate_order_report(bronze: DataFrame) -> DataFrame:
     """Every non-NULL order_id on two or more bronze rows: copies, distinct versions,
-    whether they conflict, and how many copies pass the silver filter."""
-    versions = (
-        bronze.where(F.col("order_id").isNotNull())
-        .groupBy(*BRONZE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"), F.first(_valid_flag()).alias("valid"))
-    )
+    whether they conflict, and how many copies pass the silver filter.
+
+    One aggregation keyed by order_id with a single distinct aggregate over the
+    full row: Spark plans it with one shuffle on order_id.
+    """
     return (
-        versions.groupBy("order_id")
+        bronze.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
         .agg(
-            F.sum("n").alias("copies"),
-            F.count(F.lit(1)).alias("distinct_versions"),
-            F.sum(F.when(F.col("valid"), F.col("n")).otherwise(0)).alias("valid_copies"),
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("distinct_versions"),
+            F.count_if(_valid_flag()).alias("valid_copies"),
         )
         .where(F.col("copies") >= 2)
         .select(
             "order_id",
-            F.col("copies").cast("bigint").alias("copies"),
+            "copies",
             "distinct_versions",
             (F.col("distinct_versions") > 1).alias("conflicting"),
-            F.col("valid_copies").cast("bigint").alias("valid_copies"),
+            "valid_copies",
         )
     )
 

@@ -58,7 +58,7 @@ def _with_fields(records: DataFrame) -> DataFrame:
         "*", field_count(F.col("text")).alias("field_count"), csv_fields(F.col("text")).alias("__f")
     )
     return parsed.select(
-        "*", *[F.col("__f")[i].alias(n) for i, n in enumerate(FIELD_NAMES)]
+        "*", *[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(FIELD_NAMES)]
     ).drop("__f")
 
 
@@ -142,32 +142,45 @@ def load_snapshot(landing: DataFrame, snapshot: str | None = None) -> DataFrame:
 
 def snapshot_inventory(landing: DataFrame) -> DataFrame:
     """Per snapshot: part files, data records, wrong-width, loadable and untypable
-    records, and whether it is the one the daily load reads."""
-    parsed = _with_fields(landing)
-    untypable = F.size(_untypable_entries()) > 0
-    per_record = parsed.select(
+    records, and whether it is the one the daily load reads.
+
+    One pass over the records: counts per part file first (a small partial
+    aggregate), then per snapshot.
+    """
+    is_data = F.col("record_no") > 0
+    fields = F.when(is_data, csv_fields(F.col("text")))
+    parsed = landing.select(
         "snapshot",
         "part_file",
-        (F.col("field_count") != 9).alias("wrong_width"),
-        ((F.col("field_count") == 9) & untypable).alias("untypable"),
+        is_data.alias("__data"),
+        F.when(is_data, field_count(F.col("text"))).alias("field_count"),
+        *[F.get(fields, i).alias(n) for i, n in enumerate(FIELD_NAMES)],
     )
-    data = per_record.groupBy("snapshot").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if("wrong_width").alias("wrong_width"),
-        F.count_if("untypable").alias("untypable"),
+    data = F.col("__data")
+    wrong = data & (F.col("field_count") != 9)
+    untypable = data & (F.col("field_count") == 9) & (F.size(_untypable_entries()) > 0)
+    per_part = parsed.groupBy("snapshot", "part_file").agg(
+        F.count_if(data).alias("records"),
+        F.count_if(wrong).alias("wrong_width"),
+        F.count_if(untypable).alias("untypable"),
     )
-    parts = landing.groupBy("snapshot").agg(F.countDistinct("part_file").alias("part_files"))
-    inv = parts.join(data, "snapshot", "left").select(
-        "snapshot",
-        "part_files",
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.coalesce("wrong_width", F.lit(0)).alias("wrong_width"),
-        (F.coalesce("records", F.lit(0)) - F.coalesce("wrong_width", F.lit(0))).alias("loadable"),
-        F.coalesce("untypable", F.lit(0)).alias("untypable"),
+    inv = per_part.groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("part_files"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("wrong_width").cast("bigint").alias("wrong_width"),
+        F.sum("untypable").cast("bigint").alias("untypable"),
     )
     # One row per snapshot, so the unpartitioned window sees only a handful of rows.
     newest = F.max("snapshot").over(Window.partitionBy())
-    return inv.withColumn("is_newest", F.col("snapshot") == newest)
+    return inv.select(
+        "snapshot",
+        "part_files",
+        "records",
+        "wrong_width",
+        (F.col("records") - F.col("wrong_width")).alias("loadable"),
+        "untypable",
+        (F.col("snapshot") == newest).alias("is_newest"),
+    )
 
 
 # Reference SQL (DuckDB dialect) over a view named landing_records; used by the tests.

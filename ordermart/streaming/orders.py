@@ -16,6 +16,7 @@ earlier attempt, and the change-log lookup reads only earlier batches, so a
 replayed batch produces the same changes.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def _changes_for_batch(spark: SparkSession, updated: DataFrame, changes_path: st
     """Signed changes for the orders updated in ``batch_id``."""
     try:
         log = spark.read.parquet(changes_path).where(F.col("batch_id") < batch_id)
-    except Exception:  # no earlier batch has been written yet
+    except AnalysisException:  # no earlier batch has been written yet
         return updated.withColumn("sign", F.lit(1))
     keys = updated.select(F.col("order_id").alias("__k"))
     previous = (
