@@ -1,8 +1,8 @@
 """Publish tables so readers see the old or the new version, never a partial one.
 
-Every published relation has two storage slots, ``<name>__a`` and ``<name>__b``,
-Parquet folders in the database's location, and a catalog view ``<name>`` over
-one of them.  A :class:`Release` writes each new version into the slot the view
+Every published relation has two storage slots, ``<name>__a`` and ``<name>__b``:
+external Parquet tables whose folders sit in the database's location, and a
+catalog view ``<name>`` over one of them.  A :class:`Release` writes each new version into the slot the view
 does not point at; only when every staged relation is complete does
 :meth:`Release.commit` repoint the views.  A failed build leaves the views, and
 so every reader, on the previous version; storage stays at two versions per
@@ -51,23 +51,29 @@ class Release:
         self.staged: dict[str, tuple[str, str]] = {}
         self.views: dict[str, str] = {}
 
-    def _slot_path(self, name: str) -> tuple[str, str]:
+    def _slot(self, name: str) -> tuple[str, str]:
         slot = "a" if current_slot(self.spark, self.database, name) == "b" else "b"
-        return slot, f"{self.location}/{name}__{slot}"
+        return slot, f"`{self.database}`.`{name}__{slot}`"
 
     def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` into the unpublished slot of ``name`` and return it read back.
 
+        The slot is an external table at a fixed path, so the catalog knows its
+        schema and a session whose catalog forgot it can still overwrite it.
         Reading the written copy back cuts the lineage: relations built on it scan
         stored columns instead of recomputing the plan.
         """
-        slot, path = self._slot_path(name)
-        writer = df.write.mode("overwrite").format("parquet")
+        slot, table = self._slot(name)
+        writer = (
+            df.write.mode("overwrite")
+            .format("parquet")
+            .option("path", f"{self.location}/{name}__{slot}")
+        )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self.staged[name] = (slot, path)
-        return self.spark.read.parquet(path)
+        writer.saveAsTable(table)
+        self.staged[name] = (slot, table)
+        return self.spark.table(table)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Stage independent relations as concurrent Spark jobs.
@@ -80,11 +86,11 @@ class Release:
             return {name: f.result() for name, f in futures.items()}
 
     def commit(self) -> dict[str, str]:
-        for name, (slot, path) in self.staged.items():
+        for name, (slot, table) in self.staged.items():
             view = f"`{self.database}`.`{name}`"
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{_SLOT_PROPERTY}' = '{slot}') "
-                f"AS SELECT * FROM parquet.`{path}`"
+                f"AS SELECT * FROM {table}"
             )
             self.views[name] = view
         return self.views
