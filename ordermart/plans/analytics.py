@@ -139,16 +139,20 @@ def customer_recency_frequency(silver: DataFrame, as_of: dt.date = DEFAULT_AS_OF
             "monetary",
         )
     )
-    scored = base
-    for score, order in (
-        ("r_score", [F.desc("recency_days"), F.asc("customer_name")]),
-        ("f_score", [F.asc("frequency"), F.asc("customer_name")]),
-        ("m_score", [F.asc("monetary"), F.asc("customer_name")]),
-    ):
-        scored = with_global_position(scored, order, "__pos", "__total").withColumn(
-            score, bucket_of(F.col("__pos"), F.col("__total"), 5)
-        ).drop("__pos", "__total")
-    return scored.select(
+    # One row per customer, read by three rankings: kept stored so silver is built once.
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    scores = {
+        "r_score": [F.desc("recency_days"), F.asc("customer_name")],
+        "f_score": [F.asc("frequency"), F.asc("customer_name")],
+        "m_score": [F.asc("monetary"), F.asc("customer_name")],
+    }
+    out = base
+    for score, order in scores.items():
+        ranked = with_global_position(base, order, "__pos", "__total").select(
+            "customer_name", bucket_of(F.col("__pos"), F.col("__total"), 5).alias(score)
+        )
+        out = out.join(ranked, "customer_name")
+    return out.select(
         "customer_name", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
