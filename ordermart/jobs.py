@@ -353,7 +353,7 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # Version of the layout of stateful jobs' folders (stream checkpoints, change logs,
 # histories).  It is part of every state path, so state written by an older layout
 # is never resumed by code that reads a different one.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _source_key(path: str) -> str:
@@ -485,27 +485,35 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str, state_dir: str |
 def _run_survivor_stream(spark, data_dir, state_dir):
     root = _stream_dirs(spark, data_dir, "silver", state_dir)
     query = stream_orders.start_survivor_stream(
-        stream_table(spark, data_dir, "bronze_orders"), f"{root}/changes", f"{root}/checkpoint"
+        stream_table(spark, data_dir, "bronze_orders"),
+        f"{root}/changes",
+        f"{root}/checkpoint",
+        mart_paths={name: f"{root}/{name}" for name in stream_orders.STREAMED_MARTS},
     )
     query.awaitTermination()
-    return stream_orders.read_changes(spark, f"{root}/changes")
+    return root
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streamed deduplication of bronze: the current survivor of every order_id."""
-    return stream_orders.current_survivors(_run_survivor_stream(spark, data_dir, state_dir))
+    root = _run_survivor_stream(spark, data_dir, state_dir)
+    return stream_orders.current_survivors(stream_orders.read_changes(spark, f"{root}/changes"))
 
 
 def stream_revenue_by_region_month(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """revenue_by_region kept current from streamed bronze."""
-    return stream_orders.revenue_by_region_from_changes(_run_survivor_stream(spark, data_dir, state_dir))
+    """revenue_by_region kept current from streamed bronze: its table is rewritten after
+    every micro-batch from the previous state and the batch's signed changes."""
+    root = _run_survivor_stream(spark, data_dir, state_dir)
+    return stream_orders.read_mart(spark, f"{root}/revenue_by_region")
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Per-customer order and revenue totals kept current from streamed bronze."""
-    return stream_orders.customer_totals_from_changes(_run_survivor_stream(spark, data_dir, state_dir))
+    """Per-customer order and revenue totals kept current from streamed bronze, updated
+    after every micro-batch."""
+    root = _run_survivor_stream(spark, data_dir, state_dir)
+    return stream_orders.read_mart(spark, f"{root}/customer_totals")
 
 
 def stream_rejected_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -70,13 +70,71 @@ def _changes_for_batch(spark: SparkSession, updated: DataFrame, changes_path: st
     return added.unionByName(retracted)
 
 
-def start_survivor_stream(bronze_stream: DataFrame, changes_path: str, checkpoint: str, trigger_once: bool = True):
+# Marts the stream keeps current, by name: their group keys.
+STREAMED_MARTS = {
+    "revenue_by_region": lambda: [F.col("region"), month_of(day_of_text(F.col("order_date"))).alias("date")],
+    "customer_totals": lambda: [F.col("customer_name")],
+}
+
+
+def _mart_delta(changes: DataFrame, keys) -> DataFrame:
+    """Per group: signed survivor rows, orders and exact (decimal) revenue of a set of changes."""
+    amount = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
+    return changes.groupBy(*keys).agg(
+        F.sum("sign").cast("bigint").alias("rows"),
+        F.sum(F.when(F.col("order_id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_orders"),
+        F.sum(F.col("sign") * amount).cast("decimal(38,6)").alias("revenue"),
+    )
+
+
+def _latest_batch(spark: SparkSession, path: str, before: int) -> int | None:
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:  # nothing written yet
+        return None
+
+
+def _update_mart(spark: SparkSession, changes: DataFrame, name: str, mart_path: str, batch_id: int) -> None:
+    """The mart after ``batch_id``: the mart after the previous batch plus this batch's
+    signed delta, written as partition ``batch_id`` (small: one row per group)."""
+    keys = STREAMED_MARTS[name]()
+    delta = _mart_delta(changes, keys)
+    names = delta.columns[: len(keys)]
+    prev_id = _latest_batch(spark, mart_path, batch_id)
+    if prev_id is not None:
+        prev = spark.read.parquet(mart_path).where(F.col("batch_id") == prev_id).drop("batch_id")
+        delta = prev.unionByName(delta).groupBy(*names).agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("total_orders").cast("bigint").alias("total_orders"),
+            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+        )
+    write_batch(delta.where(F.col("rows") != 0), mart_path, batch_id)
+
+
+def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The current state of a streamed mart: the partition of the latest batch."""
+    latest = _latest_batch(spark, mart_path, 1 << 62)
+    mart = spark.read.parquet(mart_path).where(F.col("batch_id") == latest)
+    keys = [c for c in mart.columns if c not in ("rows", "total_orders", "revenue", "batch_id")]
+    return mart.where(F.col("rows") > 0).select(
+        *keys, "total_orders", F.col("revenue").cast("double").alias("total_revenue")
+    )
+
+
+def start_survivor_stream(
+    bronze_stream: DataFrame,
+    changes_path: str,
+    checkpoint: str,
+    trigger_once: bool = True,
+    mart_paths: dict[str, str] | None = None,
+):
     """Start the streaming dedup; returns the running query.
 
-    Each micro-batch's signed changes become partition ``batch_id`` of the change log.
+    Each micro-batch's signed changes become partition ``batch_id`` of the change
+    log, and every mart in ``mart_paths`` (names of :data:`STREAMED_MARTS`) gets
+    its new state written as partition ``batch_id`` of its own table.
     """
     state = survivor_state(bronze_stream.where(is_valid_order()))
-
     staging = changes_path.rstrip("/") + "_updated"
 
     def sink(updated: DataFrame, batch_id: int) -> None:
@@ -86,6 +144,9 @@ def start_survivor_stream(bronze_stream: DataFrame, changes_path: str, checkpoin
         write_batch(updated, staging, batch_id)
         stored = spark.read.parquet(staging).where(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(_changes_for_batch(spark, stored, changes_path, batch_id), changes_path, batch_id)
+        changes = spark.read.parquet(changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        for name, path in (mart_paths or {}).items():
+            _update_mart(spark, changes, name, path, batch_id)
 
     writer = (
         state.writeStream.outputMode("update")

@@ -91,3 +91,26 @@ def test_landing_ingest_equals_batch_load_of_every_snapshot(spark, sf0001):
     _same(history, want)
     quarantined = spark.read.parquet(f"{state}/q")
     assert quarantined.count() == untypable.count()
+
+
+def test_streamed_mart_tables_follow_every_batch(spark, sf0001):
+    bronze = spark.read.parquet(f"{sf0001}/bronze_orders.parquet")
+    src = _split_source(spark, bronze, 3)
+    state = tempfile.mkdtemp(dir="/tmp")
+    marts_at = {n: f"{state}/{n}" for n in stream_orders.STREAMED_MARTS}
+    for _ in range(2):  # the second run is a restart with nothing new
+        stream_orders.start_survivor_stream(
+            stream_table(spark, src, "bronze_orders", max_files_per_trigger=1),
+            f"{state}/changes", f"{state}/ck", mart_paths=marts_at,
+        ).awaitTermination()
+    assert spark.read.parquet(marts_at["revenue_by_region"]).select("batch_id").distinct().count() == 3
+    s = silver.stg_sales(bronze)
+    want = {(r.region, r.date): (r.total_orders, round(r.total_revenue, 6))
+            for r in marts.revenue_by_region(s, ordered=False).collect()}
+    got = {(r.region, r.date): (r.total_orders, round(r.total_revenue, 6))
+           for r in stream_orders.read_mart(spark, marts_at["revenue_by_region"]).collect()}
+    assert got == want
+    want_c = {r.customer_name: (r.total_orders, round(r.total_revenue, 6)) for r in marts.customer_summary(s).collect()}
+    got_c = {r.customer_name: (r.total_orders, round(r.total_revenue, 6))
+             for r in stream_orders.read_mart(spark, marts_at["customer_totals"]).collect()}
+    assert got_c == want_c
