@@ -8,6 +8,8 @@ overwrite, so a snapshot's partition is replaced atomically and a restart
 simply redoes the snapshots that are not there yet.
 """
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +36,28 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def loaded_snapshots(spark: SparkSession, history_path: str) -> list[str]:
+    """Snapshots present in the history, from its partition folders alone (no data read).
+
+    Their number is the number of landing snapshots (one per day), not of rows.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(history_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("snapshot="):
+            names.append(unquote(name[len("snapshot="):]))
+    return names
+
+
 def backfill(spark: SparkSession, landing_records: DataFrame, history_path: str, rejections_path: str) -> DataFrame:
     """Load the snapshots not yet in the history; returns the whole history."""
-    loaded = _read_or_empty(spark, history_path, HISTORY_SCHEMA).select("snapshot").distinct()
-    pending = landing_records.join(loaded, "snapshot", "left_anti")
+    loaded = loaded_snapshots(spark, history_path)
+    pending = landing_records.where(~F.col("snapshot").isin(loaded)) if loaded else landing_records
     bad = (
         landing.untypable_values(pending)
         .groupBy("snapshot")

@@ -189,3 +189,22 @@ def test_folder_refresh_takes_the_greatest_name(spark, sf001):
         csv_snapshot.newest_snapshot_path(spark, landing_dir)
     with pytest.raises(FileNotFoundError):
         csv_snapshot.newest_snapshot_path(spark, tempfile.mkdtemp(dir="/tmp"))
+
+
+def test_header_only_newest_snapshot_gives_empty_tables_and_passing_checks(spark):
+    db = "header_only_db"
+    lr = _landing(spark, {"orders_raw_2026-01-01.csv": ["h", "1,A,P,C,1,1.0,R,completed,2026-01-01"],
+                          "orders_raw_2026-01-02.csv": ["order_id,customer_name"]})
+    report = refresh.daily_refresh(spark, lr, db).collect()
+    assert len(report) == 12 and all(r.passed for r in report)
+    assert spark.table(f"{db}.bronze_orders").count() == 0
+    assert spark.table(f"{db}.revenue_by_region").count() == 0
+
+
+def test_backfill_lists_loaded_snapshots_from_folders(spark):
+    name = "orders_raw_2026-01-01 (copy=1).csv"
+    lr = _landing(spark, {name: ["h", "1,A,P,C,1,1.0,R,completed,2026-01-01"]})
+    root = tempfile.mkdtemp(dir="/tmp")
+    backfill.backfill(spark, lr, f"{root}/h", f"{root}/r")
+    assert backfill.loaded_snapshots(spark, f"{root}/h") == [name]
+    assert backfill.backfill(spark, lr, f"{root}/h", f"{root}/r").count() == 1
