@@ -145,6 +145,9 @@ def daily_refresh_from_folder(
 
 def refresh_from_bronze(spark: SparkSession, bronze: DataFrame, database: str, on_failure: str) -> DataFrame:
     """Publish ``bronze``, silver and the marts together, then run and record the checks."""
+    # Bronze is stored as loaded, not bucketed on order_id: a hot id (or the NULL id)
+    # would put its share of all rows into one bucket and one task, whereas the
+    # deduplication's shuffle first cuts every key to one row per map task.
     with Release(spark, database) as release:
         staged_bronze = release.stage("bronze_orders", bronze)
         stage_models(release, staged_bronze)

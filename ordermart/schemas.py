@@ -46,3 +46,16 @@ NUMERIC_FIELDS = {"order_id": "int", "quantity": "int", "unit_price": "double"}
 BRONZE_TABLE = "bronze_orders"
 LANDING_TABLE = "landing_records"
 CATALOGUE_TABLE = "product_catalogue"
+
+# Descriptions carried as column comments on the published bronze table.
+BRONZE_COMMENTS = {
+    "order_id": "Order number within a snapshot; repeats and NULLs occur",
+    "customer_name": "Customer name as exported; customers are known by name only",
+    "product": "Product name",
+    "category": "Product category as exported",
+    "quantity": "Units ordered; negative, zero and NULL values occur",
+    "unit_price": "Price per unit; NULL values occur",
+    "region": "Sales region",
+    "status": "Order status; values outside completed, pending, processing occur",
+    "order_date": "Order time as exported text",
+}

@@ -17,7 +17,7 @@ from ordermart.functions.numbers import (
     is_double_text,
     is_int_text,
 )
-from ordermart.schemas import BRONZE_COLUMNS
+from ordermart.schemas import BRONZE_COLUMNS, BRONZE_COMMENTS
 
 FIELD_NAMES = [f"f{i}" for i in range(1, 10)]
 # Numeric fields by position and the type their text must hold.
@@ -128,7 +128,9 @@ def type_fields(fields: DataFrame, order_id_type: str = "int") -> DataFrame:
         "order_date": F.col("f9"),
     }
     keep = [c for c in fields.columns if c not in FIELD_NAMES]
-    return fields.select(*keep, *[typed[c].alias(c) for c in BRONZE_COLUMNS])
+    return fields.select(
+        *keep, *[typed[c].alias(c, metadata={"comment": BRONZE_COMMENTS[c]}) for c in BRONZE_COLUMNS]
+    )
 
 
 def load_snapshot(landing: DataFrame, snapshot: str | None = None) -> DataFrame:

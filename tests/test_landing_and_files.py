@@ -208,3 +208,12 @@ def test_backfill_lists_loaded_snapshots_from_folders(spark):
     backfill.backfill(spark, lr, f"{root}/h", f"{root}/r")
     assert backfill.loaded_snapshots(spark, f"{root}/h") == [name]
     assert backfill.backfill(spark, lr, f"{root}/h", f"{root}/r").count() == 1
+
+
+def test_published_bronze_carries_column_comments(spark):
+    db = "comments_db"
+    lr = _landing(spark, {"orders_raw_2026-01-01.csv": ["h", "1,A,P,C,1,1.0,R,completed,2026-01-01"]})
+    refresh.daily_refresh(spark, lr, db)
+    slot = [t.name for t in spark.catalog.listTables(db) if t.name.startswith("bronze_orders__")][0]
+    described = {c.name: c.description for c in spark.catalog.listColumns(f"{db}.{slot}")}
+    assert all(described[c] for c in ("order_id", "quantity", "unit_price", "status"))
