@@ -448,8 +448,10 @@ def product_demand_forecast(silver: DataFrame) -> DataFrame:
     """
     dated = _dated(silver).where(F.col("product").isNotNull())
     monthly = dated.groupBy("product", "month").agg(F.sum("quantity").alias("units"))
-    # The latest month is taken over the (product, month) aggregate, not over order rows.
-    monthly = monthly.withColumn("last", F.max("month").over(Window.partitionBy()))
+    # The latest month is one value: a global max (combined map-side) brought to the
+    # driver, rather than a window that would put every (product, month) row in one task.
+    last = monthly.agg(F.max("month")).first()[0]
+    monthly = monthly.withColumn("last", F.lit(last).cast("date"))
     hist = monthly.where(F.col("month") < F.col("last"))
     first = F.min("month").over(Window.partitionBy("product"))
     hist = hist.withColumn("t", F.months_between("month", first).cast("double"))
