@@ -18,7 +18,7 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
     The cluster names that folder; it is only filled in here when the session
     leaves it unset (a local session, as in tests), and then it sits under the
-    warehouse folder, which is shared storage by the same contract.
+    warehouse folder, which a cluster keeps on shared storage as well.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
