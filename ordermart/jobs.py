@@ -253,6 +253,11 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stratified_order_sample(_silver(spark, data_dir))
 
 
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose order count is unusual against the trailing 28 days."""
+    return analytics.daily_volume_anomalies(_silver(spark, data_dir))
+
+
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line forecast of total revenue for the next three months."""
     return analytics.monthly_revenue_forecast(marts.monthly_trends(_silver(spark, data_dir), ordered=False))

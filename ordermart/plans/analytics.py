@@ -474,6 +474,37 @@ def product_demand_forecast(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_volume_anomalies(silver: DataFrame, window_days: int = 28, threshold: float = 3.0,
+                           min_history: int = 7) -> DataFrame:
+    """Days whose silver order count is unusual against the trailing ``window_days``.
+
+    For each day with orders: the mean and sample standard deviation of the daily
+    order counts over the previous ``window_days`` calendar days (days without
+    orders add nothing), the z-score of the day's count, and ``flagged`` when at
+    least ``min_history`` earlier days exist and |z| exceeds ``threshold``.  A sudden
+    drop or spike in a daily load shows up here before any row-level rule fires.
+    The range window runs over one row per day.
+    """
+    daily = (
+        silver.where(F.col("order_date").isNotNull())
+        .groupBy("order_date")
+        .agg(F.count(F.lit(1)).alias("total_orders"))
+    )
+    w = Window.orderBy(F.unix_date("order_date")).rangeBetween(-window_days, -1)
+    stats = daily.select(
+        "order_date",
+        "total_orders",
+        F.count("total_orders").over(w).alias("history_days"),
+        F.avg("total_orders").over(w).alias("trailing_mean"),
+        F.stddev_samp("total_orders").over(w).alias("trailing_std"),
+    )
+    z = F.try_divide(F.col("total_orders") - F.col("trailing_mean"), F.nullif(F.col("trailing_std"), F.lit(0.0)))
+    return stats.withColumn("z_score", z).withColumn(
+        "flagged",
+        F.coalesce((F.col("history_days") >= min_history) & (F.abs(F.col("z_score")) > threshold), F.lit(False)),
+    ).select("order_date", "total_orders", "history_days", "trailing_mean", "trailing_std", "z_score", "flagged")
+
+
 # Reference SQL (DuckDB dialect) over a view named bronze_orders; used by the tests.
 TOP_CUSTOMERS_SQL = with_stg_sales("""
 SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, customer_name) AS INTEGER) AS rank_no,
@@ -623,3 +654,19 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, side, COUNT(*) AS
        CAST(SUM(CAST(total_amount AS DECIMAL(38, 6))) AS DOUBLE) AS revenue
 FROM s WHERE side IS NOT NULL GROUP BY 1, 2
 """)
+
+DAILY_VOLUME_ANOMALIES_SQL = with_stg_sales("""
+, d AS (SELECT order_date, COUNT(*) AS total_orders FROM stg_sales WHERE order_date IS NOT NULL GROUP BY 1),
+w AS (
+  SELECT order_date, total_orders,
+         COUNT(total_orders) OVER t AS history_days,
+         AVG(total_orders) OVER t AS trailing_mean,
+         STDDEV_SAMP(total_orders) OVER t AS trailing_std
+  FROM d
+  WINDOW t AS (ORDER BY order_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT order_date, total_orders, history_days, trailing_mean, trailing_std,
+       (total_orders - trailing_mean) / NULLIF(trailing_std, 0) AS z_score,
+       coalesce(history_days >= 7 AND abs((total_orders - trailing_mean) / NULLIF(trailing_std, 0)) > 3, false)
+         AS flagged
+FROM w
+""")

@@ -44,6 +44,7 @@ CASES = [
     ("revenue_share_by_region", jobs.revenue_share_by_region, analytics.REVENUE_SHARE_BY_REGION_SQL, False),
     ("customer_monthly_activity", jobs.customer_monthly_activity, analytics.CUSTOMER_MONTHLY_ACTIVITY_SQL, False),
     ("late_orders", jobs.late_orders, analytics.LATE_ORDERS_SQL, False),
+    ("daily_volume_anomalies", jobs.daily_volume_anomalies, analytics.DAILY_VOLUME_ANOMALIES_SQL, False),
     ("bronze_defect_profile", jobs.bronze_defect_profile, quality.BRONZE_DEFECT_PROFILE_SQL, False),
     ("bronze_column_profile", jobs.bronze_column_profile, quality.BRONZE_COLUMN_PROFILE_SQL, False),
     ("duplicate_order_report", jobs.duplicate_order_report, quality.DUPLICATE_ORDER_REPORT_SQL, False),

@@ -60,3 +60,21 @@ def test_anomaly_scores_flag_planted_rows_only(spark):
     flagged = sorted(r.order_id for r in scored.where("flagged").collect())
     assert flagged == [900, 901, 902, 903]
     assert scored.count() == 204
+
+
+def test_daily_volume_anomalies_flag_a_spike_day(spark):
+    import datetime as dt
+
+    from ordermart.plans import analytics
+
+    rows, oid = [], 0
+    start = dt.date(2026, 1, 1)
+    for day in range(40):
+        n = 40 if day == 35 else 10 + day % 3
+        for _ in range(n):
+            rows.append(f"{oid},C{oid % 9},P,C,1,10.0,R,completed,{(start + dt.timedelta(days=day)).isoformat()} 09:00:00\n")
+            oid += 1
+    s = silver.stg_sales(bronze_from_csv(spark, "".join(rows)))
+    got = {r.order_date: r for r in analytics.daily_volume_anomalies(s).collect()}
+    assert [d for d, r in got.items() if r.flagged] == [start + dt.timedelta(days=35)]
+    assert got[start].history_days == 0 and not got[start].flagged
