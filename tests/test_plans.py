@@ -1,6 +1,8 @@
 """Physical plans: filters and projections reach the Parquet scan, silver
 deduplicates with a single shuffle, and no Python runs in the core models."""
 
+import pytest
+
 from ordermart import jobs
 from ordermart.plans import marts, silver
 
@@ -35,3 +37,22 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
 def test_checks_on_one_relation_scan_it_once(spark, sf001):
     plan = _plan(jobs.check_not_null(spark, sf001))
     assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "revenue_by_region", "top_products", "customer_summary", "monthly_trends", "check_not_null",
+        "snapshot_inventory", "untypable_values", "top_customers", "customer_cohorts", "running_revenue",
+        "order_value_percentiles", "status_mix_by_month", "product_region_revenue",
+        "customer_recency_frequency", "price_outliers", "repeat_purchase_gaps", "product_monthly_growth",
+        "region_monthly_growth", "daily_revenue", "revenue_share_by_region", "late_orders",
+        "heavy_hitter_customers", "monthly_revenue_forecast", "product_demand_forecast",
+        "bronze_defect_profile", "bronze_column_profile", "duplicate_order_report", "unparseable_dates",
+        "enrich_products", "price_deviation_report", "catalogue_gaps", "order_anomaly_scores",
+        "daily_volume_anomalies",
+    ],
+)
+def test_no_cartesian_products(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
