@@ -20,6 +20,7 @@ from ordermart.sources.tables import read_bronze, read_catalogue, read_landing
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming.landing import HISTORY_COLUMNS, start_landing_ingest
 from ordermart.streaming.rejections import start_rejected_counts
+from ordermart.streaming.sinks import read_latest_batch
 from ordermart.streaming.sources import stream_table
 
 
@@ -358,7 +359,7 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # Version of the layout of stateful jobs' folders (stream checkpoints, change logs,
 # histories).  It is part of every state path, so state written by an older layout
 # is never resumed by code that reads a different one.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def _source_key(path: str) -> str:
@@ -527,7 +528,7 @@ def stream_rejected_counts(spark: SparkSession, data_dir: str, state_dir: str |
     start_rejected_counts(
         stream_table(spark, data_dir, "bronze_orders"), f"{root}/counts", f"{root}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{root}/counts")
+    return read_latest_batch(spark, f"{root}/counts")
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

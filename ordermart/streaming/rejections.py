@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import day_of_text, month_of
 from ordermart.functions.predicates import is_valid_order, rejection_reasons
+from ordermart.streaming.sinks import write_batch
 
 
 def rejected_reason_rows(bronze_stream: DataFrame) -> DataFrame:
@@ -17,7 +18,9 @@ def rejected_reason_rows(bronze_stream: DataFrame) -> DataFrame:
 
 
 def start_rejected_counts(bronze_stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True):
-    """Stream the counts; each micro-batch rewrites the (reason, month) table in full.
+    """Stream the counts; each micro-batch writes the whole (reason, month) table as
+    its own partition, so readers of the latest batch never see a half-written one
+    and a replayed batch rewrites only its own partition.
 
     The key space is three reasons times the months present, so complete output
     stays small; the counts themselves live in the checkpointed state store.
@@ -27,7 +30,7 @@ def start_rejected_counts(bronze_stream: DataFrame, table_path: str, checkpoint:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        write_batch(batch, table_path, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")

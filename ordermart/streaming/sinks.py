@@ -17,3 +17,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+
+
+def read_latest_batch(spark, path: str) -> DataFrame:
+    """The partition of the highest batch_id written under ``path``, without batch_id."""
+    table = spark.read.parquet(path)
+    latest = table.agg(F.max("batch_id")).first()[0]
+    return table.where(F.col("batch_id") == latest).drop("batch_id")

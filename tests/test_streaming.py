@@ -9,6 +9,7 @@ from ordermart.plans import marts, silver
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming.landing import HISTORY_COLUMNS, start_landing_ingest
 from ordermart.streaming.rejections import rejected_reason_rows, start_rejected_counts
+from ordermart.streaming.sinks import read_latest_batch
 from ordermart.streaming.sources import stream_table
 from ordermart.sources import landing
 
@@ -69,7 +70,7 @@ def test_streamed_rejections_equal_batch(spark, sf0001):
         start_rejected_counts(
             stream_table(spark, src, "bronze_orders", max_files_per_trigger=1), f"{state}/t", f"{state}/ck"
         ).awaitTermination()
-    got = spark.read.parquet(f"{state}/t")
+    got = read_latest_batch(spark, f"{state}/t")
     want = rejected_reason_rows(bronze).groupBy("reason", "month").agg(F.count(F.lit(1)).alias("rows"))
     _same(got, want)
 
