@@ -217,3 +217,14 @@ def test_published_bronze_carries_column_comments(spark):
     slot = [t.name for t in spark.catalog.listTables(db) if t.name.startswith("bronze_orders__")][0]
     described = {c.name: c.description for c in spark.catalog.listColumns(f"{db}.{slot}")}
     assert all(described[c] for c in ("order_id", "quantity", "unit_price", "status"))
+
+
+def test_rerun_gives_the_same_tables_and_report(spark, sf0001):
+    db = "rerun_db"
+    lr = spark.read.parquet(f"{sf0001}/landing_records.parquet")
+    first = sorted(map(tuple, refresh.daily_refresh(spark, lr, db).collect()))
+    tables = {n: spark.table(f"{db}.{n}").collect() for n in ("bronze_orders", "stg_sales", "revenue_by_region")}
+    second = sorted(map(tuple, refresh.daily_refresh(spark, lr, db).collect()))
+    assert first == second
+    for n, rows in tables.items():
+        assert sorted(map(tuple, spark.table(f"{db}.{n}").collect()), key=str) == sorted(map(tuple, rows), key=str)
