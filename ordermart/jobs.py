@@ -421,10 +421,17 @@ def export_snapshot_csv(
     return csv_snapshot.read_snapshot(spark, path, order_id_type="bigint")
 
 
+def _bronze_size(spark: SparkSession, data_dir: str) -> int:
+    """Rows of the current bronze table (answered from Parquet footers)."""
+    return read_bronze(spark, data_dir).count()
+
+
 def synthetic_orders(
-    spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42
+    spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42
 ) -> DataFrame:
-    """A seeded stand-in order table drawn from the product catalogue."""
+    """A seeded stand-in order table drawn from the product catalogue; by default as
+    many orders as the current bronze table holds, so load runs match production volume."""
+    n = _bronze_size(spark, data_dir) if n is None else n
     return synthetic.synthetic_orders(spark, read_catalogue(spark, data_dir), n, seed)
 
 
@@ -432,12 +439,13 @@ def write_test_snapshot(
     spark: SparkSession,
     data_dir: str,
     landing_dir: str | None = None,
-    n: int = 100_000,
+    n: int | None = None,
     seed: int = 42,
     as_of: dt.datetime = dt.datetime(2026, 3, 31, 12, 0, 0),
 ) -> DataFrame:
-    """Generate stand-in orders and land them as the snapshot of ``as_of``'s date; returns
-    the snapshot read back by the load rules."""
+    """Generate stand-in orders (by default as many as bronze holds) and land them as
+    the snapshot of ``as_of``'s date; returns the snapshot read back by the load rules."""
+    n = _bronze_size(spark, data_dir) if n is None else n
     landing_dir = landing_dir or shared_dir(spark, "generated", _source_key(data_dir))
     orders = synthetic.synthetic_orders(spark, read_catalogue(spark, data_dir), n, seed, as_of)
     path = csv_snapshot.write_snapshot(orders, landing_dir, as_of.date())
