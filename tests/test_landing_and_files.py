@@ -228,3 +228,14 @@ def test_rerun_gives_the_same_tables_and_report(spark, sf0001):
     assert first == second
     for n, rows in tables.items():
         assert sorted(map(tuple, spark.table(f"{db}.{n}").collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_command_line_exit_codes(spark, sf0001):
+    from ordermart.__main__ import main
+
+    code = main(["refresh", "--data", sf0001, "--database", "cli_db"])
+    report = spark.table("cli_db.check_report").collect()
+    assert len(report) == 12
+    assert code == (0 if all(r.passed for r in report) else 1)
+    assert main(["publish", "--data", sf0001, "--database", "cli_db"]) == 0
+    assert main(["refresh-folder", "--landing", tempfile.mkdtemp(dir="/tmp"), "--database", "cli_db"]) == 2
