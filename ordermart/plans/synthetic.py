@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.random import choice, randint, uniform
+from ordermart.functions.draws import choice, randint, uniform
 from ordermart.operators.sizing import broadcast_if_small
 from ordermart.schemas import ACCEPTED_STATUSES, BRONZE_COLUMNS, SURVIVOR_ORDER
 
