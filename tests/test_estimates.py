@@ -171,3 +171,21 @@ def test_demand_forecast_is_a_least_squares_trend_per_product(spark, sf001):
     nxt = (last.year - rows[0][0].year) * 12 + last.month - rows[0][0].month + 1
     assert got[product].history_months == len(rows)
     assert math.isclose(got[product].forecast_units, max(0.0, my + b * (nxt - mt)), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_exact_percentiles_match_numpy_with_a_hot_group(spark):
+    import numpy as np
+
+    from ordermart.operators.quantiles import exact_percentiles
+
+    rows = [("hot", float((i * 7919) % 5003)) for i in range(6000)]  # many distinct values, some repeated
+    rows += [(None, 1.0), (None, 4.0), (None, 4.0), ("one", 2.5), ("pair", 1.0), ("pair", 3.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.95, 1.0]
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "x", probs).collect()}
+    assert len(got) == 4
+    for g in ("hot", None, "one", "pair"):
+        values = np.array([x for k, x in rows if k == g and x is not None])
+        want = np.percentile(values, [p * 100 for p in probs], method="linear")
+        assert got[g].n == len(values)
+        assert [round(got[g][f"p{i}"], 9) for i in range(len(probs))] == [round(w, 9) for w in want]
