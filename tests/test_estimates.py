@@ -189,3 +189,10 @@ def test_exact_percentiles_match_numpy_with_a_hot_group(spark):
         want = np.percentile(values, [p * 100 for p in probs], method="linear")
         assert got[g].n == len(values)
         assert [round(got[g][f"p{i}"], 9) for i in range(len(probs))] == [round(w, 9) for w in want]
+
+
+def test_heavy_hitters_on_empty_and_flat_inputs(spark):
+    empty = spark.createDataFrame([], "customer_name string, order_id long")
+    assert analytics.heavy_hitter_customers(empty).collect() == []
+    flat = spark.createDataFrame([(f"c{i}", i) for i in range(1000)], "customer_name string, order_id long")
+    assert analytics.heavy_hitter_customers(flat).collect() == []
