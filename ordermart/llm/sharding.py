@@ -10,6 +10,8 @@ SHARDS = 24
 ROW_BYTES = 8
 # Ranges of keys for each shard, and how many keys are drawn for each range.
 RANGES, DRAWS = 64, 8
+# A unit of more than a hundredth of a shard is dealt out by its size.
+LARGE = 100
 # Leading bits of a key by which its splitters are looked up.
 PREFIX_BITS = 12
 
@@ -41,6 +43,14 @@ def sample_splitters(rows: DataFrame, ranges: int) -> DataFrame:
     return prefixes.withColumn("below", F.coalesce(F.sum(F.size("splitters")).over(before), F.lit(0)))
 
 
+def _fill(rest: int, loads: list[int]) -> list[float]:
+    """Where each shard's part of the ``rest`` bytes ends, so that all get equally full."""
+    level = (rest + sum(loads)) / len(loads)
+    room = [max(level - load, 0) for load in loads]
+    scale = rest / sum(room) if rest else 0
+    return [scale * sum(room[: k + 1]) for k in range(len(room))]
+
+
 def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
     """One row per document: key, size, text_crc32, shard and slot (gapless from 0 in its shard).
 
@@ -71,11 +81,18 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     rows = rows.join(F.broadcast(ranges), "range").select("id", "size", "text_crc32", "tie", "range", unit)
     rows = materialize(rows, "ranges")
 
-    # A few thousand units in order of their keys: each goes where its middle byte falls.
-    units = rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    up_to = F.sum("bytes").over(Window.orderBy("range", "part"))
-    shard = F.floor((up_to - F.col("bytes") / 2) * shards / total)
-    units = units.withColumn("shard", F.least(shard, F.lit(shards - 1)).cast("int"))
+    # A few thousand units: large ones are dealt out to and fro, the others fill the shards up.
+    units = materialize(rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "units")
+    turn = F.pmod(F.row_number().over(Window.orderBy(F.desc("bytes"), "range", "part")) - 1, F.lit(2 * shards))
+    large = F.col("bytes") * shards * LARGE > total
+    units = units.withColumn("large", large).withColumn("turn", turn)
+    units = units.withColumn("dealt", F.when(F.col("large"), F.least("turn", 2 * shards - 1 - F.col("turn"))))
+    loads = {row["dealt"]: row["bytes"] for row in units.groupBy("dealt").agg(F.sum("bytes").alias("bytes")).collect()}
+    rest = loads.pop(None, 0)
+    ends = _fill(rest, [loads.get(shard, 0) for shard in range(shards)])
+    up_to = F.sum("bytes").over(Window.partitionBy("large").orderBy("range", "part"))
+    passed = F.size(F.filter(F.lit(ends), lambda end: end <= up_to - F.col("bytes") / 2))
+    units = units.withColumn("shard", F.coalesce("dealt", F.least(passed, F.lit(shards - 1))).cast("int"))
     earlier = Window.partitionBy("shard").orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     units = units.select("range", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first"))
 
