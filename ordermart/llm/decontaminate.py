@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ordermart.llm.words import word_hashes
 from ordermart.operators.materialize import materialize
+from ordermart.operators.sizing import broadcast_if_small
 from ordermart.session import ship_package
 
 WINDOW = 13
@@ -260,4 +261,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     digest = F.sha2("text", 256)
     texts = docs.select(digest.alias("_digest"), "text")
     bad = contamination(texts, benchmark, "_digest").filter("contaminated").select("_digest").distinct()
+    bad = broadcast_if_small(materialize(bad, "contaminated"))
     return docs.join(bad, digest == bad["_digest"], "left_anti")
