@@ -5,6 +5,8 @@ no surrogate is an entity that the texts hold.  Surrogates are drawn with a secr
 nobody without it can tell what they stand for.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ SYLLABLES = {
 HEX = "0123456789abcdef"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _pick(words: str, digit: Column) -> Column:
     """One of sixteen words by a hexadecimal digit."""
     return F.element_at(F.array(*map(F.lit, words.split())), (F.instr(F.lit(HEX), digit)).cast("int"))
@@ -68,21 +75,25 @@ def _by_script(text: Column, choose) -> Column:
 
 def _reshaped(text: Column, noise: Column) -> Column:
     """``text`` with every digit and letter replaced by one of its kind; hexadecimal stays so."""
-    digits = F.translate(noise, HEX, "0123456789135792")
-    letters = F.when(text.rlike("^[0-9a-f]+$"), F.translate(noise, HEX, "abcdefabcdefabcd")).otherwise(
-        F.translate(noise, HEX, "bdfgklmnprstvaeo")
+    letters = F.when(text.rlike("^[0-9a-f]+$"), F.translate(noise, HEX, "abcdefabcdefabcd"))
+    made = F.struct(
+        F.translate(noise, HEX, "0123456789135792").alias("digits"),
+        letters.otherwise(F.translate(noise, HEX, "bdfgklmnprstvaeo")).alias("letters"),
     )
 
-    def one(char: Column, k: Column) -> Column:
-        at = k % 128 + 1
-        return (
-            F.when(char.between("0", "9"), F.substring(digits, at, F.lit(1)))
-            .when(char.between("a", "z"), F.substring(letters, at, F.lit(1)))
-            .when(char.between("A", "Z"), F.upper(F.substring(letters, at, F.lit(1))))
-            .otherwise(char)
-        )
+    def shape(made: Column) -> Column:
+        def one(char: Column, k: Column) -> Column:
+            at = k % 128 + 1
+            return (
+                F.when(char.between("0", "9"), F.substring(made["digits"], at, F.lit(1)))
+                .when(char.between("a", "z"), F.substring(made["letters"], at, F.lit(1)))
+                .when(char.between("A", "Z"), F.upper(F.substring(made["letters"], at, F.lit(1))))
+                .otherwise(char)
+            )
+
+        return F.array_join(F.transform(F.split(text, ""), one), "")
 
-    return F.array_join(F.transform(F.split(text, ""), one), "")
+    return _let(made, shape)
 
 
 def _checksum(number: Column) -> Column:
@@ -114,32 +125,46 @@ def unit_of(entity: Column) -> Column:
 
 def surrogate(unit: Column, attempt: Column, secret: str) -> Column:
     """A stand-in for ``unit``; another ``attempt`` gives another one."""
-    text = F.regexp_replace(unit, "^[a-z_]+:", "")
     seed = F.concat_ws("\x1f", F.lit(secret), unit, attempt.cast("string"))
-    noise = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256))
-    shaped = _reshaped(text, noise)
+    drawn = F.struct(
+        F.regexp_replace(unit, "^[a-z_]+:", "").alias("text"),
+        F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256)).alias("noise"),
+    )
+    return _let(drawn, lambda x: _stand_in(unit, x["text"], x["noise"], attempt))
+
+
+def _stand_in(unit: Column, text: Column, noise: Column, attempt: Column) -> Column:
     digit = [F.substring(noise, k, 1) for k in range(1, 6)]
     octets = [(F.conv(F.substring(noise, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)]
-    # Later attempts make short addresses and surnames longer, so that one is free in the end.
-    more = F.substring(F.translate(noise, HEX, "bdfgklmnprstvaeo"), F.lit(9), attempt)
 
     def surname(script: str) -> Column:
-        return F.initcap(F.concat(*(_pick(SYLLABLES[script], d) for d in digit[:4]), F.when(attempt > 0, _pick(SYLLABLES[script], digit[4])).otherwise("")))
+        longer = F.when(attempt > 0, _pick(SYLLABLES[script], digit[4])).otherwise("")
+        return F.initcap(F.concat(*(_pick(SYLLABLES[script], d) for d in digit[:4]), longer))
+
+    def shaped(made: Column) -> Column:
+        # Later attempts make short addresses longer, so that one is free in the end.
+        more = F.substring(F.translate(noise, HEX, "bdfgklmnprstvaeo"), F.lit(9), attempt)
+        card = F.concat(F.substring(text, 1, 1), F.substring(made, F.lit(2), F.length(text) - 2))
+        return (
+            F.when(unit.startswith("email:"), F.concat(more, F.regexp_replace(made, r"\.[^.]*$", ".example")))
+            .when(unit.startswith("phone:"), F.regexp_replace(made, r"^(\D*)[01]", "$17"))
+            .when(unit.startswith("card:"), _let(card, _with_check_digit))
+            .otherwise(made)
+        )
 
-    card = F.concat(F.substring(text, 1, 1), F.substring(shaped, F.lit(2), F.length(text) - 2))
-    check_digit = ((10 - _checksum(F.concat(card, F.lit("0"))) % 10) % 10).cast("string")
     return (
-        F.when(unit.startswith("email:"), F.concat(more, F.regexp_replace(shaped, r"\.[^.]*$", ".example")))
-        .when(unit.startswith("ip:"), F.concat_ws(".", *octets))
-        .when(unit.startswith("phone:"), F.regexp_replace(shaped, r"^(\D*)[01]", "$17"))
-        .when(unit.startswith("card:"), F.concat(card, check_digit))
+        F.when(unit.startswith("ip:"), F.concat_ws(".", *octets))
         .when(unit.startswith("given_m:"), _by_script(text, lambda script: _pick(GIVEN[script, "m"], digit[0])))
         .when(unit.startswith("given_f:"), _by_script(text, lambda script: _pick(GIVEN[script, "f"], digit[0])))
         .when(unit.startswith("family:"), _by_script(text, surname))
-        .otherwise(shaped)
+        .otherwise(_let(_reshaped(text, noise), shaped))
     )
 
 
+def _with_check_digit(card: Column) -> Column:
+    return F.concat(card, ((10 - _checksum(F.concat(card, F.lit("0"))) % 10) % 10).cast("string"))
+
+
 def entities_in(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITIES), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
@@ -192,21 +217,25 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     found = found.withColumn("_units", F.coalesce(units, F.array().cast("array<string>")))
     retries = colliding(found.filter(F.size("_units") > 0).select(F.explode("_units").alias("unit")).distinct(), secret)
 
-    # Texts that hold a unit with a later attempt carry these attempts; equal texts share them.
-    digest = F.xxhash64(text)
-    held = found.filter(F.size("_units") > 0).select(digest.alias("_text"), F.explode("_units").alias("unit")).distinct()
-    attempts = held.join(broadcast_if_small(retries), "unit").groupBy("_text")
-    attempts = materialize(attempts.agg(F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("_attempts")), "attempts")
-    found = found.withColumn("_text", digest).join(broadcast_if_small(attempts), "_text", "left")
+    if retries.isEmpty():
+        found = found.withColumn("_attempts", F.lit(None).cast("map<string,int>"))
+    else:
+        # Texts that hold a unit with a later attempt carry these attempts; equal texts share them.
+        digest = F.xxhash64(text)
+        held = found.filter(F.size("_units") > 0).select(digest.alias("_text"), F.explode("_units").alias("unit")).distinct()
+        attempts = held.join(broadcast_if_small(retries), "unit").groupBy("_text")
+        attempts = attempts.agg(F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("_attempts"))
+        found = found.withColumn("_text", digest).join(broadcast_if_small(materialize(attempts, "attempts")), "_text", "left")
 
     def stand_in(unit: Column) -> Column:
         return surrogate(unit, F.coalesce(F.element_at("_attempts", unit), F.lit(0)), secret)
 
     def replaced(entity: Column) -> Column:
-        unit = unit_of(entity)
-        body = F.length(F.regexp_replace(unit, "^[a-z_]+:", ""))
-        new = F.concat(F.substring(entity, F.lit(1), F.length(entity) - body), stand_in(unit))
-        return F.coalesce(new, entity, F.lit(""))
+        def keep_head(unit: Column) -> Column:
+            body = F.length(F.regexp_replace(unit, "^[a-z_]+:", ""))
+            return F.concat(F.substring(entity, F.lit(1), F.length(entity) - body), stand_in(unit))
+
+        return F.coalesce(_let(unit_of(entity), keep_head), entity, F.lit(""))
 
     between = F.split(text, ENTITIES, -1)
     new = F.array_join(F.flatten(F.zip_with(between, known, lambda part, entity: F.array(part, replaced(entity)))), "")
