@@ -10,22 +10,23 @@ adds an empty field.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run (doubled quotes allowed) or an unquoted run without commas,
-# each preceded by the start of the record or a comma.  Possessive quantifiers keep
-# the match linear on long fields.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
-QUOTED_PATTERN = r'(?s)^"(.*)"$'
+# One field after its comma: an optional quoted run (doubled quotes allowed), then anything
+# up to the next comma.  The record gets a comma in front, so that its first field may be
+# empty like any other.  Possessive quantifiers keep the match linear on long fields.
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def raw_fields(text: Column) -> Column:
     """Array of the raw field texts, quotes still in place; empty for a blank record."""
-    found = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.when(text == "", F.array().cast("array<string>")).otherwise(found)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
-    value = F.when(field.rlike(QUOTED_PATTERN), inner).otherwise(field)
+    after = F.regexp_extract(field, QUOTED_PATTERN, 2)
+    value = F.when(field.rlike(QUOTED_PATTERN), F.concat(inner, after)).otherwise(field)
     return F.nullif(value, F.lit(""))
 
 

@@ -9,26 +9,28 @@ INT_TEXT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DOUBLE_TEXT_PATTERN = (
     r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 )
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
+# Largest value of each integer type that text may be typed to.
+INT_MAX = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 def round_half_away(x: Column, places: int) -> Column:
     """Round a double to ``places`` decimals as a double-to-numeric cast then ROUND would.
 
     The double is first reduced to 15 significant digits, then rounded with halves
-    away from zero, so 28.749999999999996 becomes 28.75 and then 28.8.  NULL, NaN
-    and magnitudes of 1e20 or more pass through unchanged.
+    away from zero, so 28.749999999999996 becomes 28.75 and then 28.8.  From 1e20 on
+    fifteen digits leave no decimals to round.  NULL, NaN and infinities stay.
     """
-    fifteen = F.format_string("%.15g", x).cast("decimal(38,18)")
-    rounded = F.round(fifteen, places).cast("double")
-    return F.when(x.isNull() | F.isnan(x) | (F.abs(x) >= 1e20), x).otherwise(rounded)
+    fifteen = F.format_string("%.15g", x)
+    rounded = F.round(fifteen.try_cast("decimal(38,18)"), places).cast("double")
+    special = x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    return F.when(special, x).when(F.abs(x) >= 1e20, fifteen.cast("double")).otherwise(rounded)
 
 
-def is_int_text(text: Column) -> Column:
-    """True when the text is a valid 32-bit integer (NULL for NULL text)."""
-    wide = F.trim(text).try_cast("decimal(20,0)")
-    return text.rlike(INT_TEXT_PATTERN) & wide.between(INT_MIN, INT_MAX)
+def is_int_text(text: Column, kind: str = "int") -> Column:
+    """True when the text is a valid integer of the type ``kind`` (NULL for NULL text)."""
+    wide = F.trim(text).try_cast("decimal(38,0)")
+    largest = F.lit(INT_MAX[kind]).cast("decimal(38,0)")
+    return text.rlike(INT_TEXT_PATTERN) & wide.between(-largest - 1, largest)
 
 
 def is_double_text(text: Column) -> Column:
@@ -36,10 +38,10 @@ def is_double_text(text: Column) -> Column:
     return text.rlike(DOUBLE_TEXT_PATTERN)
 
 
-def int_or_fail(text: Column, name: str) -> Column:
-    """Cast integer text, failing the job on text that is not a valid 32-bit integer."""
-    return F.when(text.isNull(), F.lit(None).cast("int")).when(
-        is_int_text(text), F.trim(text).cast("int")
+def int_or_fail(text: Column, name: str, kind: str = "int") -> Column:
+    """Cast integer text, failing the job on text that is not a valid value of ``kind``."""
+    return F.when(text.isNull(), F.lit(None).cast(kind)).when(
+        is_int_text(text, kind), F.trim(text).cast(kind)
     ).otherwise(F.raise_error(F.concat(F.lit(f"invalid integer in {name}: "), text)))
 
 
@@ -52,17 +54,22 @@ def double_or_fail(text: Column, name: str) -> Column:
 
 # Money is summed as a decimal so totals do not depend on summation order: a double
 # sum changes in its last bits with partitioning, which flips ties in rankings and
-# values that sit on a rounding boundary.  Six decimals keep cents (and finer prices)
-# exact; the result is converted back to double once.
-MONEY = "decimal(38,6)"
+# values that sit on a rounding boundary.  The result is converted back to double once.
+MONEY = "decimal(38,12)"
 
 
 def money_sum(c) -> Column:
+    """The exact sum of a group's amounts; the plain double sum where one of them is NaN,
+    infinite, or too large or too small to be held as a decimal."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(MONEY)).cast("double")
+    amount = c.cast("double")
+    exact = amount.try_cast(MONEY)
+    held = F.coalesce(F.abs(exact.cast("double") - amount) <= F.abs(amount) * 1e-9, F.lit(False))
+    total = F.try_sum(exact).cast("double")
+    return F.when(F.count_if(amount.isNotNull() & ~held) == 0, F.coalesce(total, F.sum(amount))).otherwise(F.sum(amount))
 
 
 def money_avg(c) -> Column:
-    """The exact sum divided by the count of non-NULL values, in double precision."""
+    """The sum as of :func:`money_sum` divided by the count of non-NULL values."""
     c = F.col(c) if isinstance(c, str) else c
     return F.try_divide(money_sum(c), F.count(c).cast("double"))

@@ -18,10 +18,11 @@ from ordermart.sources import csv_snapshot, jdbc
 from ordermart.sources import landing as landing_src
 from ordermart.sources.tables import read_bronze, read_catalogue, read_landing
 from ordermart.streaming import orders as stream_orders
-from ordermart.streaming.landing import HISTORY_COLUMNS, start_landing_ingest
+from ordermart.streaming.landing import HISTORY_SCHEMA, QUARANTINE_SCHEMA, start_landing_ingest
 from ordermart.streaming.rejections import start_rejected_counts
-from ordermart.streaming.sinks import read_latest_batch
+from ordermart.streaming.sinks import read_batches, read_latest_batch
 from ordermart.streaming.sources import stream_table
+from ordermart.streaming.state import open_generation
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,11 @@ def untypable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_src.untypable_values(read_landing(spark, data_dir))
 
 
+def rejected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots a backfill rejects whole, what is lost with them and the first value to correct."""
+    return landing_src.rejected_snapshots(read_landing(spark, data_dir))
+
+
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: what a load would take and what it would skip or choke on."""
     return landing_src.snapshot_inventory(read_landing(spark, data_dir))
@@ -359,7 +365,7 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # Version of the layout of stateful jobs' folders (stream checkpoints, change logs,
 # histories).  It is part of every state path, so state written by an older layout
 # is never resumed by code that reads a different one.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def _source_key(path: str) -> str:
@@ -374,16 +380,17 @@ def check_suite(
     ``check_report`` table and records a failed check in ``refresh_runs``
     (``on_failure="raise"`` raises instead, after writing the report).
 
-    Silver is written once to the shared folder, so each check scans stored
-    columns instead of re-running the deduplication; the copy is removed after
-    the report is written."""
+    Silver and the marts are written once to the shared folder, so each check scans
+    stored columns instead of building them again; the copies are removed after the
+    report is written."""
     s = materialize(_silver(spark, data_dir), "stg_sales")
     relations = {"stg_sales": s}
-    relations.update({name: build(s, ordered=False) for name, build in refresh.MARTS.items()})
+    relations |= {name: materialize(build(s, ordered=False), name) for name, build in refresh.MARTS.items()}
     try:
         return refresh.run_check_suite(spark, relations, database, on_failure)
     finally:
-        discard(s)
+        for stored in relations.values():
+            discard(stored)
 
 
 def publish_marts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -492,8 +499,15 @@ def backfill_snapshot_history(
 # ---- streaming --------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str, state_dir: str | None) -> str:
-    return state_dir or shared_dir(spark, "streams", name, STATE_LAYOUT, _source_key(data_dir))
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str, state_dir: str | None, table: str = "bronze_orders") -> str:
+    """The stream's state folder; a replaced input file starts a new one."""
+    # State grows with the orders: it belongs on the executors' disks, not on their heaps.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    root = state_dir or shared_dir(spark, "streams", name, STATE_LAYOUT, _source_key(data_dir))
+    return open_generation(spark, root, f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
 def _run_survivor_stream(spark, data_dir, state_dir):
@@ -520,14 +534,14 @@ def stream_revenue_by_region_month(
     """revenue_by_region kept current from streamed bronze: its table is rewritten after
     every micro-batch from the previous state and the batch's signed changes."""
     root = _run_survivor_stream(spark, data_dir, state_dir)
-    return stream_orders.read_mart(spark, f"{root}/revenue_by_region")
+    return stream_orders.read_mart(spark, f"{root}/revenue_by_region", "revenue_by_region")
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-customer order and revenue totals kept current from streamed bronze, updated
     after every micro-batch."""
     root = _run_survivor_stream(spark, data_dir, state_dir)
-    return stream_orders.read_mart(spark, f"{root}/customer_totals")
+    return stream_orders.read_mart(spark, f"{root}/customer_totals", "customer_totals")
 
 
 def stream_rejected_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -536,16 +550,27 @@ def stream_rejected_counts(spark: SparkSession, data_dir: str, state_dir: str |
     start_rejected_counts(
         stream_table(spark, data_dir, "bronze_orders"), f"{root}/counts", f"{root}/checkpoint"
     ).awaitTermination()
-    return read_latest_batch(spark, f"{root}/counts")
+    return read_latest_batch(spark, f"{root}/counts", "reason string, month date, rows long")
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Landing records ingested as a stream into an append-only typed bronze history."""
-    root = _stream_dirs(spark, data_dir, "landing", state_dir)
+def _run_landing_stream(spark: SparkSession, data_dir: str, state_dir: str | None) -> str:
+    root = _stream_dirs(spark, data_dir, "landing", state_dir, "landing_records")
     start_landing_ingest(
         stream_table(spark, data_dir, "landing_records"),
         f"{root}/history",
         f"{root}/quarantine",
         f"{root}/checkpoint",
     ).awaitTermination()
-    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
+    return root
+
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Landing records ingested as a stream into an append-only typed bronze history."""
+    root = _run_landing_stream(spark, data_dir, state_dir)
+    return read_batches(spark, f"{root}/history", HISTORY_SCHEMA).drop("batch_id")
+
+
+def stream_landing_ingest_quarantine(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The records that the landing stream set aside because a number in them cannot be typed."""
+    root = _run_landing_stream(spark, data_dir, state_dir)
+    return read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")

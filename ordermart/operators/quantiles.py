@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.materialize import materialize
+
 
 def _same_groups(groups: Sequence[str], left: str, right: str) -> Column:
     return reduce(
@@ -40,6 +42,8 @@ def exact_percentiles(
     ranged = counted.repartitionByRange(*[F.asc(g) for g in groups], F.asc("__v")).withColumn(
         "__part", F.spark_partition_id()
     )
+    # Stored once: a second range partitioning would draw its own sample and cut elsewhere.
+    ranged = materialize(ranged, "ranges")
     running = Window.partitionBy("__part", *groups).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__cum", F.sum("__c").over(running))
     # One row per (range, group): the rows of the group in earlier ranges and in all.

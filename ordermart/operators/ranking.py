@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.materialize import materialize
+
 
 def with_global_position(
     df: DataFrame, order: Sequence[Column], name: str = "position", total_name: str | None = None
@@ -21,7 +23,8 @@ def with_global_position(
     ``order`` must be a total order (break ties with a unique column), so that
     positions are reproducible.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
+    # Stored once: a second range partitioning would draw its own sample and cut elsewhere.
+    ranged = materialize(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
     )

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_of
 from ordermart.functions.numbers import money_sum
 from ordermart.operators.growth import with_previous
+from ordermart.operators.materialize import materialize
 from ordermart.operators.quantiles import exact_percentiles
 from ordermart.operators.ranking import bucket_of, with_global_position
+from ordermart.operators.sizing import broadcast_if_small
 from ordermart.plans.silver import with_stg_sales
 
 DEFAULT_AS_OF = dt.date(2026, 3, 31)
@@ -139,8 +141,8 @@ def customer_recency_frequency(silver: DataFrame, as_of: dt.date = DEFAULT_AS_OF
             "monetary",
         )
     )
-    # One row per customer, read by three rankings: kept stored so silver is built once.
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per customer, read by three rankings: stored so silver is built once.
+    base = materialize(base, "customers")
     scores = {
         "r_score": [F.desc("recency_days"), F.asc("customer_name")],
         "f_score": [F.asc("frequency"), F.asc("customer_name")],
@@ -164,9 +166,9 @@ def price_outliers(silver: DataFrame) -> DataFrame:
     med = exact_percentiles(priced, ["product"], "unit_price", [0.5]).select(
         "product", F.col("p0").alias("median_price")
     )
-    dev = priced.join(med, "product").withColumn("deviation", F.col("unit_price") - F.col("median_price"))
+    dev = priced.join(broadcast_if_small(materialize(med, "medians")), "product").withColumn("deviation", F.col("unit_price") - F.col("median_price"))
     mad = exact_percentiles(dev, ["product"], F.abs("deviation"), [0.5]).select("product", F.col("p0").alias("mad"))
-    flagged = dev.join(mad, "product").where(
+    flagged = dev.join(broadcast_if_small(materialize(mad, "spreads")), "product").where(
         (F.abs("deviation") > 3 * F.col("mad"))
         | ((F.col("mad") == 0) & (F.col("unit_price") != F.col("median_price")))
     )
@@ -371,7 +373,10 @@ def monthly_revenue_forecast(trends: DataFrame, horizon: int = 3) -> DataFrame:
     )
     hist = dated.where(F.col("month") < F.col("last"))
     hist = hist.withColumn("t", F.months_between("month", "first").cast("double"))
-    fit = hist.groupBy("first", "last").agg(
+    # An aggregate without keys has a row even when no month remains, so the check below sees it.
+    fit = hist.agg(
+        F.min("first").alias("first"),
+        F.min("last").alias("last"),
         F.count(F.lit(1)).alias("n"),
         (F.covar_pop("t", "total_revenue") / F.var_pop("t")).alias("b"),
         F.avg("t").alias("mt"),
@@ -383,7 +388,7 @@ def monthly_revenue_forecast(trends: DataFrame, horizon: int = 3) -> DataFrame:
             F.raise_error(F.lit("monthly_revenue_forecast needs at least two complete months"))
         ),
     )
-    steps = checked.select(
+    steps = checked.where(F.col("b").isNotNull()).select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     ).withColumn("month", F.add_months("last", F.col("step")))
     t = F.months_between("month", "first").cast("int")

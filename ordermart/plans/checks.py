@@ -34,16 +34,6 @@ def check_suite(relations: dict[str, DataFrame]) -> DataFrame:
     return run_checks(relations, SUITE)
 
 
-def raise_if_failed(report: DataFrame) -> None:
-    """Raise :class:`ChecksFailed` when the (small, 12-row) report holds a failure."""
-    failed = [
-        (r.model, r.column_name, r.check_name, r.failures)
-        for r in report.where("NOT passed").collect()
-    ]
-    if failed:
-        raise ChecksFailed(failed)
-
-
 def bronze_not_null(bronze: DataFrame) -> DataFrame:
     """Not-null check over every bronze column: (column_name, order_id) per NULL."""
     return not_null_violations(bronze, BRONZE_COLUMNS, "order_id")

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import day_of_text, is_valid_date_text
-from ordermart.functions.numbers import money_sum
+from ordermart.functions.numbers import MONEY, money_sum
 from ordermart.functions.predicates import is_valid_order
 from ordermart.functions.text import normal_name
+from ordermart.operators.materialize import materialize
 from ordermart.operators.quantiles import exact_percentiles
+from ordermart.operators.sizing import broadcast_if_small
 from ordermart.plans.silver import with_stg_sales
 from ordermart.schemas import ACCEPTED_STATUSES, BRONZE_COLUMNS
 from ordermart.session import ship_package
@@ -328,16 +330,16 @@ def resolve_customers(silver: DataFrame) -> DataFrame:
     ship_package(silver.sparkSession)
     per_name = silver.groupBy("customer_name").agg(
         F.count("order_id").alias("orders"),
-        F.sum(F.col("total_amount").cast("decimal(38,6)")).alias("revenue"),
+        F.sum(F.col("total_amount").cast(MONEY)).alias("revenue"),
         F.count("total_amount").alias("amounts"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("most_recent_order"),
     )
     normal = normal_name(F.col("customer_name"))
     named = per_name.withColumn(
-        "customer_id", F.when(F.col("customer_name").isNotNull(), F.substring(F.sha2(normal, 256), 1, 16))
+        "customer_id", F.when(F.col("customer_name").isNotNull(), F.sha2(normal, 256))
     )
-    best = F.max_by("customer_name", F.struct(F.col("orders"), F.col("revenue"), F.lit(0) - F.length("customer_name")))
+    best = F.min_by("customer_name", F.struct(-F.col("orders"), -F.col("revenue"), F.length("customer_name"), "customer_name"))
     return named.groupBy("customer_id").agg(
         best.alias("customer_name"),
         F.count(F.lit(1)).alias("spellings"),
@@ -367,26 +369,27 @@ def order_anomaly_scores(bronze: DataFrame, as_of=None, threshold: float = 3.5)
 
     as_of = as_of or dt.date(2026, 3, 31)
     known = bronze.where(F.col("product").isNotNull())
+    quantity = F.abs(F.col("quantity").cast("bigint"))
 
     def median(df, value, name):
         return exact_percentiles(df, ["product"], value, [0.5]).select("product", F.col("p0").alias(name))
 
     stats = median(known, F.col("unit_price"), "price_med").join(
-        median(known, F.abs(F.col("quantity")), "qty_med"), "product", "full"
+        median(known, quantity, "qty_med"), "product", "full"
     )
-    with_med = bronze.join(stats, "product", "left")
+    with_med = bronze.join(broadcast_if_small(materialize(stats, "medians")), "product", "left")
     known_med = with_med.where(F.col("product").isNotNull())
     mads = median(known_med, F.abs(F.col("unit_price") - F.col("price_med")), "price_mad").join(
-        median(known_med, F.abs(F.abs(F.col("quantity")) - F.col("qty_med")), "qty_mad"), "product", "full"
+        median(known_med, F.abs(quantity - F.col("qty_med")), "qty_mad"), "product", "full"
     )
-    scored = with_med.join(mads, "product", "left")
+    scored = with_med.join(broadcast_if_small(materialize(mads, "spreads")), "product", "left")
 
     def robust(value, med, mad):
         dev = F.abs(value - med)
         z = F.try_divide(dev, F.col(mad) * 1.4826)
-        # A zero spread makes any difference maximally unusual.
-        z = F.when(F.col(mad) == 0, F.when(dev == 0, F.lit(0.0)).otherwise(F.lit(10.0))).otherwise(z)
-        return F.coalesce(F.least(z, F.lit(10.0)), F.lit(0.0))
+        # A zero spread makes any difference unusual, larger ones more so.
+        z = F.when(F.col(mad) == 0, F.when(dev == 0, F.lit(0.0)).otherwise(threshold + dev)).otherwise(z)
+        return F.coalesce(z, F.lit(0.0))
 
     day = day_of_text(F.col("order_date"))
     days_out = F.greatest(
@@ -395,12 +398,12 @@ def order_anomaly_scores(bronze: DataFrame, as_of=None, threshold: float = 3.5)
     timing = (
         F.when(F.col("order_date").isNull(), F.lit(0.0))
         .when(day.isNull(), F.lit(float(threshold)))
-        .otherwise(F.least(days_out / 30.0, F.lit(10.0)))
+        .otherwise(days_out / 30.0)
     )
     out = scored.select(
         *BRONZE_COLUMNS,
         robust(F.col("unit_price"), F.col("price_med"), "price_mad").alias("price_score"),
-        robust(F.col("quantity"), F.col("qty_med"), "qty_mad").alias("quantity_score"),
+        robust(quantity, F.col("qty_med"), "qty_mad").alias("quantity_score"),
         timing.cast("double").alias("timing_score"),
     )
     score = F.greatest("price_score", "quantity_score", "timing_score")

@@ -36,11 +36,8 @@ BRONZE_LOAD_SCHEMA = T.StructType(
     ]
 )
 
-# Every CSV field read as text, before typing.
-RAW_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in BRONZE_COLUMNS])
-
-# Numeric bronze fields and the type their text must parse as.
-NUMERIC_FIELDS = {"order_id": "int", "quantity": "int", "unit_price": "double"}
+# The bronze table, whose ids may come from systems with wider ones.
+BRONZE_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), *BRONZE_LOAD_SCHEMA.fields[1:]])
 
 # Table names of the project's inputs.
 BRONZE_TABLE = "bronze_orders"

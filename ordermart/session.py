@@ -1,5 +1,7 @@
 """Where jobs keep their work: the shared checkpoint folder and the publishing database."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Catalog database that receives published tables and views.
@@ -16,12 +18,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder on storage every executor sees, under ``spark.checkpoint.dir``.
 
-    The cluster names that folder; it is only filled in here when the session
-    leaves it unset (a local session, as in tests), and then it sits under the
-    warehouse folder, which a cluster keeps on shared storage as well.
+    The cluster names that folder.  Only a local session may leave it unset and then
+    keeps its work under the warehouse folder; elsewhere that could be a folder of one
+    machine, so a cluster without the setting is an error.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

@@ -10,7 +10,7 @@ newest snapshot.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.csvtext import csv_fields, field_count
+from ordermart.functions.csvtext import csv_fields
 from ordermart.functions.numbers import (
     double_or_fail,
     int_or_fail,
@@ -54,11 +54,9 @@ def latest_snapshot(landing: DataFrame) -> DataFrame:
 
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add the field count and the nine fields of each record (header rows dropped)."""
-    parsed = records.where(F.col("record_no") > 0).select(
-        "*", field_count(F.col("text")).alias("field_count"), csv_fields(F.col("text")).alias("__f")
-    )
+    parsed = records.where(F.col("record_no") > 0).withColumn("__f", csv_fields(F.col("text")))
     return parsed.select(
-        "*", *[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(FIELD_NAMES)]
+        "*", F.size("__f").alias("field_count"), *[F.get(F.col("__f"), i).alias(n) for i, n in enumerate(FIELD_NAMES)]
     ).drop("__f")
 
 
@@ -87,7 +85,8 @@ def skipped_records(landing: DataFrame, snapshot: str | None = None) -> DataFram
     )
 
 
-def _untypable_entries() -> Column:
+def untypable_entries() -> Column:
+    """(column_name, value) of every numeric field whose text cannot be typed, in field order."""
     entries = []
     for name, field, kind in NUMERIC_POSITIONS:
         ok = is_int_text(F.col(field)) if kind == "int" else is_double_text(F.col(field))
@@ -105,17 +104,30 @@ def untypable_values(landing: DataFrame) -> DataFrame:
     return (
         _with_fields(landing)
         .where(F.col("field_count") == 9)
-        .select("snapshot", "part_file", "record_no", F.explode(_untypable_entries()).alias("u"))
+        .select("snapshot", "part_file", "record_no", F.explode(untypable_entries()).alias("u"))
         .select("snapshot", "part_file", "record_no", "u.column_name", "u.value")
     )
 
 
+def rejected_snapshots(landing: DataFrame) -> DataFrame:
+    """Snapshots that a backfill rejects whole because a number in them cannot be typed:
+    the nine-field records lost with them, how many are bad, and the first value to correct."""
+    records = _with_fields(landing).where(F.col("field_count") == 9)
+    records = records.withColumn("__bad", untypable_entries())
+    is_bad = F.size("__bad") > 0
+    first = F.min(F.when(is_bad, F.struct("part_file", "record_no", F.get("__bad", F.lit(0)).alias("u"))))
+    per = records.groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("lost_records"), F.count_if(is_bad).alias("bad_records"), first.alias("f")
+    )
+    return per.where(F.col("bad_records") > 0).select(
+        "snapshot", "lost_records", "bad_records", "f.part_file", "f.record_no", "f.u.column_name", "f.u.value"
+    )
+
+
 def type_fields(fields: DataFrame, order_id_type: str = "int") -> DataFrame:
     """Type the nine text fields by position into bronze columns, failing the job on a
     number that is not a valid value of its type.  Other columns pass through."""
-    order_id = int_or_fail(F.col("f1"), "order_id")
-    if order_id_type != "int":
-        order_id = order_id.cast(order_id_type)
+    order_id = int_or_fail(F.col("f1"), "order_id", order_id_type)
     typed = {
         "order_id": order_id,
         "customer_name": F.col("f2"),
@@ -150,17 +162,19 @@ def snapshot_inventory(landing: DataFrame) -> DataFrame:
     aggregate), then per snapshot.
     """
     is_data = F.col("record_no") > 0
-    fields = F.when(is_data, csv_fields(F.col("text")))
-    parsed = landing.select(
+    split = landing.select(
+        "snapshot", "part_file", is_data.alias("__data"), F.when(is_data, csv_fields(F.col("text"))).alias("__f")
+    )
+    parsed = split.select(
         "snapshot",
         "part_file",
-        is_data.alias("__data"),
-        F.when(is_data, field_count(F.col("text"))).alias("field_count"),
-        *[F.get(fields, i).alias(n) for i, n in enumerate(FIELD_NAMES)],
+        "__data",
+        F.when(F.col("__data"), F.size("__f")).alias("field_count"),
+        *[F.get("__f", F.lit(i)).alias(n) for i, n in enumerate(FIELD_NAMES)],
     )
     data = F.col("__data")
     wrong = data & (F.col("field_count") != 9)
-    untypable = data & (F.col("field_count") == 9) & (F.size(_untypable_entries()) > 0)
+    untypable = data & (F.col("field_count") == 9) & (F.size(untypable_entries()) > 0)
     per_part = parsed.groupBy("snapshot", "part_file").agg(
         F.count_if(data).alias("records"),
         F.count_if(wrong).alias("wrong_width"),
@@ -188,14 +202,15 @@ def snapshot_inventory(landing: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) over a view named landing_records; used by the tests.
 # DuckDB's regexp_extract_all has no possessive quantifiers, so the field pattern there
 # is the plain form of the same grammar.
-_DUCK_FIELDS = r"""regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)"""
+_DUCK_FIELDS = r"""regexp_extract_all(',' || text, ',((?:"(?:[^"]|"")*")?[^,]*)', 1)"""
 
 PARSED_RECORDS_SQL = f"""
 SELECT snapshot, part_file, record_no, text,
        CASE WHEN text = '' THEN 0 ELSE len({_DUCK_FIELDS}) END AS field_count,
        list_transform(CASE WHEN text = '' THEN []::VARCHAR[] ELSE {_DUCK_FIELDS} END,
-         lambda f: nullif(CASE WHEN regexp_matches(f, '^"(.*)"$', 's')
-                     THEN replace(regexp_extract(f, '^"(.*)"$', 1, 's'), '""', '"')
+         lambda f: nullif(CASE WHEN regexp_matches(f, '^"((?:[^"]|"")*)"(.*)$', 's')
+                     THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"(.*)$', 1, 's'), '""', '"')
+                          || regexp_extract(f, '^"((?:[^"]|"")*)"(.*)$', 2, 's')
                      ELSE f END, '')) AS fs
 FROM landing_records
 WHERE record_no > 0

@@ -8,29 +8,32 @@ quarantine with their text.  Both are written per micro-batch, idempotently.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.numbers import is_double_text, is_int_text
-from ordermart.sources.landing import parsed_records
+from ordermart.sources.landing import parsed_records, untypable_entries
 from ordermart.streaming.sinks import write_batch
 
 HISTORY_COLUMNS = [
     "snapshot", "part_file", "record_no", "order_id", "customer_name", "product", "category",
     "quantity", "unit_price", "region", "status", "order_date",
 ]
+HISTORY_SCHEMA = (
+    "snapshot string, part_file string, record_no long, order_id int, customer_name string, product string, "
+    "category string, quantity int, unit_price double, region string, status string, order_date string"
+)
+QUARANTINE_SCHEMA = "snapshot string, part_file string, record_no long, text string, bad_columns array<string>"
 
 
 def typed_or_quarantined(records: DataFrame) -> DataFrame:
     """Nine-field data records with typed columns and a ``typable`` flag."""
     nine = parsed_records(records).where(F.col("field_count") == 9)
 
-    def ok(col, check):
-        return F.col(col).isNull() | F.coalesce(check(F.col(col)), F.lit(False))
-
-    typable = ok("f1", is_int_text) & ok("f5", is_int_text) & ok("f6", is_double_text)
-    return nine.select(
+    bad = F.transform(untypable_entries(), lambda entry: entry["column_name"])
+    typable = F.size("bad_columns") == 0
+    return nine.withColumn("bad_columns", bad).select(
         "snapshot",
         "part_file",
         "record_no",
         "text",
+        "bad_columns",
         typable.alias("typable"),
         F.when(typable, F.trim("f1").cast("int")).alias("order_id"),
         F.col("f2").alias("customer_name"),
@@ -53,7 +56,7 @@ def start_landing_ingest(
         rows = typed_or_quarantined(batch).persist()
         write_batch(rows.where("typable").select(*HISTORY_COLUMNS), history_path, batch_id)
         write_batch(
-            rows.where("NOT typable").select("snapshot", "part_file", "record_no", "text"),
+            rows.where("NOT typable").select("snapshot", "part_file", "record_no", "text", "bad_columns"),
             quarantine_path,
             batch_id,
         )

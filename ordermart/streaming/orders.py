@@ -16,15 +16,15 @@ earlier attempt, and the change-log lookup reads only earlier batches, so a
 replayed batch produces the same changes.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.functions.dates import day_of_text, month_of
 from ordermart.functions.numbers import MONEY
 from ordermart.functions.predicates import is_valid_order
-from ordermart.schemas import BRONZE_COLUMNS, SURVIVOR_ORDER
-from ordermart.streaming.sinks import write_batch
+from ordermart.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SURVIVOR_ORDER
+from ordermart.streaming.sinks import read_batches, read_latest_batch, write_batch
 
 
 def _survivor_key() -> Column:
@@ -42,10 +42,7 @@ def survivor_state(valid_stream: DataFrame) -> DataFrame:
 
 def _changes_for_batch(spark: SparkSession, updated: DataFrame, changes_path: str, batch_id: int) -> DataFrame:
     """Signed changes for the orders updated in ``batch_id``."""
-    try:
-        log = spark.read.parquet(changes_path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:  # no earlier batch has been written yet
-        return updated.withColumn("sign", F.lit(1))
+    log = read_changes(spark, changes_path).where(F.col("batch_id") < batch_id)
     keys = updated.select(F.col("order_id").alias("__k"))
     previous = (
         log.where(F.col("sign") == 1)
@@ -77,21 +74,21 @@ STREAMED_MARTS = {
 }
 
 
+MART_KEY_TYPES = {"revenue_by_region": "region string, date date", "customer_totals": "customer_name string"}
+
+
 def _mart_delta(changes: DataFrame, keys) -> DataFrame:
     """Per group: signed survivor rows, orders and exact (decimal) revenue of a set of changes."""
     amount = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
     return changes.groupBy(*keys).agg(
         F.sum("sign").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("order_id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_orders"),
-        F.sum(F.col("sign") * amount).cast("decimal(38,6)").alias("revenue"),
+        F.sum(F.col("sign") * amount).cast(MONEY).alias("revenue"),
     )
 
 
-def _latest_batch(spark: SparkSession, path: str, before: int) -> int | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    except AnalysisException:  # nothing written yet
-        return None
+def _mart_schema(name: str) -> str:
+    return f"{MART_KEY_TYPES[name]}, rows long, total_orders long, revenue {MONEY}"
 
 
 def _update_mart(spark: SparkSession, changes: DataFrame, name: str, mart_path: str, batch_id: int) -> None:
@@ -100,22 +97,22 @@ def _update_mart(spark: SparkSession, changes: DataFrame, name: str, mart_path:
     keys = STREAMED_MARTS[name]()
     delta = _mart_delta(changes, keys)
     names = delta.columns[: len(keys)]
-    prev_id = _latest_batch(spark, mart_path, batch_id)
+    written = read_batches(spark, mart_path, _mart_schema(name)).where(F.col("batch_id") < batch_id)
+    prev_id = written.agg(F.max("batch_id")).first()[0]
     if prev_id is not None:
-        prev = spark.read.parquet(mart_path).where(F.col("batch_id") == prev_id).drop("batch_id")
+        prev = written.where(F.col("batch_id") == prev_id).drop("batch_id")
         delta = prev.unionByName(delta).groupBy(*names).agg(
             F.sum("rows").cast("bigint").alias("rows"),
             F.sum("total_orders").cast("bigint").alias("total_orders"),
-            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+            F.sum("revenue").cast(MONEY).alias("revenue"),
         )
     write_batch(delta.where(F.col("rows") != 0), mart_path, batch_id)
 
 
-def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+def read_mart(spark: SparkSession, mart_path: str, name: str) -> DataFrame:
     """The current state of a streamed mart: the partition of the latest batch."""
-    latest = _latest_batch(spark, mart_path, 1 << 62)
-    mart = spark.read.parquet(mart_path).where(F.col("batch_id") == latest)
-    keys = [c for c in mart.columns if c not in ("rows", "total_orders", "revenue", "batch_id")]
+    mart = read_latest_batch(spark, mart_path, _mart_schema(name))
+    keys = [c for c in mart.columns if c not in ("rows", "total_orders", "revenue")]
     return mart.where(F.col("rows") > 0).select(
         *keys, "total_orders", F.col("revenue").cast("double").alias("total_revenue")
     )
@@ -142,9 +139,9 @@ def start_survivor_stream(
         # change computation works on stored rows with a lineage of their own.
         spark = updated.sparkSession
         write_batch(updated, staging, batch_id)
-        stored = spark.read.parquet(staging).where(F.col("batch_id") == batch_id).drop("batch_id")
+        stored = read_batches(spark, staging, updated.schema).where(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(_changes_for_batch(spark, stored, changes_path, batch_id), changes_path, batch_id)
-        changes = spark.read.parquet(changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        changes = read_changes(spark, changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         for name, path in (mart_paths or {}).items():
             _update_mart(spark, changes, name, path, batch_id)
 
@@ -159,42 +156,10 @@ def start_survivor_stream(
 
 
 def read_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    return spark.read.parquet(changes_path)
+    return read_batches(spark, changes_path, T.StructType([*BRONZE_SCHEMA.fields, T.StructField("sign", T.IntegerType())]))
 
 
 def current_survivors(changes: DataFrame) -> DataFrame:
     """The deduplicated rows: each (order_id, row) whose signs sum to one."""
     net = changes.groupBy(*BRONZE_COLUMNS).agg(F.sum("sign").alias("net"))
     return net.where(F.col("net") > 0).select(*BRONZE_COLUMNS)
-
-
-def _signed_money(c) -> Column:
-    return F.sum((F.col("sign") * c).cast(MONEY)).cast("double")
-
-
-def _signed_totals(changes: DataFrame, *keys) -> DataFrame:
-    amount = F.col("quantity") * F.col("unit_price")
-    return (
-        changes.groupBy(*keys)
-        .agg(
-            F.sum("sign").alias("rows"),
-            F.sum(F.when(F.col("order_id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_orders"),
-            _signed_money(amount).alias("total_revenue"),
-        )
-        .where(F.col("rows") > 0)
-        .drop("rows")
-    )
-
-
-def revenue_by_region_from_changes(changes: DataFrame) -> DataFrame:
-    """revenue_by_region over the current survivors, as a sum of signed changes."""
-    month = month_of(day_of_text(F.col("order_date")))
-    return _signed_totals(changes, F.col("region"), month.alias("date"))
-
-
-def customer_totals_from_changes(changes: DataFrame) -> DataFrame:
-    """Per-customer order and revenue totals over the current survivors.
-
-    A partial aggregation of signed rows: the busiest account is summed map-side.
-    """
-    return _signed_totals(changes, F.col("customer_name"))

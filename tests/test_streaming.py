@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ordermart import jobs
 from ordermart.plans import marts, silver
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming.landing import HISTORY_COLUMNS, start_landing_ingest
@@ -31,7 +32,10 @@ def _same(a, b):
 
 def _run(spark, src, state):
     q = stream_orders.start_survivor_stream(
-        stream_table(spark, src, "bronze_orders", max_files_per_trigger=1), f"{state}/changes", f"{state}/ck"
+        stream_table(spark, src, "bronze_orders", max_files_per_trigger=1),
+        f"{state}/changes",
+        f"{state}/ck",
+        mart_paths={name: f"{state}/{name}" for name in stream_orders.STREAMED_MARTS},
     )
     q.awaitTermination()
     return stream_orders.read_changes(spark, f"{state}/changes")
@@ -47,13 +51,13 @@ def test_streamed_dedup_and_marts_equal_batch(spark, sf0001):
 
     s = silver.stg_sales(bronze)
     want = marts.revenue_by_region(s, ordered=False)
-    got = stream_orders.revenue_by_region_from_changes(changes)
+    got = stream_orders.read_mart(spark, f"{state}/revenue_by_region", "revenue_by_region")
     w = {(r.region, r.date): (r.total_orders, round(r.total_revenue, 6)) for r in want.collect()}
     g = {(r.region, r.date): (r.total_orders, round(r.total_revenue, 6)) for r in got.collect()}
     assert g == w
     want_c = {r.customer_name: (r.total_orders, round(r.total_revenue, 6)) for r in marts.customer_summary(s).collect()}
     got_c = {r.customer_name: (r.total_orders, round(r.total_revenue, 6))
-             for r in stream_orders.customer_totals_from_changes(changes).collect()}
+             for r in stream_orders.read_mart(spark, f"{state}/customer_totals", "customer_totals").collect()}
     assert got_c == want_c
 
     # A restart over the same input adds nothing.
@@ -70,7 +74,7 @@ def test_streamed_rejections_equal_batch(spark, sf0001):
         start_rejected_counts(
             stream_table(spark, src, "bronze_orders", max_files_per_trigger=1), f"{state}/t", f"{state}/ck"
         ).awaitTermination()
-    got = read_latest_batch(spark, f"{state}/t")
+    got = read_latest_batch(spark, f"{state}/t", "reason string, month date, rows long")
     want = rejected_reason_rows(bronze).groupBy("reason", "month").agg(F.count(F.lit(1)).alias("rows"))
     _same(got, want)
 
@@ -109,9 +113,44 @@ def test_streamed_mart_tables_follow_every_batch(spark, sf0001):
     want = {(r.region, r.date): (r.total_orders, round(r.total_revenue, 6))
             for r in marts.revenue_by_region(s, ordered=False).collect()}
     got = {(r.region, r.date): (r.total_orders, round(r.total_revenue, 6))
-           for r in stream_orders.read_mart(spark, marts_at["revenue_by_region"]).collect()}
+           for r in stream_orders.read_mart(spark, marts_at["revenue_by_region"], "revenue_by_region").collect()}
     assert got == want
     want_c = {r.customer_name: (r.total_orders, round(r.total_revenue, 6)) for r in marts.customer_summary(s).collect()}
     got_c = {r.customer_name: (r.total_orders, round(r.total_revenue, 6))
-             for r in stream_orders.read_mart(spark, marts_at["customer_totals"]).collect()}
+             for r in stream_orders.read_mart(spark, marts_at["customer_totals"], "customer_totals").collect()}
     assert got_c == want_c
+
+
+def _orders(spark, rows):
+    columns = "order_id long, customer_name string, product string, category string, quantity int, unit_price double, region string, status string, order_date string"
+    return spark.createDataFrame([(i, "Ann", "Lamp", "Home", 1, price, "Hills", status, "2026-01-01") for i, price, status in rows], columns)
+
+
+def test_streams_follow_a_replaced_input_and_continue_an_appended_one(spark):
+    src, state = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    path = f"{src}/bronze_orders.parquet"
+
+    def ids():
+        return sorted(r.order_id for r in jobs.stream_dedup_orders(spark, src, f"{state}/a").collect())
+
+    def rejected():
+        return sum(r.rows for r in jobs.stream_rejected_counts(spark, src, f"{state}/b").collect())
+
+    # The first batch holds no valid order at all, later ones no rejected one.
+    _orders(spark, [(1, 5.0, "lost")]).coalesce(1).write.parquet(path)
+    assert ids() == [] and rejected() == 1
+    _orders(spark, [(2, 5.0, "completed"), (3, 5.0, "completed")]).coalesce(1).write.mode("append").parquet(path)
+    assert ids() == [2, 3] and rejected() == 1
+    totals = jobs.stream_customer_totals(spark, src, f"{state}/a").collect()
+    assert [(r.total_orders, r.total_revenue) for r in totals] == [(2, 10.0)]
+    _orders(spark, [(7, 5.0, "completed")]).coalesce(1).write.mode("overwrite").parquet(path)
+    assert ids() == [7] and rejected() == 0
+
+
+def test_quarantine_holds_what_the_history_does_not(spark, sf0001):
+    state = tempfile.mkdtemp(dir="/tmp")
+    bad = jobs.stream_landing_ingest_quarantine(spark, sf0001, state)
+    good = jobs.stream_landing_ingest(spark, sf0001, state)
+    records = landing.parsed_records(spark.read.parquet(f"{sf0001}/landing_records.parquet")).where("field_count = 9")
+    assert bad.where("size(bad_columns) = 0").isEmpty() and not bad.isEmpty()
+    assert bad.count() + good.count() == records.count()
