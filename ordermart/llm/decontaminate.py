@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.llm.words import word_hashes
+from ordermart.llm.words import text_slices, word_hashes
 from ordermart.operators.materialize import materialize
 from ordermart.operators.sizing import broadcast_if_small
 from ordermart.session import ship_package
@@ -48,7 +48,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             words, bounds = word_hashes(batch.column(1))
             low = 0
             while low < batch.num_rows:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.llm.words import text_bytes
+from ordermart.llm.words import text_bytes, text_slices
 from ordermart.session import ship_package
 
 # Labelled text that is learned of each language: so many pieces of so many characters.
@@ -196,7 +196,7 @@ def identify(docs: DataFrame, languages: Languages | None, text: str = "text") -
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = model.value
-        for batch in batches:
+        for batch in text_slices(batches, width):
             texts = batch.column(width)
             letters, bounds = letters_of(texts)
             inside = np.concatenate([[0], np.cumsum((letters > 0x60) & (letters < 0x7B))])[bounds]

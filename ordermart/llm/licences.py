@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.llm.words import word_hashes
+from ordermart.llm.words import text_slices, word_hashes
 from ordermart.operators.materialize import materialize
 from ordermart.session import ship_package
 
@@ -99,7 +99,7 @@ def index_words(docs: DataFrame, notices: tuple[Notice, ...], key: str = "doc_id
     )
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             hashes, bounds = word_hashes(batch.column(1))
             number = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
             found = np.flatnonzero(vocabulary[number] == hashes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.llm.components import components
-from ordermart.llm.words import NOT_SPACE, mix, word_hashes
+from ordermart.llm.words import NOT_SPACE, mix, text_slices, word_hashes
 from ordermart.operators.materialize import materialize
 from ordermart.operators.sizing import broadcast_if_small
 from ordermart.session import ship_package
@@ -105,7 +105,7 @@ def _describe(texts: DataFrame, key: str, text: str, words: int, percent: int) -
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             sets = ngram_sets(batch.column(2), words)
             digests = [_digest(s) if len(s) else None for s in sets]
             seen, own = set(), []
@@ -217,7 +217,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     own = own.join(picked, own["key"].eqNullSafe(picked["key"]) & (F.xxhash64(own["text"]) == picked["text_hash"]), "left_semi")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 0):
             sets = ngram_sets(batch.column(0), words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_digest(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.llm.words import mix, text_bytes, word_hashes
+from ordermart.llm.words import mix, text_bytes, text_slices, word_hashes
 from ordermart.operators.materialize import materialize
 from ordermart.session import ship_package
 
@@ -217,7 +217,7 @@ def train(
     rows = docs.select("doc_id", "text", *columns).join(F.broadcast(chosen), "doc_id").select("y", "text", *columns)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             words, bounds = word_hashes(batch.column(1))
             distinct = [np.unique(words[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -265,7 +265,7 @@ def score(docs: DataFrame, model: QualityModel | None, metadata: tuple[str, ...]
     )
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, width):
             words, bounds = word_hashes(batch.column(width))
             text = np.hstack([text_style(batch.column(width), words, bounds), _presence(learned.value.words, words, bounds)])
             view = _metadata(batch.columns[width + 1 :]) if columns else np.zeros((len(text), 1))

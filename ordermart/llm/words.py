@@ -4,11 +4,15 @@ A batch of texts never becomes Python strings: the byte buffer is classified, cu
 words and hashed in slices of bounded size, so memory follows the batch, not the corpus.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
+# Text whose words a Python worker holds at a time.
+BATCH_BYTES = 1 << 22
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -42,6 +46,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that ``column`` holds about ``BATCH_BYTES`` of text, or one longer text."""
+    for batch in batches:
+        _, bounds = text_bytes(batch.column(column))
+        low = 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BATCH_BYTES, "right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
