@@ -11,7 +11,7 @@ D = dt.date
 def test_silver_filters_before_deduplicating(spark):
     s = silver.stg_sales(bronze_from_csv(spark, GOLDEN_CSV))
     got = sorted((r.order_id, r.total_amount) for r in s.collect())
-    assert got == [(1, 150.0), (2, 250.0), (3, 115.0), (4, 400.0), (10, 300.0), (11, 150.0)]
+    assert got == [(1, 18.5), (2, 41.5), (3, 22.74), (4, 63.75), (10, 25.0), (11, 22.25)]
     # The end of day stays on its day.
     assert {r.order_id: r.order_date for r in s.collect()}[2] == D(2025, 12, 31)
 
@@ -20,11 +20,11 @@ def test_revenue_by_region(spark):
     s = silver.stg_sales(bronze_from_csv(spark, GOLDEN_CSV))
     got = [tuple(r) for r in marts.revenue_by_region(s).collect()]
     assert got == [
-        ("North", D(2025, 12, 1), 1, 250.0),
-        ("North", D(2026, 1, 1), 1, 400.0),
-        ("South", D(2025, 12, 1), 1, 150.0),
-        ("South", D(2026, 1, 1), 1, 115.0),
-        ("South", D(2026, 3, 1), 2, 450.0),
+        ("North", D(2025, 12, 1), 1, 41.5),
+        ("North", D(2026, 1, 1), 1, 63.75),
+        ("South", D(2025, 12, 1), 1, 18.5),
+        ("South", D(2026, 1, 1), 1, 22.74),
+        ("South", D(2026, 3, 1), 2, 47.25),
     ]
 
 
@@ -32,9 +32,9 @@ def test_top_products_rounds_and_breaks_ties(spark):
     s = silver.stg_sales(bronze_from_csv(spark, GOLDEN_CSV))
     got = [tuple(r) for r in marts.top_products(s).collect()]
     assert got == [
-        ("Mouse", "Peripherals", 3, 4, 565.0, 188.33),
-        ("Headset", "Audio", 1, 1, 400.0, 400.0),
-        ("Keyboard", "Peripherals", 2, 2, 400.0, 200.0),
+        ("Trowel", "Hand tools", 3, 4, 66.24, 22.08),
+        ("Hose", "Watering", 1, 1, 63.75, 63.75),
+        ("Rake", "Hand tools", 2, 2, 63.75, 31.88),
     ]
 
 
@@ -42,9 +42,9 @@ def test_customer_summary(spark):
     s = silver.stg_sales(bronze_from_csv(spark, GOLDEN_CSV))
     got = [tuple(r) for r in marts.customer_summary(s).collect()]
     assert got == [
-        ("Cust A", 3, 565.0, 565.0 / 3, D(2025, 12, 1), D(2026, 3, 2)),
-        ("Cust B", 2, 400.0, 200.0, D(2025, 12, 31), D(2026, 3, 3)),
-        ("Cust C", 1, 400.0, 400.0, D(2026, 1, 15), D(2026, 1, 15)),
+        ("Cust A", 3, 66.24, 66.24 / 3, D(2025, 12, 1), D(2026, 3, 2)),
+        ("Cust B", 2, 63.75, 31.875, D(2025, 12, 31), D(2026, 3, 3)),
+        ("Cust C", 1, 63.75, 63.75, D(2026, 1, 15), D(2026, 1, 15)),
     ]
 
 
@@ -52,9 +52,9 @@ def test_monthly_trends_rounds_through_fifteen_digits(spark):
     s = silver.stg_sales(bronze_from_csv(spark, GOLDEN_CSV))
     got = [tuple(r) for r in marts.monthly_trends(s).collect()]
     assert got == [
-        (D(2025, 12, 1), 2, 400.0, None, None),
-        (D(2026, 1, 1), 2, 515.0, 400.0, 28.8),
-        (D(2026, 3, 1), 2, 450.0, 515.0, -12.6),
+        (D(2025, 12, 1), 2, 60.0, None, None),
+        (D(2026, 1, 1), 2, 86.49, 60.0, 44.2),
+        (D(2026, 3, 1), 2, 47.25, 86.49, -45.4),
     ]
 
 
@@ -87,12 +87,12 @@ def test_null_month_sorts_last_with_its_own_growth(spark):
     s = silver.stg_sales(bronze_from_csv(spark, GOLDEN_CSV + FAILING_CSV))
     last = marts.monthly_trends(s).collect()[-1]
     assert (last.month, last.total_orders, last.total_revenue, last.prev_month_revenue, last.revenue_growth_pct) == (
-        None, 0, 90.0, 600.0, -85.0)
+        None, 0, 7.5, 59.75, -87.4)
 
 
 def test_growth_from_zero_revenue_is_null(spark):
-    rows = GOLDEN_CSV + "20,Cust D,Mouse,Peripherals,1,0.0,South,completed,2026-04-01 08:00:00\n" \
-        + "21,Cust D,Mouse,Peripherals,1,10.0,South,completed,2026-05-01 08:00:00\n"
+    rows = GOLDEN_CSV + "20,Cust D,Trowel,Hand tools,1,0.0,South,completed,2026-04-01 08:00:00\n" \
+        + "21,Cust D,Trowel,Hand tools,1,10.0,South,completed,2026-05-01 08:00:00\n"
     t = marts.monthly_trends(silver.stg_sales(bronze_from_csv(spark, rows))).collect()
     assert t[-1].prev_month_revenue == 0.0 and t[-1].revenue_growth_pct is None
 
@@ -100,13 +100,13 @@ def test_growth_from_zero_revenue_is_null(spark):
 def test_bad_date_on_a_kept_row_fails_the_build(spark):
     import pytest
 
-    rows = GOLDEN_CSV + "30,Cust E,Mouse,Peripherals,1,10.0,South,completed,2026-02-30 08:00:00\n"
+    rows = GOLDEN_CSV + "30,Cust E,Trowel,Hand tools,1,10.0,South,completed,2026-02-30 08:00:00\n"
     with pytest.raises(Exception, match="not a valid date"):
         marts.revenue_by_region(silver.stg_sales(bronze_from_csv(spark, rows))).collect()
 
 
 def test_bad_date_on_a_rejected_row_does_not_fail(spark):
-    rows = GOLDEN_CSV + "31,Cust E,Mouse,Peripherals,1,10.0,South,cancelled_invalid,31/12/2025\n"
+    rows = GOLDEN_CSV + "31,Cust E,Trowel,Hand tools,1,10.0,South,cancelled_invalid,31/12/2025\n"
     assert marts.revenue_by_region(silver.stg_sales(bronze_from_csv(spark, rows))).count() == 5
 
 
