@@ -3,9 +3,11 @@ brute-force answers and their stated bounds."""
 
 import math
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordermart.operators.ranking import with_global_position
 from ordermart import jobs
 from ordermart.operators.ranking import bucket_of, with_global_position
 from ordermart.plans import analytics, marts, silver, synthetic
@@ -196,3 +198,15 @@ def test_heavy_hitters_on_empty_and_flat_inputs(spark):
     assert analytics.heavy_hitter_customers(empty).collect() == []
     flat = spark.createDataFrame([(f"c{i}", i) for i in range(1000)], "customer_name string, order_id long")
     assert analytics.heavy_hitter_customers(flat).collect() == []
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_are_distinct_and_complete(spark, reuse):
+    rows = spark.range(400_000).withColumn("value", F.xxhash64("id")).withColumn("extra", F.lit("x"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        found = with_global_position(rows, [F.col("value"), F.col("id")], "position", "total")
+        got = found.agg(F.countDistinct("position"), F.min("position"), F.max("position"), F.max("total")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (400_000, 1, 400_000, 400_000)
