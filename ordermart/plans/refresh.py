@@ -9,10 +9,12 @@ rebuilds the same tables.  Checks run on the published relations afterwards and
 undo nothing, as in a warehouse run.
 """
 
+import datetime as dt
 import logging
-import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +86,15 @@ def run_check_suite(
     relations: dict[str, DataFrame],
     database: str,
     on_failure: str = "record",
+    started: dt.datetime | None = None,
+    snapshot: str | None = None,
 ) -> DataFrame:
     """Run the twelve checks, write the report table ``check_report`` and return it.
 
     ``on_failure="raise"`` raises :class:`ChecksFailed` after the report is written;
     ``"record"`` logs the failure and marks it in the run log table ``refresh_runs``.
     """
+    started = started or _now()
     report = checks.check_suite(relations)
     view = publish_table(spark, "check_report", report, database)
     written = spark.table(view)
@@ -97,7 +102,8 @@ def run_check_suite(
         (r.model, r.column_name, r.check_name, r.failures)
         for r in written.where("NOT passed").collect()  # at most twelve rows
     ]
-    _log_run(spark, database, "checks_failed" if failed else "succeeded", failed)
+    names = sorted(f"{model}.{column}.{check}" for model, column, check, _ in failed)
+    _log_run(spark, database, started, snapshot, "checks_failed" if failed else "succeeded", names)
     if failed:
         error = ChecksFailed(failed)
         if on_failure == "raise":
@@ -106,21 +112,49 @@ def run_check_suite(
     return written
 
 
-def _log_run(spark: SparkSession, database: str, status: str, failed: list) -> None:
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+RUN_SCHEMA = (
+    "run_id string, snapshot string, started_at timestamp, finished_at timestamp, status string, "
+    "failed_checks array<string>, error string"
+)
+
+
+def _log_run(
+    spark: SparkSession,
+    database: str,
+    started: dt.datetime,
+    snapshot: str | None,
+    status: str,
+    failed_checks: list[str],
+    error: str | None = None,
+) -> None:
     """Append one row to the run log and expose it as the view ``refresh_runs``.
 
     The log is a folder of Parquet files in the shared folder, appended to by
     path, so it survives sessions whose catalog does not remember it.
     """
     ensure_database(spark, database)
-    path = shared_dir(spark, "refresh_runs", database)
-    row = [(uuid.uuid4().hex, time.strftime("%Y-%m-%d %H:%M:%S"), status, "; ".join(
-        f"{m}.{c}:{k}={n}" for m, c, k, n in failed))]
-    spark.createDataFrame(row, "run_id string, finished string, status string, failed_checks string") \
-        .coalesce(1).write.mode("append").parquet(path)
+    path = shared_dir(spark, "refresh_history", database)
+    row = [(uuid.uuid4().hex, snapshot, started, _now(), status, failed_checks, error)]
+    spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(path)
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`refresh_runs` AS SELECT * FROM parquet.`{path}`")
 
 
+def run_history(spark: SparkSession, database: str) -> DataFrame:
+    """Every recorded run: when it ran, on which snapshot, how it went and which checks failed.
+
+    ``status`` is ``succeeded``, ``checks_failed`` (all was published) or ``failed`` (the load
+    or a build stopped, for the reason in ``error``; nothing was published).
+    """
+    try:
+        return spark.read.schema(RUN_SCHEMA).parquet(shared_dir(spark, "refresh_history", database))
+    except AnalysisException:  # no run yet
+        return spark.createDataFrame([], RUN_SCHEMA)
+
+
 def daily_refresh(
     spark: SparkSession, landing_records: DataFrame, database: str, on_failure: str = "record"
 ) -> DataFrame:
@@ -130,7 +164,13 @@ def daily_refresh(
     ``bronze_orders`` together with silver and the marts; a bad number or date
     aborts the release before anything is swapped.
     """
-    return refresh_from_bronze(spark, landing.load_snapshot(landing_records), database, on_failure)
+    return _refresh(
+        spark,
+        lambda: landing.newest_snapshot_name(landing_records),
+        lambda name: landing.load_snapshot(landing_records, name),
+        database,
+        on_failure,
+    )
 
 
 def daily_refresh_from_folder(
@@ -138,21 +178,37 @@ def daily_refresh_from_folder(
 ) -> DataFrame:
     """The daily run over a landing folder of dated CSV snapshots (files or folders of
     part files); the newest by name is loaded."""
-    from ordermart.sources.csv_snapshot import load_newest_snapshot
+    from ordermart.sources.csv_snapshot import newest_snapshot_path, read_snapshot
 
-    return refresh_from_bronze(spark, load_newest_snapshot(spark, landing_dir), database, on_failure)
+    return _refresh(
+        spark,
+        lambda: newest_snapshot_path(spark, landing_dir),
+        lambda path: read_snapshot(spark, path),
+        database,
+        on_failure,
+    )
 
 
-def refresh_from_bronze(spark: SparkSession, bronze: DataFrame, database: str, on_failure: str) -> DataFrame:
-    """Publish ``bronze``, silver and the marts together, then run and record the checks."""
-    # Bronze is stored as loaded, not bucketed on order_id: a hot id (or the NULL id)
-    # would put its share of all rows into one bucket and one task, whereas the
-    # deduplication's shuffle first cuts every key to one row per map task.
-    with Release(spark, database) as release:
-        staged_bronze = release.stage("bronze_orders", bronze)
-        stage_models(release, staged_bronze)
+def _refresh(
+    spark: SparkSession, choose: Callable[[], str], load: Callable[[str], DataFrame], database: str, on_failure: str
+) -> DataFrame:
+    """Publish bronze, silver and the marts together, then run the checks; every run is
+    recorded, also one that stops."""
+    started, snapshot = _now(), None
+    try:
+        source = choose()
+        snapshot = source.rpartition("/")[2]
+        # Bronze is stored as loaded, not bucketed on order_id: a hot id (or the NULL id)
+        # would put its share of all rows into one bucket and one task, whereas the
+        # deduplication's shuffle first cuts every key to one row per map task.
+        with Release(spark, database) as release:
+            staged_bronze = release.stage("bronze_orders", load(source))
+            stage_models(release, staged_bronze)
+    except Exception as error:
+        _log_run(spark, database, started, snapshot, "failed", [], str(error).partition("\n")[0])
+        raise
     relations = {name: spark.table(release.views[name]) for name in ["stg_sales", *MARTS]}
-    return run_check_suite(spark, relations, database, on_failure)
+    return run_check_suite(spark, relations, database, on_failure, started, snapshot)
 
 
 # Reference SQL (DuckDB dialect) over a view named bronze_orders; used by the tests.

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.ranking import with_global_position
 from ordermart import jobs
 from ordermart.operators.ranking import bucket_of, with_global_position
 from ordermart.plans import analytics, marts, silver, synthetic

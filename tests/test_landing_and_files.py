@@ -239,3 +239,50 @@ def test_command_line_exit_codes(spark, sf0001):
     assert code == (0 if all(r.passed for r in report) else 1)
     assert main(["publish", "--data", sf0001, "--database", "cli_db"]) == 0
     assert main(["refresh-folder", "--landing", tempfile.mkdtemp(dir="/tmp"), "--database", "cli_db"]) == 2
+
+
+def test_every_refresh_is_recorded_also_one_that_fails(spark):
+    from ordermart.plans import refresh
+
+    # Made-up records: the first snapshot can be loaded, the second holds a bad price.
+    good = "1,Ann,Lamp,Home,1,5.0,Hills,completed,2026-01-01"
+    rows = [
+        ("a_1.csv", "part-0", 0, "header"),
+        ("a_1.csv", "part-0", 1, good),
+        ("a_2.csv", "part-0", 0, "header"),
+        ("a_2.csv", "part-0", 1, good.replace("5.0", "cheap")),
+    ]
+    records = spark.createDataFrame(rows, "snapshot string, part_file string, record_no long, text string")
+    database = "recorded_runs"
+    assert refresh.run_history(spark, database).count() == 0
+    refresh.daily_refresh(spark, records.where("snapshot = 'a_1.csv'"), database)
+    with pytest.raises(Exception, match="cheap"):
+        refresh.daily_refresh(spark, records, database)
+    runs = refresh.run_history(spark, database).orderBy("started_at").collect()
+    assert [(r.snapshot, r.status, r.failed_checks) for r in runs] == [("a_1.csv", "succeeded", []), ("a_2.csv", "failed", [])]
+    assert runs[0].error is None and "cheap" in runs[1].error
+    assert spark.table(f"{database}.bronze_orders").count() == 1
+
+
+def test_a_record_without_an_order_id_is_loaded(spark):
+    text = ",Ann,Lamp,Home,1,5.0,Hills,completed,2026-01-01"
+    records = spark.createDataFrame([("a.csv", "part-0", 1, text)], "snapshot string, part_file string, record_no long, text string")
+    row = landing.load_snapshot(records).first()
+    assert (row.order_id, row.customer_name, row.unit_price) == (None, "Ann", 5.0)
+
+
+def test_exported_ids_may_need_64_bits(spark):
+    fields = spark.createDataFrame([("3000000000", *"abc", "1", "2.5", *"def")], [f"f{k}" for k in range(1, 10)])
+    assert landing.type_fields(fields, order_id_type="bigint").first().order_id == 3_000_000_000
+    with pytest.raises(Exception, match="3000000000"):
+        landing.type_fields(fields).collect()
+
+
+def test_forecast_needs_two_complete_months(spark):
+    import datetime as dt
+
+    from ordermart.plans import analytics
+
+    trends = spark.createDataFrame([(dt.date(2026, 1, 1), 5.0)], "month date, total_revenue double")
+    with pytest.raises(Exception, match="two complete months"):
+        analytics.monthly_revenue_forecast(trends).collect()
