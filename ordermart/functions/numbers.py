@@ -58,15 +58,20 @@ def double_or_fail(text: Column, name: str) -> Column:
 MONEY = "decimal(38,12)"
 
 
+def exact_money(amount: Column) -> Column:
+    """A double as a decimal; NULL where it is NaN, infinite, or too large or too small to be held as one."""
+    exact = amount.try_cast(MONEY)
+    return F.when(F.abs(exact.cast("double") - amount) <= F.abs(amount) * 1e-9, exact)
+
+
 def money_sum(c) -> Column:
     """The exact sum of a group's amounts; the plain double sum where one of them is NaN,
     infinite, or too large or too small to be held as a decimal."""
     c = F.col(c) if isinstance(c, str) else c
     amount = c.cast("double")
-    exact = amount.try_cast(MONEY)
-    held = F.coalesce(F.abs(exact.cast("double") - amount) <= F.abs(amount) * 1e-9, F.lit(False))
+    exact = exact_money(amount)
     total = F.try_sum(exact).cast("double")
-    return F.when(F.count_if(amount.isNotNull() & ~held) == 0, F.coalesce(total, F.sum(amount))).otherwise(F.sum(amount))
+    return F.when(F.count_if(amount.isNotNull() & exact.isNull()) == 0, F.coalesce(total, F.sum(amount))).otherwise(F.sum(amount))
 
 
 def money_avg(c) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.dates import day_of_text, month_of
-from ordermart.functions.numbers import MONEY
+from ordermart.functions.numbers import MONEY, exact_money
 from ordermart.functions.predicates import is_valid_order
 from ordermart.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SURVIVOR_ORDER
 from ordermart.streaming.sinks import read_batches, read_latest_batch, write_batch
@@ -77,18 +77,52 @@ STREAMED_MARTS = {
 MART_KEY_TYPES = {"revenue_by_region": "region string, date date", "customer_totals": "customer_name string"}
 
 
+# What a streamed mart stores of every group.  Revenue is an exact decimal, to which the amounts
+# that no decimal holds are added on reading: finite ones as a double sum, the others by count,
+# because a NaN or an infinity could not be taken back out of a sum.
+MART_SUMS = (
+    f"rows long, total_orders long, revenue {MONEY}, "
+    "wide_rows long, wide_revenue double, nan_rows long, plus_infinity_rows long, minus_infinity_rows long"
+)
+# Amounts from here on count as too wide, so that no decimal total overflows.
+WIDE = 1e15
+INFINITY = float("inf")
+
+
 def _mart_delta(changes: DataFrame, keys) -> DataFrame:
-    """Per group: signed survivor rows, orders and exact (decimal) revenue of a set of changes."""
-    amount = (F.col("quantity") * F.col("unit_price")).cast(MONEY)
+    """Per group: the signed sums of a set of changes."""
+    amount = (F.col("quantity") * F.col("unit_price")).cast("double")
+    exact = F.when(F.abs(amount) < WIDE, exact_money(amount))
+    wide = exact.isNull() & (F.abs(amount) < INFINITY)
+
+    def signed(value: Column) -> Column:
+        return F.sum(F.when(F.col("sign") > 0, value).otherwise(-value))
+
+    def rows(condition: Column) -> Column:
+        return signed(condition.cast("bigint"))
+
     return changes.groupBy(*keys).agg(
-        F.sum("sign").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("order_id").isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias("total_orders"),
-        F.sum(F.col("sign") * amount).cast(MONEY).alias("revenue"),
+        rows(F.lit(True)).alias("rows"),
+        rows(F.col("order_id").isNotNull()).alias("total_orders"),
+        signed(exact).cast(MONEY).alias("revenue"),
+        rows(wide).alias("wide_rows"),
+        signed(F.when(wide, amount)).alias("wide_revenue"),
+        rows(F.isnan(amount)).alias("nan_rows"),
+        rows(amount == INFINITY).alias("plus_infinity_rows"),
+        rows(amount == -INFINITY).alias("minus_infinity_rows"),
+    )
+
+
+def _total_revenue() -> Column:
+    plus, minus = F.col("plus_infinity_rows") > 0, F.col("minus_infinity_rows") > 0
+    finite = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)) + F.when(F.col("wide_rows") > 0, F.col("wide_revenue")).otherwise(0.0)
+    return (
+        F.when((F.col("nan_rows") > 0) | (plus & minus), float("nan")).when(plus, INFINITY).when(minus, -INFINITY).otherwise(finite)
     )
 
 
 def _mart_schema(name: str) -> str:
-    return f"{MART_KEY_TYPES[name]}, rows long, total_orders long, revenue {MONEY}"
+    return f"{MART_KEY_TYPES[name]}, {MART_SUMS}"
 
 
 def _update_mart(spark: SparkSession, changes: DataFrame, name: str, mart_path: str, batch_id: int) -> None:
@@ -101,21 +135,16 @@ def _update_mart(spark: SparkSession, changes: DataFrame, name: str, mart_path:
     prev_id = written.agg(F.max("batch_id")).first()[0]
     if prev_id is not None:
         prev = written.where(F.col("batch_id") == prev_id).drop("batch_id")
-        delta = prev.unionByName(delta).groupBy(*names).agg(
-            F.sum("rows").cast("bigint").alias("rows"),
-            F.sum("total_orders").cast("bigint").alias("total_orders"),
-            F.sum("revenue").cast(MONEY).alias("revenue"),
-        )
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in delta.schema.fields[len(names) :]]
+        delta = prev.unionByName(delta).groupBy(*names).agg(*sums)
     write_batch(delta.where(F.col("rows") != 0), mart_path, batch_id)
 
 
 def read_mart(spark: SparkSession, mart_path: str, name: str) -> DataFrame:
     """The current state of a streamed mart: the partition of the latest batch."""
     mart = read_latest_batch(spark, mart_path, _mart_schema(name))
-    keys = [c for c in mart.columns if c not in ("rows", "total_orders", "revenue")]
-    return mart.where(F.col("rows") > 0).select(
-        *keys, "total_orders", F.col("revenue").cast("double").alias("total_revenue")
-    )
+    keys = mart.columns[: mart.columns.index("rows")]
+    return mart.where(F.col("rows") > 0).select(*keys, "total_orders", _total_revenue().alias("total_revenue"))
 
 
 def start_survivor_stream(

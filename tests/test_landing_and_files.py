@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermart import jobs
 from ordermart.operators.publish import Release
 from ordermart.plans import backfill, refresh
-from ordermart.sources import csv_snapshot, landing
+from ordermart.sources import csv_snapshot, jdbc, landing
 from tests.fixtures import BRONZE_SCHEMA
 
 # Records of a made-up snapshot: quoting, wrong widths, blanks and untypable numbers.
@@ -118,6 +118,17 @@ def test_database_roundtrip_keeps_multiset(spark, sf0001):
     assert again.count() == bronze.count()
 
 
+def test_database_slices_hold_every_row_once(spark):
+    rows = [(None if k % 3 == 0 else k % 50 * 10**12, None if k % 7 == 0 else k % 11 - 5) for k in range(900)]
+    df = spark.createDataFrame(rows, "order_id long, quantity int")
+    back = jdbc.roundtrip(spark, df, "jdbc:derby:memory:tests_slices;create=true", "SLICED", jobs.DERBY_DRIVER, rows=100)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900 and max(sizes) < 250 and len(sizes) > 8
+    assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+    none = jdbc.roundtrip(spark, df.limit(0), "jdbc:derby:memory:tests_slices;create=true", "NONE_YET", jobs.DERBY_DRIVER)
+    assert none.isEmpty()
+
+
 def test_failed_refresh_keeps_previous_tables(spark):
     db = "refresh_test_db"
     good = _landing(spark, {"orders_raw_2026-01-01.csv": ["h", "1,A,P,C,2,10.0,R,completed,2026-01-01"]})

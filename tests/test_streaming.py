@@ -1,6 +1,7 @@
 """Streamed results equal the batch ones, whatever the arrival order, micro-batch
 boundaries or restarts."""
 
+import math
 import tempfile
 
 from pyspark.sql import functions as F
@@ -147,6 +148,24 @@ def test_streams_follow_a_replaced_input_and_continue_an_appended_one(spark):
     assert ids() == [7] and rejected() == 0
 
 
+def test_streamed_marts_hold_amounts_that_no_decimal_holds(spark):
+    src, state = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    path = f"{src}/bronze_orders.parquet"
+
+    def revenue():
+        return jobs.stream_customer_totals(spark, src, state).first().total_revenue
+
+    _orders(spark, [(1, 1e-9, "completed"), (2, 1e33, "completed"), (3, 2.5, "completed")]).coalesce(1).write.parquet(path)
+    assert revenue() == 1e33
+    # Cheaper copies of an order replace the dear ones, and their amounts leave the totals.
+    _orders(spark, [(2, 1.0, "completed"), (4, float("inf"), "completed")]).coalesce(1).write.mode("append").parquet(path)
+    assert revenue() == float("inf")
+    _orders(spark, [(4, 1.0, "completed")]).coalesce(1).write.mode("append").parquet(path)
+    assert revenue() == 4.500000001
+    _orders(spark, [(5, float("nan"), "completed")]).coalesce(1).write.mode("append").parquet(path)
+    assert math.isnan(revenue())
+
+
 def test_quarantine_holds_what_the_history_does_not(spark, sf0001):
     state = tempfile.mkdtemp(dir="/tmp")
     bad = jobs.stream_landing_ingest_quarantine(spark, sf0001, state)
