@@ -79,11 +79,13 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 def learn(texts: dict[str, list[bytes]]) -> Languages:
-    """An automaton for each language's pieces of letters, cut to the same length for all."""
+    """An automaton for all of each language's pieces of letters.
+
+    A phrase is either a place in the language's text or a byte that the text lacks, so its bits
+    grow with the text: much text makes long phrases, and little text is no advantage.
+    """
     names = sorted(texts)
     joined = [b"\0".join(texts[name]) for name in names]
-    size = min(map(len, joined))
-    joined = [text[:size] for text in joined]
     used = sorted(set(b"".join(joined)))
     codes = np.full(256, len(used), np.uint8)
     codes[used] = np.arange(len(used))
@@ -91,15 +93,17 @@ def learn(texts: dict[str, list[bytes]]) -> Languages:
     tables = []
     for text in joined:
         step = suffix_automaton(text)
-        start = np.zeros(width, np.int64)
+        # A byte that the text lacks leads to one more state, which every next code leaves for a new phrase.
+        start = np.full(width, len(step) * width)
         for byte, to in step[0].items():
             start[codes[byte]] = to * width
-        table = np.tile(start * 2 + 1, (len(step), 1))
+        table = np.tile(start * 2 + 1, (len(step) + 1, 1))
+        table[0] -= 1
         for state, steps in enumerate(step):
             for byte, to in steps.items():
                 table[state, codes[byte]] = to * width * 2
         tables.append(table.astype(np.int32).ravel())
-    return Languages(names, codes, tables, np.full(len(names), np.log2(size + 2)))
+    return Languages(names, codes, tables, np.log2([len(text) + 256 for text in joined]))
 
 
 def phrases(languages: Languages, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -150,7 +154,7 @@ def sample_letters(docs: DataFrame, label: str, text: str, pieces: int, chars: i
 
 def _agreeing(texts: dict[str, list[bytes]]) -> dict[str, list[bytes]]:
     """The pieces whose label agrees with what the other half of the pieces says of them."""
-    if len(texts) < 2 or min(map(len, texts.values())) < 4:
+    if len(texts) < 2:
         return texts
     kept = {name: [] for name in texts}
     for half in (0, 1):
@@ -158,9 +162,9 @@ def _agreeing(texts: dict[str, list[bytes]]) -> dict[str, list[bytes]]:
         for name, pieces in texts.items():
             others = pieces[1 - half :: 2]
             bounds = np.cumsum([0, *map(len, others)])
-            found = phrases(languages, np.frombuffer(b"".join(others), np.uint8), bounds).argmin(axis=1)
+            found = (phrases(languages, np.frombuffer(b"".join(others), np.uint8), bounds) * languages.bits).argmin(axis=1)
             kept[name] += [piece for piece, k in zip(others, found) if languages.names[k] == name]
-    return {name: kept[name] or texts[name] for name in texts}
+    return {name: kept[name] if len(texts[name]) >= 4 and kept[name] else texts[name] for name in texts}
 
 
 def train(
@@ -178,7 +182,7 @@ def train(
 def identify(docs: DataFrame, languages: Languages | None, text: str = "text") -> DataFrame:
     """``docs`` with lang_pred and score for every whole text.
 
-    ``score`` is the winner's lead: the runner-up's share of both languages' phrases, so one
+    ``score`` is the winner's lead: the runner-up's share of both languages' bits, so one
     half is a tie (the first name in the alphabet then wins) and more is surer.  A text that
     is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
     Existing columns of those names are replaced.

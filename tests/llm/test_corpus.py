@@ -219,6 +219,19 @@ def test_languages_of_held_out_texts(spark, data_root, odd):
     assert language.identify(odd, language.train(odd.limit(0))).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_a_rare_language_leaves_the_others_what_they_learned(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    # Made-up labels: one letter, one short text, and five texts of a language of its own.
+    rare = [(-1, "a", "xa"), (-2, "tres breves palabras", "xb")]
+    rare += [(-3 - k, " ".join(f"{a}q{b}x{c}w" for a in "zkj" for b in "uoi" for c in "aeiou"[k:]), "xc") for k in range(5)]
+    learned = language.train(docs.where(~held).unionByName(spark.createDataFrame(rare, docs.schema)))
+    found = language.identify(docs.where(held), learned)
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+    own = spark.createDataFrame([(1, "zquxaw kqoxew jqixiw zqoxow kquxuw", None)], docs.schema)
+    assert language.identify(own, learned).first().lang_pred == "xc"
+
+
 def test_quality_of_documents_not_learned_from(spark, data_root, odd):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).dropDuplicates(["text"])
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
