@@ -187,13 +187,14 @@ def _link(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
-    """One row per document: key, text_hash, n_grams and component_id.
+    """One row per document: key, text_hash, n_grams, component_id and component_hash.
 
     Two documents are linked when their sets of distinct ``words``-grams (words end at ASCII
     white space, A-Z lower-cased) have a Jaccard similarity of ``percent`` / 100 or more.
     ``component_id`` is the smallest key reachable by links, null only where no key there
-    is known.  Texts without words, null ones included, are linked with nothing.  Repeated
-    rows are separate rows of one component.
+    is known.  Keys may repeat with different texts, so ``component_hash``, the text hash of
+    one document with that key, tells components of one id apart.  Texts without words, null
+    ones included, are linked with nothing.  Repeated rows are separate rows of one component.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -244,35 +245,33 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     roots = components(links)
 
     # Copies share a digest; linked digests share a root.
-    classes = spread.groupBy("digest").agg(F.min("key").alias("smallest"))
+    classes = spread.groupBy("digest").agg(F.min(F.struct(F.col("key").isNull(), "key", "text_hash")).alias("smallest"))
     classes = classes.join(roots, classes["digest"] == roots["node"], "left").select(
         "digest", "smallest", F.coalesce("root", "digest").alias("root")
     )
     classes = materialize(classes, "classes")
-    least = classes.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    classes = classes.join(least, "root").select("digest", "component_id")
+    least = classes.groupBy("root").agg(F.min("smallest").alias("least"))
+    least = least.select("root", F.col("least.key").alias("component_id"), F.col("least.text_hash").alias("component_hash"))
+    classes = classes.join(least, "root").select("digest", "component_id", "component_hash")
     return described.join(classes, "digest", "left").select(
-        F.col("key").alias(key), "text_hash", "n_grams", F.coalesce("component_id", "key").alias("component_id")
+        F.col("key").alias(key),
+        "text_hash",
+        "n_grams",
+        F.coalesce("component_id", "key").alias("component_id"),
+        F.coalesce("component_hash", "text_hash").alias("component_hash"),
     )
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of every component: the one with the smallest id.
+    """One document of every component: the one with the smallest id, or without any id there
+    the one with the smallest text hash.
 
-    Documents without words stay, and so do those without an id unless a linked one has an
-    id.  Of rows that repeat id and text, one stays.
+    An id may stand for several texts: each component keeps a document of its own.  Documents
+    without words stay.  Of rows that repeat id and text, one stays.
     """
     found = materialize(similar_texts(docs, words=words, percent=percent), "similar")
-    goes = found.filter("n_grams > 0 AND (doc_id <> component_id OR (doc_id IS NULL AND component_id IS NOT NULL))")
+    goes = found.filter("n_grams > 0 AND NOT (doc_id <=> component_id AND text_hash = component_hash)").select("doc_id", "text_hash")
     rows = found.filter("n_grams > 0").groupBy("doc_id", "text_hash").count().filter("count > 1")
-    # Of several texts under one id that belong to one component, the smallest hash stays.
-    clash = found.filter("n_grams > 0 AND doc_id = component_id").groupBy("doc_id").agg(
-        F.min("text_hash").alias("kept"), F.max("text_hash").alias("largest")
-    )
-    clash = clash.filter("kept <> largest").select("doc_id", "kept")
-    goes = goes.select("doc_id", "text_hash").unionByName(
-        found.filter("n_grams > 0").join(clash, "doc_id").filter("text_hash <> kept").select("doc_id", "text_hash")
-    )
 
     def matches(table: DataFrame) -> tuple:
         table = broadcast_if_small(table.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())

@@ -101,6 +101,15 @@ def test_similar_texts_equal_all_pairs(spark, odd):
     assert kept[0] == 0 and 1 not in kept and 2 not in kept and {5, 6, 7} <= set(kept) and len(kept) == len(set(kept))
 
 
+def test_unrelated_texts_under_one_id_keep_a_document_each(spark):
+    other = " ".join(f"w{k}" for k in range(60))
+    lone = " ".join(f"v{k}" for k in range(60))
+    rows = [(1, PROSE), (1, other), (2, other + " more"), (3, PROSE + " today"), (1, PROSE + " again"), (None, lone), (None, lone + " more")]
+    for texts in (rows, rows[::-1]):
+        kept = ngram_join.drop_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id or 0, r.text.split()[0]) for r in kept) == [(0, "v0"), (1, "the"), (1, "w0")]
+
+
 def test_packed_ids_are_the_tokenizers_own(spark, odd):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
