@@ -1,5 +1,8 @@
 """Put documents into shards of nearly equal bytes by sampled splitters."""
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +13,8 @@ SHARDS = 24
 ROW_BYTES = 8
 # Ranges of keys for each shard, and how many keys are drawn for each range.
 RANGES, DRAWS = 64, 8
-# A unit of more than a hundredth of a shard is dealt out by its size.
-LARGE = 100
+# Rows of one part are numbered in pieces of about so many usual parts.
+PIECE = 4
 # Leading bits of a key by which its splitters are looked up.
 PREFIX_BITS = 12
 
@@ -43,21 +46,25 @@ def sample_splitters(rows: DataFrame, ranges: int) -> DataFrame:
     return prefixes.withColumn("below", F.coalesce(F.sum(F.size("splitters")).over(before), F.lit(0)))
 
 
-def _fill(rest: int, loads: list[int]) -> list[float]:
-    """Where each shard's part of the ``rest`` bytes ends, so that all get equally full."""
-    level = (rest + sum(loads)) / len(loads)
-    room = [max(level - load, 0) for load in loads]
-    scale = rest / sum(room) if rest else 0
-    return [scale * sum(room[: k + 1]) for k in range(len(room))]
+def _deal(units: list[tuple[int, int, int]], shards: int) -> pa.Table:
+    """The shard of every (range, part, bytes): the largest first, each to the emptiest shard."""
+    loads = [(0, shard) for shard in range(shards)]
+    dealt = []
+    for range_, part, size in sorted(units, key=lambda unit: (-unit[2], unit)):
+        load, shard = loads[0]
+        heapq.heapreplace(loads, (load + size, shard))
+        dealt.append((range_, part, shard))
+    types = {"range": pa.int64(), "part": pa.int64(), "shard": pa.int32()}
+    return pa.table({name: pa.array([row[k] for row in dealt], kind) for k, (name, kind) in enumerate(types.items())})
 
 
 def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
     """One row per document: key, size, text_crc32, shard and slot (gapless from 0 in its shard).
 
-    Equal texts have neighbouring keys and so stay together, unless there are too many for
-    one shard; then their range is subdivided.  The shards' sizes (UTF-8 bytes plus
-    ``ROW_BYTES`` a row) differ by less than a hundredth of a shard, or by one document if
-    that is larger.  Null texts count as empty; repeated rows take a slot each.
+    Equal texts share a shard, unless they are larger than one; then they are spread by row.
+    The shards' sizes (UTF-8 bytes plus ``ROW_BYTES`` a row) differ by less than a hundredth
+    of a shard, or by one text with all its copies if that is larger.  Null texts count as
+    empty; repeated rows take a slot each.
     """
     content = F.coalesce(text, F.lit(""))
     rows = docs.select(
@@ -71,33 +78,39 @@ def shard_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     splitters = sample_splitters(rows, shards * RANGES)
     under = F.size(F.filter("splitters", lambda s: s <= F.col("key")))
     rows = rows.join(F.broadcast(splitters), _lookup(F.col("key")) == F.col("prefix"))
-    rows = rows.withColumn("range", F.col("below") + under)
-
-    # An overfull range is subdivided by hash, so that no unit holds more than its share.
-    total = F.sum("bytes").over(Window.partitionBy())
-    ranges = rows.groupBy("range").agg(F.sum("size").alias("bytes"))
-    ranges = ranges.select("range", F.ceil(F.col("bytes") * (shards * RANGES * 2) / total).cast("int").alias("parts"))
-    unit = F.pmod(F.xxhash64("tie", F.lit("part")), F.col("parts")).alias("part")
-    rows = rows.join(F.broadcast(ranges), "range").select("id", "size", "text_crc32", "tie", "range", unit)
+    rows = rows.select("id", "size", "text_crc32", "key", "tie", (F.col("below") + under).cast("long").alias("range"))
     rows = materialize(rows, "ranges")
-
-    # A few thousand units: large ones are dealt out to and fro, the others fill the shards up.
-    units = materialize(rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "units")
-    turn = F.pmod(F.row_number().over(Window.orderBy(F.desc("bytes"), "range", "part")) - 1, F.lit(2 * shards))
-    large = F.col("bytes") * shards * LARGE > total
-    units = units.withColumn("large", large).withColumn("turn", turn)
-    units = units.withColumn("dealt", F.when(F.col("large"), F.least("turn", 2 * shards - 1 - F.col("turn"))))
-    loads = {row["dealt"]: row["bytes"] for row in units.groupBy("dealt").agg(F.sum("bytes").alias("bytes")).collect()}
-    rest = loads.pop(None, 0)
-    ends = _fill(rest, [loads.get(shard, 0) for shard in range(shards)])
-    up_to = F.sum("bytes").over(Window.partitionBy("large").orderBy("range", "part"))
-    passed = F.size(F.filter(F.lit(ends), lambda end: end <= up_to - F.col("bytes") / 2))
-    units = units.withColumn("shard", F.coalesce("dealt", F.least(passed, F.lit(shards - 1))).cast("int"))
-    earlier = Window.partitionBy("shard").orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    units = units.select("range", "part", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first"))
-
-    place = F.row_number().over(Window.partitionBy("range", "part").orderBy("tie")) - 1
-    rows = rows.withColumn("place", place).join(F.broadcast(units), ["range", "part"])
+    ranges = materialize(rows.groupBy("range").agg(F.sum("size").alias("bytes")), "range-sizes")
+
+    # Texts larger than a shard, fewer than there are shards, get ranges of their own.
+    total = ranges.agg(F.sum("bytes")).first()[0] or 1
+    full = ranges.filter(F.col("bytes") * shards > total).select("range")
+    huge = rows.join(F.broadcast(full), "range").groupBy("key").agg(F.sum("size").alias("bytes"))
+    huge = [row["key"] for row in huge.filter(F.col("bytes") * shards > total).collect()]
+    if huge:
+        own = F.array_position(F.lit(huge), F.col("key"))
+        rows = rows.withColumn("range", F.when(own > 0, -own).otherwise(F.col("range")))
+        ranges = rows.groupBy("range").agg(F.sum("size").alias("bytes"))
+
+    # An overfull range is subdivided by text, those of a single huge text by row.
+    ranges = ranges.select("range", F.ceil(F.col("bytes") * (shards * RANGES * 2) / total).cast("long").alias("parts"))
+    unit = F.when(F.col("range") < 0, F.xxhash64("tie")).otherwise(F.xxhash64("key", F.lit("part")))
+    # The copies of one text may be many: they are numbered in pieces, which lie in the same shard.
+    piece = F.pmod(F.xxhash64("tie", F.lit("piece")), F.when(F.col("range") < 0, F.lit(1)).otherwise(F.ceil(F.col("parts") / PIECE)))
+    rows = rows.join(F.broadcast(ranges), "range")
+    rows = rows.select("id", "size", "text_crc32", "tie", "range", F.pmod(unit, F.col("parts")).alias("part"), piece.alias("piece"))
+
+    # A few thousand parts, however many rows there are.
+    pieces = rows.groupBy("range", "part", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    pieces = materialize(pieces, "pieces")
+    parts = pieces.groupBy("range", "part").agg(F.sum("bytes").alias("bytes")).collect()
+    dealt = docs.sparkSession.createDataFrame(_deal([tuple(part) for part in parts], shards))
+    earlier = Window.partitionBy("shard").orderBy("range", "part", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.join(F.broadcast(dealt), ["range", "part"])
+    pieces = pieces.select("range", "part", "piece", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first"))
+
+    place = F.row_number().over(Window.partitionBy("range", "part", "piece").orderBy("tie")) - 1
+    rows = rows.withColumn("place", place).join(F.broadcast(pieces), ["range", "part", "piece"])
     return rows.select(
         F.col("id").alias(key), "size", "text_crc32", "shard", (F.col("first") + F.col("place")).cast("long").alias("slot")
     )

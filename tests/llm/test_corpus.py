@@ -168,10 +168,25 @@ def test_shards_hold_equal_bytes_and_whole_groups(spark, odd):
     sizes = [sum(r.size for r in shard) for shard in shards.values()]
     assert sorted(shards) == list(range(24)) and max(sizes) < 1.03 * min(sizes)
     assert all(sorted(r.slot for r in shard) == list(range(len(shard))) for shard in shards.values())
+    assert len({(r.text, r.shard) for r in rows}) == len({r.text for r in rows})
     assert sharding.shard_documents(odd).count() == odd.count()
     assert sharding.shard_documents(odd.limit(0)).count() == 0
 
 
+def test_only_texts_larger_than_a_shard_are_spread(spark):
+    # Of 6000 rows one text has 1500, one 200 (less than a shard), and the others two each.
+    text = F.when(F.col("id") < 1500, "huge").when(F.col("id") < 1700, "many").otherwise(F.format_string("%04d", (F.col("id") / 2).cast("int")))
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    rows = sharding.shard_documents(docs).join(docs, "doc_id").collect()
+    places, shards = {}, {}
+    for r in rows:
+        places.setdefault(r.text, set()).add(r.shard)
+        shards.setdefault(r.shard, []).append(r.slot)
+    assert len(places.pop("huge")) > 1 and all(len(found) == 1 for found in places.values())
+    assert len(shards) == 24 and all(sorted(slots) == list(range(len(slots))) for slots in shards.values())
+    assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 4
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up people, addresses and keys.
     rows = [
