@@ -137,9 +137,17 @@ def _stand_in(unit: Column, text: Column, noise: Column, attempt: Column) -> Col
     digit = [F.substring(noise, k, 1) for k in range(1, 6)]
     octets = [(F.conv(F.substring(noise, 2 * k + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for k in range(4)]
 
+    def syllables(script: str) -> Column:
+        # One more with each attempt, so that a name is free in the end.
+        more = F.filter(F.split(F.substring(noise, F.lit(9), attempt), ""), lambda d: d != "")
+        return F.array_join(F.transform(more, lambda d: _pick(SYLLABLES[script], d)), "")
+
     def surname(script: str) -> Column:
-        longer = F.when(attempt > 0, _pick(SYLLABLES[script], digit[4])).otherwise("")
-        return F.initcap(F.concat(*(_pick(SYLLABLES[script], d) for d in digit[:4]), longer))
+        return F.initcap(F.concat(*(_pick(SYLLABLES[script], d) for d in digit[:4]), syllables(script)))
+
+    def given(gender: str) -> Column:
+        # Longer names keep the ending, which tells the gender.
+        return _by_script(text, lambda script: F.initcap(F.concat(syllables(script), F.lower(_pick(GIVEN[script, gender], digit[0])))))
 
     def shaped(made: Column) -> Column:
         # Later attempts make short addresses longer, so that one is free in the end.
@@ -154,8 +162,8 @@ def _stand_in(unit: Column, text: Column, noise: Column, attempt: Column) -> Col
 
     return (
         F.when(unit.startswith("ip:"), F.concat_ws(".", *octets))
-        .when(unit.startswith("given_m:"), _by_script(text, lambda script: _pick(GIVEN[script, "m"], digit[0])))
-        .when(unit.startswith("given_f:"), _by_script(text, lambda script: _pick(GIVEN[script, "f"], digit[0])))
+        .when(unit.startswith("given_m:"), given("m"))
+        .when(unit.startswith("given_f:"), given("f"))
         .when(unit.startswith("family:"), _by_script(text, surname))
         .otherwise(_let(_reshaped(text, noise), shaped))
     )
@@ -184,9 +192,8 @@ def colliding(units: DataFrame, secret: str) -> DataFrame:
     """(unit, attempt) of the units whose first surrogate is taken.
 
     A surrogate is taken if it is itself an entity in the texts, or that of a smaller unit.
-    Given names are few and may coincide: surnames tell people apart.
     """
-    tried = materialize(units.filter(~F.col("unit").startswith("given_")).withColumn("attempt", F.lit(0)), "units")
+    tried = materialize(units.withColumn("attempt", F.lit(0)), "units")
     real = F.regexp_replace("unit", "^[a-z_]+:", "")
     entities = tried.select(real.alias("surrogate")).distinct()
     while True:
@@ -237,14 +244,25 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
 
         return F.coalesce(_let(unit_of(entity), keep_head), entity, F.lit(""))
 
-    between = F.split(text, ENTITIES, -1)
-    new = F.array_join(F.flatten(F.zip_with(between, known, lambda part, entity: F.array(part, replaced(entity)))), "")
-    new = F.when(F.size(known) > 0, new).otherwise(F.col(text))
+    # All names change in one pass over what was written, so no stand-in is taken for a name.
+    words = F.transform("_names", lambda unit: F.regexp_replace(unit, "^[a-z_]+:", ""))
+    by_length = F.sort_array(F.transform(words, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))), asc=False)
+    longest = F.array_join(F.transform(by_length, lambda x: x["word"]), "|")
+    names = F.struct(
+        words.alias("words"),
+        F.transform("_names", stand_in).alias("new"),
+        F.concat(F.lit(r"(?<!\p{L})(?:"), longest, F.lit(r")(?!\p{L})")).alias("pattern"),
+    )
+
+    def renamed(part: Column, names: Column) -> Column:
+        found = F.regexp_extract_all(part, names["pattern"], F.lit(0))
+        new = F.transform(found, lambda word: F.element_at(names["new"], F.array_position(names["words"], word).cast("int")))
+        return F.array_join(F.flatten(F.zip_with(F.split(part, names["pattern"], -1), new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
 
-    def rename(written: Column, unit: Column) -> Column:
-        word = F.concat(F.lit(r"(?<!\p{L})"), F.regexp_replace(unit, "^[a-z_]+:", ""), F.lit(r"(?!\p{L})"))
-        return F.regexp_replace(written, word, stand_in(unit))
+    between = F.when(F.size(known) > 0, F.split(text, ENTITIES, -1)).otherwise(F.array(text))
+    between = F.when(F.size("_names") > 0, _let(names, lambda x: F.transform(between, lambda part: renamed(part, x)))).otherwise(between)
+    new = F.array_join(F.flatten(F.zip_with(between, known, lambda part, entity: F.array(part, replaced(entity)))), "")
+    new = F.when((F.size(known) > 0) | (F.size("_names") > 0), new).otherwise(F.col(text))
 
-    new = F.when(F.size("_names") > 0, F.aggregate("_names", new, rename)).otherwise(new)
     kinds = F.transform("_units", lambda u: F.substring_index(u, ":", 1))
     return found.withColumns({text: new, "replaced": kinds}).select(*docs.drop("replaced").columns, "replaced")

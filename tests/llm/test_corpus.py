@@ -213,6 +213,18 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len({a for a, _ in many}) == 26 and len({b for _, b in many}) == 300
 
 
+def test_people_stay_apart(spark):
+    # Made-up people: 60 given names with one surname, and names that are stand-ins themselves.
+    names = [f"{a}{b}{c}o" for a in "BDFGK" for b in "aeiu" for c in "lnr"] + surrogates.GIVEN["latin", "m"].split()
+    rows = [(k, f"Mr. {name} Smith, {name}.") for k, name in enumerate(names)]
+    rows.append((99, ", ".join(f"Mr. {name} Smith" for name in names)))
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    people = re.findall(r"Mr\. (\w+) (\w+)", new.pop(99))
+    assert len({given for given, _ in people}) == len(names) and len({family for _, family in people}) == 1
+    assert not {given for given, _ in people} & set(names)
+    assert [new[k] for k in range(len(names))] == [f"Mr. {given} {family}, {given}." for given, family in people]
+
+
 def test_token_totals_follow_signed_changes(spark, odd):
     store = tempfile.mkdtemp(dir="/tmp") + "/store"
     columns = "change string, doc_id long, text string, source string, lang string"
