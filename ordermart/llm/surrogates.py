@@ -1,8 +1,9 @@
 """Replace personal data by surrogates: stand-ins of the same kind and form.
 
 The same entity gets the same surrogate everywhere, different entities get different ones, and
-no surrogate is an entity that the texts hold.  Surrogates are drawn with a secret key, so
-nobody without it can tell what they stand for.
+no surrogate is an entity that the texts hold, except where the texts hold so many numbers of one
+form that too few others are left: these are permuted among all numbers of that form, real ones
+included.  Surrogates are drawn with a secret key, so nobody without it can tell what they stand for.
 """
 
 from collections.abc import Callable
@@ -55,6 +56,10 @@ SYLLABLES = {
     "greek": "βα δελ φι γορ θυμ ζακ κα λιν μο νερ πολ ρι σεν ταβ ουλ ξε",
 }
 HEX = "0123456789abcdef"
+# A form is crowded if the texts hold more than one in so many of its possible surrogates.
+CROWDED = 8
+# How often a permutation changes each place.
+PASSES = 4
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -124,13 +129,71 @@ def unit_of(entity: Column) -> Column:
 
 
 def surrogate(unit: Column, attempt: Column, secret: str) -> Column:
-    """A stand-in for ``unit``; another ``attempt`` gives another one."""
+    """A stand-in for ``unit``; another ``attempt`` gives another one, a negative one that of a permutation."""
     seed = F.concat_ws("\x1f", F.lit(secret), unit, attempt.cast("string"))
     drawn = F.struct(
         F.regexp_replace(unit, "^[a-z_]+:", "").alias("text"),
         F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("+")), 256)).alias("noise"),
     )
-    return _let(drawn, lambda x: _stand_in(unit, x["text"], x["noise"], attempt))
+    other = _let(drawn, lambda x: _stand_in(unit, x["text"], x["noise"], attempt))
+    return F.when(attempt < 0, _permuted(unit, secret)).otherwise(other)
+
+
+def _permuted(unit: Column, secret: str) -> Column:
+    """``unit``'s image under a keyed permutation of everything of its kind and form.
+
+    One place after the other is shifted by a hash of all the others, which can be undone.
+    """
+    text = F.regexp_replace(unit, "^[a-z_]+:", "")
+    ip, card = unit.startswith("ip:"), unit.startswith("card:")
+    # A card's last digit follows from the others.
+    text = F.when(card, F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    places = F.when(ip, F.split(text, r"\.")).otherwise(F.split(text, ""))
+
+    def place(char: Column) -> Column:
+        first = F.when(char.rlike("^[a-z]$"), 97).when(char.rlike("^[A-Z]$"), 65)
+        number = char.rlike("^[0-9]+$")
+        return F.struct(
+            char.alias("char"),
+            first.alias("first"),
+            F.when(ip, 256).when(number, 10).when(first.isNotNull(), 26).otherwise(1).alias("size"),
+            F.when(number, char.try_cast("int")).when(first.isNotNull(), F.ascii(char) - first).otherwise(0).alias("value"),
+        )
+
+    def shift(places: Column) -> Column:
+        def step(values: Column, n: Column) -> Column:
+            at = n % F.size(places)
+            others = F.array_join(F.transform(values, lambda v, k: F.when(k == at, "").otherwise(v.cast("string"))), ",")
+            seed = F.concat_ws("\x1f", F.lit(secret), F.substring_index(unit, ":", 1), n.cast("string"), others)
+            by = F.conv(F.substring(F.sha2(seed, 256), 1, 12), 16, 10).cast("long")
+            moved = lambda v, k: F.when(k == at, F.pmod(v + by, F.get(places, at)["size"]).cast("int")).otherwise(v)
+            return F.transform(values, moved)
+
+        values = F.aggregate(F.sequence(F.lit(0), PASSES * F.size(places) - 1), F.transform(places, lambda p: p["value"]), step)
+        written = F.zip_with(
+            places,
+            values,
+            lambda p, v: F.when(p["first"].isNotNull(), F.char(p["first"] + v)).when(p["size"] > 1, v.cast("string")).otherwise(p["char"]),
+        )
+        return F.when(ip, F.array_join(written, ".")).otherwise(F.array_join(written, ""))
+
+    made = _let(F.transform(places, place), shift)
+    return F.when(card, _let(made, _with_check_digit)).otherwise(made)
+
+
+def crowded(units: DataFrame) -> DataFrame:
+    """The units of fixed length whose form has too few surrogates for all of them; column: unit."""
+    text = F.regexp_replace("unit", "^[a-z_]+:", "")
+    form = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "[0-9]", "0"), "[a-z]", "a"), "[A-Z]", "A")
+    ip = F.col("unit").startswith("ip:")
+    letters = F.when(text.rlike("^[0-9a-f]+$"), 6.0).otherwise(16.0)
+    many = F.pow(F.lit(10.0), F.length(F.regexp_replace(text, "[^0-9]", ""))) * F.pow(letters, F.length(F.regexp_replace(text, "[^A-Za-z]", "")))
+    # A phone number's first digit is 2 or more; a card's first digit stays and its last one follows.
+    many = F.when(ip, 254.0**4).when(F.col("unit").startswith("phone:"), many * 0.8).when(F.col("unit").startswith("card:"), many / 100).otherwise(many)
+    fixed = units.filter(~F.col("unit").rlike("^(email|given_m|given_f|family):"))
+    fixed = fixed.select("unit", F.when(ip, "ip").otherwise(form).alias("form"), many.alias("many"))
+    full = fixed.groupBy("form").agg(F.count("*").alias("n"), F.min("many").alias("many")).filter(F.col("n") * CROWDED > F.col("many"))
+    return fixed.join(broadcast_if_small(materialize(full.select("form"), "forms")), "form").select("unit")
 
 
 def _stand_in(unit: Column, text: Column, noise: Column, attempt: Column) -> Column:
@@ -192,10 +255,14 @@ def colliding(units: DataFrame, secret: str) -> DataFrame:
     """(unit, attempt) of the units whose first surrogate is taken.
 
     A surrogate is taken if it is itself an entity in the texts, or that of a smaller unit.
+    Units of a crowded form have the attempt -1: their permutation takes no surrogate twice.
     """
     tried = materialize(units.withColumn("attempt", F.lit(0)), "units")
     real = F.regexp_replace("unit", "^[a-z_]+:", "")
     entities = tried.select(real.alias("surrogate")).distinct()
+    permuted = materialize(crowded(tried).withColumn("attempt", F.lit(-1)), "permuted")
+    if not permuted.isEmpty():
+        tried = materialize(tried.join(permuted.select("unit"), "unit", "left_anti"), "units")
     while True:
         drawn = tried.withColumn("surrogate", surrogate(F.col("unit"), F.col("attempt"), secret))
         # One surrogate is settled for the unit that has tried longest, then for the smallest one.
@@ -203,7 +270,7 @@ def colliding(units: DataFrame, secret: str) -> DataFrame:
         taken = owners.join(entities.withColumn("real", F.lit(True)), "surrogate", "left").filter("n > 1 OR real")
         taken = materialize(taken.select("surrogate", F.when(F.col("real").isNull(), F.col("owner")).alias("owner")), "taken")
         if taken.isEmpty():
-            return tried.filter("attempt > 0")
+            return tried.filter("attempt > 0").unionByName(permuted)
         lost = F.col("taken") & ~F.col("unit").eqNullSafe(F.col("owner"))
         again = drawn.join(broadcast_if_small(taken.withColumn("taken", F.lit(True))), "surrogate", "left")
         tried = materialize(again.select("unit", (F.col("attempt") + F.coalesce(lost, F.lit(False)).cast("int")).alias("attempt")), "units")

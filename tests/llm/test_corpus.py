@@ -225,6 +225,23 @@ def test_people_stay_apart(spark):
     assert [new[k] for k in range(len(names))] == [f"Mr. {given} {family}, {given}." for given, family in people]
 
 
+def test_crowded_forms_are_permuted(spark):
+    # Made-up numbers: 6000 of the 10,000 of one form, and a masked password, which has no other form.
+    rows = [(k, f"+49 {k // 100:02d} {k % 100:02d}") for k in range(6000)] + [(9999, "password=________")]
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert new.pop(9999) == "password=________"
+    assert len(set(new.values())) == 6000 and all(re.fullmatch(r"\+49 \d\d \d\d", text) for text in new.values())
+    assert sum(new[k] == text for k, text in rows[:-1]) < 20
+    units = [f"ip:10.0.{k // 256}.{k % 256}" for k in range(2000)] + [f"secret:aB-{k:04d}" for k in range(2000)] + ["card:4111 1111 1111 1111"]
+    made = spark.createDataFrame([(u,) for u in units], "unit string")
+    made = [r[0] for r in made.select(surrogates.surrogate(F.col("unit"), F.lit(-1), "key")).collect()]
+    assert len(set(made)) == len(units)
+    assert all(max(map(int, ip.split("."))) < 256 for ip in made[:2000])
+    assert all(re.fullmatch(r"[a-z][A-Z]-\d{4}", text) for text in made[2000:4000])
+    digits = [int(d) for d in reversed(made[-1].replace(" ", ""))]
+    assert len(digits) == 16 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
 def test_token_totals_follow_signed_changes(spark, odd):
     store = tempfile.mkdtemp(dir="/tmp") + "/store"
     columns = "change string, doc_id long, text string, source string, lang string"
