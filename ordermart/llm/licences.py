@@ -63,8 +63,6 @@ NOTICES = (
 )
 # Empty places between documents.
 GAP = 64
-# How many of a notice's rarest words are looked up: the others are only compared.
-ANCHORS = 3
 
 
 @dataclass
@@ -126,17 +124,19 @@ def _occurrences(template: _Template, word: np.ndarray, place: np.ndarray, rarit
     """
     keys = (word.astype(np.int64) << 40) + place
     first = np.searchsorted(word, np.arange(len(rarity) + 1))
-    starts = [np.zeros(0, np.int64)]
-    anchors = 1 if template.notice.share == 1 else ANCHORS
-    for at in np.argsort(-rarity[template.words], kind="stable")[:anchors]:
-        number = template.words[at]
-        starts.append(place[first[number] : first[number + 1]] - at)
-    start = np.unique(np.concatenate(starts))
-    wanted = (template.words.astype(np.int64) << 40) + start[:, None] + np.arange(len(template.words))
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    there = keys[at] == wanted if len(keys) else np.zeros(wanted.shape, bool)
-    share = there.mean(axis=1)
-    ok = (share >= template.notice.share) & there[:, template.needed].all(axis=1)
+    # The phrase must stand in place, so its rarest word leads to every occurrence.
+    at = template.needed[np.argmax(rarity[template.words[template.needed]])]
+    number = template.words[at]
+    start = place[first[number] : first[number + 1]].astype(np.int64) - at
+
+    def stands(k: int) -> np.ndarray:
+        wanted = (int(template.words[k]) << 40) + start + k
+        return keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+
+    for k in template.needed:
+        start = start[stands(k)]
+    share = sum(map(stands, range(len(template.words))), np.zeros(len(start))) / len(template.words)
+    ok = share >= template.notice.share
     return start[ok], share[ok]
 
 
@@ -155,7 +155,7 @@ def scan_licences(
     that stand in place, 0 without one).  Null and empty texts have no words; repeated rows
     are scanned each.
 
-    A notice is looked up by its rarest words, as counted over all documents.
+    A notice is looked up by the rarest word of its phrase, as counted over all documents.
     """
     ship_package(docs.sparkSession)
     notices = (*base, *more)

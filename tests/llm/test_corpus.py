@@ -101,6 +101,12 @@ def test_similar_texts_equal_all_pairs(spark, odd):
     assert kept[0] == 0 and 1 not in kept and 2 not in kept and {5, 6, 7} <= set(kept) and len(kept) == len(set(kept))
 
 
+def test_a_notice_is_found_without_its_rarest_words(spark):
+    text = "x is hereby granted free of charge to any y z a copy of this software and associated documentation files"
+    rows = licences.scan_licences(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect()
+    assert [(r.labels, r.score) for r in rows] == [("mit", 17 / 20)] * 2
+
+
 def test_unrelated_texts_under_one_id_keep_a_document_each(spark):
     other = " ".join(f"w{k}" for k in range(60))
     lone = " ".join(f"v{k}" for k in range(60))
