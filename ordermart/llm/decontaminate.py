@@ -114,7 +114,9 @@ class Segment:
         """Whether the word stands within ``slack`` of the place."""
         key = (term << 32) + place
         at = np.searchsorted(self.keys, key - slack)
-        return self.keys[np.minimum(at, len(self.keys) - 1)] - key <= slack if len(self.keys) else np.zeros(len(key), bool)
+        if not len(self.keys):
+            return np.zeros(len(key), bool)
+        return (at < len(self.keys)) & (self.keys[np.minimum(at, len(self.keys) - 1)] - key <= slack)
 
     def find(self, passages: Passages, slack: int) -> tuple[np.ndarray, np.ndarray]:
         """Windows that occur, and where they start; each word may be off its place by ``slack``."""

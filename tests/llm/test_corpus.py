@@ -61,6 +61,14 @@ def test_contamination_equals_a_plain_search(spark, odd):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in want if not r[4]}
 
 
+def test_words_in_reverse_order_are_no_match(spark):
+    for item, text in (("old mills", "mills old"), ("mills old", "old mills")):
+        found = decontaminate.contamination(
+            spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+        ).first()
+        assert (found.n_hit, found.items, found.contaminated) == (0, [], False)
+
+
 def test_a_changed_place_is_a_near_match_only(spark):
     words = PROSE.split()
     moved = " ".join([*words[:5], "very", *words[5:]])
