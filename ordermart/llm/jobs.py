@@ -9,7 +9,19 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontaminate, language, licences, ngram_join, packing, quality, sharding, surrogates, vector_search
+from ordermart.llm import (
+    decontaminate,
+    language,
+    licences,
+    ngram_join,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    surrogates,
+    token_alignment,
+    vector_search,
+)
 from ordermart.sources.tables import read_table
 
 SURROGATE_KEY = "spark.ordermart.surrogate.key"
@@ -86,3 +98,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near copies it belongs to."""
+    return simhash.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))

@@ -9,6 +9,7 @@ only where the ends part is the text walked token by token, after which the shif
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from re import compile as pattern
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +25,35 @@ from ordermart.operators.sizing import broadcast_if_small
 from ordermart.session import ship_package
 
 PIECES = "piece_bpe_32k"
-# The piece tokenizer gets longer texts in stretches of so many characters.
-STRETCH = 1 << 18
+# The piece tokenizer gets longer texts in stretches of at least so many characters.
+STRETCH = 1 << 16
+_SINGLE_SPACE = pattern(r"(?<=[^ ]) (?=[^ ])")
 
 
-def match_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """Indexes of all pairs of tokens that share bytes, in text order, from the tokens' ends.
+def match_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """All pairs of tokens that share bytes, in text order, from where the tokens end.
 
-    Both lists grow and have the same last value; no token is empty.
+    They come as runs: first index in ``a``, first index in ``b``, and for how many tokens
+    both go on together.  Both lists grow and have the same last value; no token is empty.
     """
-    left, right = [], []
+    left, right, length = [], [], []
     i = j = 0
     while i < len(a):
-        start, step = i, 1
-        while i < len(a) and a[i : i + step] == b[j : j + step]:
+        start, step = i, 2
+        while a[i : i + step] == b[j : j + step] and i < len(a):
             i, j, step = i + step, j + step, 2 * step
         while step > 1:
             step //= 2
-            if i < len(a) and a[i : i + step] == b[j : j + step]:
+            if a[i : i + step] == b[j : j + step]:
                 i, j = i + step, j + step
-        i, j = min(i, len(a)), min(j, len(b))
-        left += range(start, i)
-        right += range(start + j - i, j)
+        if i > start:
+            left.append(start)
+            right.append(start + j - i)
+            length.append(min(i, len(a)) - start)
         while i < len(a):
             left.append(i)
             right.append(j)
+            length.append(1)
             if a[i] < b[j]:
                 i += 1
             elif a[i] > b[j]:
@@ -56,7 +61,7 @@ def match_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
             else:
                 i, j = i + 1, j + 1
                 break
-    return left, right
+    return left, right, length
 
 
 @lru_cache
@@ -71,16 +76,12 @@ def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes
 
 def piece_ids(text: str, model: sentencepiece.SentencePieceProcessor, stretch: int = STRETCH) -> list[int]:
     """The text's ids.  No piece goes on from a word into the next space, so a long text is cut
-    before a space, which the tokenizer puts back in front of what follows."""
+    before a single space, which the tokenizer puts back in front of what follows.  Only texts
+    with the mark that pieces have for a space can get other ids; their bytes never match."""
     ids, low = [], 0
-    while low + stretch < len(text):
-        cut = text.find(" ", low + stretch)
-        while cut > 0 and text[cut - 1] == " ":
-            cut = text.find(" ", cut + 1)
-        if cut < 0 or cut + 1 == len(text):
-            break
-        ids += model.encode(text[low:cut])
-        low = cut + 1
+    while single := _SINGLE_SPACE.search(text, low + stretch):
+        ids += model.encode(text[low : single.start()])
+        low = single.end()
     return ids + model.encode(text[low:])
 
 
@@ -121,17 +122,18 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", folde
         width_a = np.array([len(words.decode_single_token_bytes(k)) for k in range(words.n_vocab)])
         width_b = np.array([len(piece) for piece in spelled])
         texts_of = _group_texts(len(width_a), len(width_b))
-        none = np.zeros(0, np.int64)
 
         def one(own: str | None) -> tuple[int, int, int, str, np.ndarray]:
-            whole = f" {own}".encode() if own else b""
-            a = np.asarray(words.encode_to_numpy(f" {own}", disallowed_special=()), np.int64) if own else none
+            whole = f" {own}" if own else ""
             b = piece_ids(own, model) if own else []
-            if not own or b"".join([spelled[k] for k in b]) != whole or words.decode_bytes(a.tolist()) != whole:
-                return 0, 0, 0, "", none
-            b = np.array(b, np.int64)
+            # The byte-level vocabulary spells every text; the other one may change white space.
+            if b"".join([spelled[k] for k in b]) != whole.encode() or not own:
+                return 0, 0, 0, "", np.zeros(0, np.int64)
+            a, b = words.encode_to_numpy(whole, disallowed_special=()).astype(np.int64), np.array(b)
             ends_a, ends_b = np.cumsum(width_a[a]), np.cumsum(width_b[b])
-            left, right = map(np.array, match_ends(ends_a.tolist(), ends_b.tolist()))
+            first_a, first_b, length = map(np.array, match_ends(ends_a.tolist(), ends_b.tolist()))
+            within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+            left, right = np.repeat(first_a, length) + within, np.repeat(first_b, length) + within
             closes = ends_a[left] == ends_b[right]
             last_a, last_b = left[closes], right[closes]
             # In the text of the groups, A's tokens stand after B's of all groups before, and
