@@ -168,18 +168,21 @@ def weigh_links(aligned: DataFrame, size_b: int = 32_000) -> DataFrame:
     is the number of the row's links whose count is the highest of their B id, ties included;
     ``count_sum`` adds up the counts of the row's links.  ``size_b`` is the size of B.
     """
-    stored = materialize(aligned.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("own")), "aligned")
-    single = stored.select("row", F.explode("own.links").alias("pair"))
+    names = [name for name in aligned.columns if name != "links"]
+    stored = aligned.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{name}`") for name in names]).alias("own"), "links"
+    )
+    stored = materialize(stored.withColumn("n_links", F.size("links").cast("long")), "aligned")
+    single = stored.select("row", F.explode("links").alias("pair"))
     counts = materialize(single.groupBy("pair").agg(F.count("*").alias("n")), "pairs").withColumn("b", F.col("pair") % size_b)
     # One row per id of B at most.
     highest = F.broadcast(counts.groupBy("b").agg(F.max("n").alias("highest")))
     rated = counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("highest")).cast("long").alias("best"))
     sums = single.join(broadcast_if_small(rated), "pair").groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    own = [F.col(f"own.`{name}`") for name in aligned.columns if name != "links"]
     zero = F.lit(0).cast("long")
     return stored.join(sums, "row", "left").select(
-        *own,
-        F.size("own.links").cast("long").alias("n_links"),
+        *[F.col(f"own.`{name}`") for name in names],
+        "n_links",
         F.coalesce("n_best", zero).alias("n_best"),
         F.coalesce("count_sum", zero).alias("count_sum"),
     )
