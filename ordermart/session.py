@@ -38,9 +38,14 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 _SHIPPED: set[str] = set()
 
+# Rows go to Python workers in batches of a number of rows; long texts need a bound in bytes, too.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES_DEFAULT = "4m"
+
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+    """Make this package importable by Python workers on every executor, and keep the batches
+    that they are sent small unless the session sets a size of its own.
 
     Jobs that run Python on executors (pandas UDFs) need the package there.  When
     it is not installed cluster-wide, it is zipped in memory, written once (named
@@ -52,6 +57,8 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, BATCH_BYTES_DEFAULT)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
