@@ -54,14 +54,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a fifth of the labelled ones is held out to measure accuracy."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _held_out(F.col("doc_id")).alias("held_out"))
     learned = language.train(docs.filter("NOT held_out").select("text", "lang"))
-    return language.identify(docs, learned).select("doc_id", "held_out", "lang_pred", "score")
+    return language.identify(docs, learned, keep=("doc_id", "held_out")).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity of every document, and whether it is accepted."""
     docs = read_table(spark, data_dir, "documents")
     model = quality.train(docs, read_table(spark, data_dir, "labels"))
-    return quality.score(docs, model).select("doc_id", "quality", "toxic", "accepted")
+    return quality.score(docs, model, keep=("doc_id",)).select("doc_id", "quality", "toxic", "accepted")
 
 
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

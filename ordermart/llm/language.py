@@ -179,9 +179,14 @@ def train(
     return learn(_agreeing(texts)) if texts else None
 
 
-def identify(docs: DataFrame, languages: Languages | None, text: str = "text") -> DataFrame:
+def identify(
+    docs: DataFrame, languages: Languages | None, text: str = "text", keep: tuple[str, ...] | None = None
+) -> DataFrame:
     """``docs`` with lang_pred and score for every whole text.
 
+    A phrase ends at the latest after 2,048 letters, so that much longer texts have a few more.
+    ``keep`` names the columns of ``docs`` that are wanted back, by default all of them.
+
     ``score`` is the winner's lead: the runner-up's share of both languages' bits, so one
     half is a tie (the first name in the alphabet then wins) and more is surer.  A text that
     is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
@@ -190,18 +195,23 @@ def identify(docs: DataFrame, languages: Languages | None, text: str = "text") -
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(languages)
     rest = docs.drop("lang_pred", "score")
+    text_at = rest.columns.index(text)
+    returned = [k for k, name in enumerate(rest.columns) if keep is None or name in keep]
     fields = T.StructType(
-        [*rest.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+        [
+            *[rest.schema.fields[k] for k in returned],
+            T.StructField("lang_pred", T.StringType()),
+            T.StructField("score", T.DoubleType()),
+        ]
     )
-    width = len(rest.columns)
 
     def has_letter(value: pa.Scalar) -> bool:
         return any(map(str.isalpha, value.as_py() or ""))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = model.value
-        for batch in text_slices(batches, width):
-            texts = batch.column(width)
+        for batch in text_slices(batches, text_at):
+            texts = batch.column(text_at)
             letters, bounds = letters_of(texts)
             inside = np.concatenate([[0], np.cumsum((letters > 0x60) & (letters < 0x7B))])[bounds]
             known = np.diff(inside) > 0
@@ -216,7 +226,7 @@ def identify(docs: DataFrame, languages: Languages | None, text: str = "text") -
                 second = ranked[:, 1] if ranked.shape[1] > 1 else 2 * ranked[:, 0]
                 score = np.where(known, second / np.maximum(ranked[:, 0] + second, 1e-9), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:width], pa.array(names, pa.string()), pa.array(score)], names=fields.names
+                [*[batch.column(k) for k in returned], pa.array(names, pa.string()), pa.array(score)], names=fields.names
             )
 
-    return rest.select("*", F.col(text).alias("_text")).mapInArrow(predict, fields)
+    return rest.mapInArrow(predict, fields)

@@ -240,9 +240,16 @@ def train(
     return co_train(words, np.stack(found["style"]), np.stack(found["metadata"]), y)
 
 
-def score(docs: DataFrame, model: QualityModel | None, metadata: tuple[str, ...] = ("source", "lang", "n_chars")) -> DataFrame:
+def score(
+    docs: DataFrame,
+    model: QualityModel | None,
+    metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
+    keep: tuple[str, ...] | None = None,
+) -> DataFrame:
     """``docs`` with quality (probability of good prose), toxic (of toxic words) and accepted.
 
+    ``keep`` names the columns of ``docs`` that are wanted back, by default all of them.
+
     A document is accepted unless low quality and toxicity together are likelier than not.
     Null texts count as empty; without a model every document is accepted with null scores.
     Existing columns of those names are replaced.
@@ -251,13 +258,15 @@ def score(docs: DataFrame, model: QualityModel | None, metadata: tuple[str, ...]
     rest = docs.drop("quality", "toxic", "accepted")
     if model is None:
         none = F.lit(None).cast("double")
+        rest = rest.select(*(keep or rest.columns))
         return rest.withColumns({"quality": none, "toxic": none, "accepted": F.lit(True)})
     learned = docs.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in metadata if c in docs.columns]
-    width = len(rest.columns)
+    text_at = rest.columns.index("text")
+    views = [rest.columns.index(c) for c in metadata if c in rest.columns]
+    returned = [k for k, name in enumerate(rest.columns) if keep is None or name in keep]
     fields = T.StructType(
         [
-            *rest.schema.fields,
+            *[rest.schema.fields[k] for k in returned],
             T.StructField("quality", T.DoubleType()),
             T.StructField("toxic", T.DoubleType()),
             T.StructField("accepted", T.BooleanType()),
@@ -265,14 +274,15 @@ def score(docs: DataFrame, model: QualityModel | None, metadata: tuple[str, ...]
     )
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, width):
-            words, bounds = word_hashes(batch.column(width))
-            text = np.hstack([text_style(batch.column(width), words, bounds), _presence(learned.value.words, words, bounds)])
-            view = _metadata(batch.columns[width + 1 :]) if columns else np.zeros((len(text), 1))
+        for batch in text_slices(batches, text_at):
+            texts = batch.column(text_at)
+            words, bounds = word_hashes(texts)
+            text = np.hstack([text_style(texts, words, bounds), _presence(learned.value.words, words, bounds)])
+            view = _metadata([batch.column(k) for k in views]) if views else np.zeros((len(text), 1))
             p = learned.value.probability(text, view)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:width], pa.array(1 - p[:, LOW]), pa.array(p[:, TOXIC]), pa.array(p[:, GOOD] >= 0.5)],
+                [*[batch.column(k) for k in returned], pa.array(1 - p[:, LOW]), pa.array(p[:, TOXIC]), pa.array(p[:, GOOD] >= 0.5)],
                 names=fields.names,
             )
 
-    return rest.select("*", F.col("text").alias("_text"), *(docs[c].alias(f"_{c}") for c in columns)).mapInArrow(predict, fields)
+    return rest.mapInArrow(predict, fields)
