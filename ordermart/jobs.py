@@ -12,11 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators.materialize import discard, materialize
 from ordermart.operators.publish import publish_table
 from ordermart.plans import checks as checks_plan
-from ordermart.plans import analytics, backfill, catalogue, marts, quality, refresh, silver, synthetic
+from ordermart.plans import (
+    affinity,
+    analytics,
+    backfill,
+    catalogue,
+    drift,
+    history,
+    marts,
+    pricing,
+    quality,
+    recovery,
+    refresh,
+    retention,
+    silver,
+    synthetic,
+)
 from ordermart.session import DEFAULT_DATABASE, shared_dir
 from ordermart.sources import csv_snapshot, jdbc
 from ordermart.sources import landing as landing_src
-from ordermart.sources.tables import read_bronze, read_catalogue, read_landing
+from ordermart.sources.tables import read_bronze, read_catalogue, read_landing, read_table
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming.landing import HISTORY_SCHEMA, QUARANTINE_SCHEMA, start_landing_ingest
 from ordermart.streaming.rejections import start_rejected_counts
@@ -496,6 +511,55 @@ def backfill_snapshot_history(
     )
 
 
+def snapshot_mart_history(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Silver and the four marts of every landed snapshot, kept side by side; returns their
+    sizes and totals.  Snapshots built earlier are left as they were.  The history defaults to
+    one per source in the shared folder; ``plans.history`` reads its tables."""
+    root = history_dir or shared_dir(spark, "mart_history", STATE_LAYOUT, _source_key(data_dir))
+    return history.update_history(spark, read_landing(spark, data_dir), root)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each snapshot's mix of values differs from that of the one before."""
+    return drift.snapshot_drift(read_landing(spark, data_dir))
+
+
+def snapshot_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part files whose header is not the expected one, and what differs."""
+    return drift.snapshot_header_drift(read_landing(spark, data_dir))
+
+
+def recover_rejected_orders(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Rejected orders that can be mended, written to the ``recovered_orders`` table."""
+    found = recovery.recovered_orders(read_bronze(spark, data_dir), read_catalogue(spark, data_dir))
+    return spark.table(publish_table(spark, "recovered_orders", found, database))
+
+
+# ---- customers and prices -----------------------------------------------------------
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought by the same customers, with their lift."""
+    return affinity.product_affinity(_silver(spark, data_dir))
+
+
+def customer_repurchase_probability(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """How likely each customer is to order within 30 days of ``as_of``."""
+    stored = materialize(_silver(spark, data_dir).select("customer_name", "order_date"), "orders")
+    return retention.repurchase_probability(stored, as_of)
+
+
+def order_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list price in force at the moment of each order."""
+    orders = silver.dedup_orders(read_bronze(spark, data_dir))
+    return pricing.order_list_prices(orders, read_table(spark, data_dir, "price_changes"))
+
+
+def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by region, category and month with all subtotals."""
+    return marts.revenue_subtotals(_silver(spark, data_dir))
+
+
 # ---- streaming --------------------------------------------------------------------
 
 

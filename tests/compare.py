@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("bronze_orders", "landing_records", "product_catalogue")
+TABLES = ("bronze_orders", "landing_records", "product_catalogue", "price_changes")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.date()
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     return v
 
 

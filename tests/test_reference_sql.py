@@ -4,7 +4,7 @@ that SQL over the same Parquet tables."""
 import pytest
 
 from ordermart import jobs
-from ordermart.plans import analytics, catalogue, checks, marts, quality, refresh, silver
+from ordermart.plans import affinity, analytics, catalogue, checks, drift, marts, pricing, quality, recovery, refresh, silver
 from ordermart.sources import landing
 from tests.compare import assert_same
 
@@ -53,6 +53,11 @@ CASES = [
     ("enrich_products", jobs.enrich_products, catalogue.ENRICH_PRODUCTS_SQL, False),
     ("price_deviation_report", jobs.price_deviation_report, catalogue.PRICE_DEVIATION_REPORT_SQL, False),
     ("catalogue_gaps", jobs.catalogue_gaps, catalogue.CATALOGUE_GAPS_SQL, False),
+    ("snapshot_drift", jobs.snapshot_drift, drift.SNAPSHOT_DRIFT_SQL, False),
+    ("recover_rejected_orders", jobs.recover_rejected_orders, recovery.RECOVERED_ORDERS_SQL, False),
+    ("product_affinity", jobs.product_affinity, affinity.PRODUCT_AFFINITY_SQL, False),
+    ("order_list_prices", jobs.order_list_prices, pricing.ORDER_LIST_PRICES_SQL, False),
+    ("revenue_subtotals", jobs.revenue_subtotals, marts.REVENUE_SUBTOTALS_SQL, False),
 ]
 
 
@@ -64,7 +69,8 @@ def test_matches_reference_sql(spark, sf001, name, job, sql, ordered):
 @pytest.mark.parametrize(
     "name,job,sql,ordered",
     [c for c in CASES if c[0] in {"stg_sales", "revenue_by_region", "monthly_trends", "snapshot_inventory",
-                                  "duplicate_order_report", "customer_recency_frequency", "check_suite"}],
+                                  "duplicate_order_report", "customer_recency_frequency", "check_suite", "snapshot_drift",
+                                  "recover_rejected_orders", "product_affinity", "order_list_prices", "revenue_subtotals"}],
     ids=lambda c: c if isinstance(c, str) else None,
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql, ordered):
