@@ -1,5 +1,7 @@
 """Number handling: decimal rounding as the warehouse does it, and numeric text checks."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,9 +54,9 @@ def double_or_fail(text: Column, name: str) -> Column:
     ).otherwise(F.raise_error(F.concat(F.lit(f"invalid number in {name}: "), text)))
 
 
-# Money is summed as a decimal so totals do not depend on summation order: a double
+# Money is summed exactly so that totals do not depend on summation order: a double
 # sum changes in its last bits with partitioning, which flips ties in rankings and
-# values that sit on a rounding boundary.  The result is converted back to double once.
+# values that sit on a rounding boundary.  The result is converted to double once.
 MONEY = "decimal(38,12)"
 
 
@@ -64,14 +66,32 @@ def exact_money(amount: Column) -> Column:
     return F.when(F.abs(exact.cast("double") - amount) <= F.abs(amount) * 1e-9, exact)
 
 
+# Amounts from here on, and smaller ones that twelve decimals don't hold, make a sum inexact.
+TOO_LARGE, TOO_SMALL = 1e15, 1e-4
+
+
 def money_sum(c) -> Column:
-    """The exact sum of a group's amounts; the plain double sum where one of them is NaN,
-    infinite, or too large or too small to be held as a decimal."""
+    """A group's sum, the same in every order; the plain double sum where an amount is NaN,
+    infinite, or too large or too small for the parts below.
+
+    Adding decimals is slow, so an amount is cut into whole units, ten-thousandths and, where
+    something is left, units of 1e-12.  Each part is a whole number and adds up exactly; the
+    three totals are put together as decimals once per group.
+    """
     c = F.col(c) if isinstance(c, str) else c
     amount = c.cast("double")
-    exact = exact_money(amount)
-    total = F.try_sum(exact).cast("double")
-    return F.when(F.count_if(amount.isNotNull() & exact.isNull()) == 0, F.coalesce(total, F.sum(amount))).otherwise(F.sum(amount))
+    whole = F.floor(amount)
+    fraction = F.rint((amount - whole) * 1e4)
+    left = amount - (whole + fraction / 1e4)
+    size = F.abs(amount)
+    fits = (size < TOO_LARGE) & ((size >= TOO_SMALL) | (left == 0))
+
+    def part(value: Column, places: int) -> Column:
+        unit = F.lit(Decimal(10) ** -places)
+        return (F.try_sum(F.when(fits, value.cast("bigint"))).cast("decimal(19,0)") * unit).cast(MONEY)
+
+    total = (part(whole, 0) + part(fraction, 4) + part(F.rint(left * 1e12), 12)).cast("double")
+    return F.when(F.count_if(~fits) == 0, F.coalesce(total, F.sum(amount))).otherwise(F.sum(amount))
 
 
 def money_avg(c) -> Column:

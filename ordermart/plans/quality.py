@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import day_of_text, is_valid_date_text
-from ordermart.functions.numbers import MONEY, money_sum
+from ordermart.functions.numbers import money_sum
 from ordermart.functions.predicates import is_valid_order
 from ordermart.functions.text import normal_name
 from ordermart.operators.materialize import materialize
@@ -330,7 +330,7 @@ def resolve_customers(silver: DataFrame) -> DataFrame:
     ship_package(silver.sparkSession)
     per_name = silver.groupBy("customer_name").agg(
         F.count("order_id").alias("orders"),
-        F.sum(F.col("total_amount").cast(MONEY)).alias("revenue"),
+        money_sum("total_amount").alias("revenue"),
         F.count("total_amount").alias("amounts"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("most_recent_order"),
@@ -344,8 +344,8 @@ def resolve_customers(silver: DataFrame) -> DataFrame:
         best.alias("customer_name"),
         F.count(F.lit(1)).alias("spellings"),
         F.sum("orders").cast("bigint").alias("total_orders"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
-        F.try_divide(F.sum("revenue").cast("double"), F.sum("amounts").cast("double")).alias(
+        money_sum("revenue").alias("total_revenue"),
+        F.try_divide(money_sum("revenue"), F.sum("amounts").cast("double")).alias(
             "avg_customer_orders_value"
         ),
         F.min("first_order").alias("first_order"),
