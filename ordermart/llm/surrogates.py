@@ -119,13 +119,30 @@ def kind_of(entity: Column) -> Column:
     )
 
 
+def body_of(entity: Column) -> Column:
+    """The part of a match of ``ENTITIES`` to replace: without what introduces a secret and
+    without a country's dialling code."""
+    head = rf"^(?:{_SECRET}(?!.*@)|A[KS]IA(?=[A-Z0-9]{{16}}$)|\+1(?=\d{{10}}$)|\+\d{{1,3}}(?=[ .(-]))"
+    return F.regexp_replace(entity, head, "")
+
+
 def unit_of(entity: Column) -> Column:
     """What a match of ``ENTITIES`` stands for: its kind, a colon and the part to replace.
 
-    What introduces a secret and a country's dialling code are not part of it.
+    Phone and card numbers are their digits alone, however they are written.
     """
-    head = rf"^(?:{_SECRET}(?!.*@)|A[KS]IA(?=[A-Z0-9]{{16}}$)|\+\d{{1,3}}(?=[ .(-]))"
-    return F.concat(kind_of(entity), F.lit(":"), F.regexp_replace(entity, head, ""))
+    kind, body = kind_of(entity), body_of(entity)
+    return F.concat(kind, F.lit(":"), F.when(kind.isin("phone", "card"), F.regexp_replace(body, r"\D", "")).otherwise(body))
+
+
+def _written_like(digits: Column, body: Column) -> Column:
+    """``digits`` with the spaces, brackets and marks of ``body``."""
+
+    def one(char: Column, k: Column) -> Column:
+        before = F.regexp_replace(F.substring(body, F.lit(1), k + 1), r"\D", "")
+        return F.when(char.between("0", "9"), F.substring(digits, F.length(before), F.lit(1))).otherwise(char)
+
+    return F.array_join(F.transform(F.split(body, ""), one), "")
 
 
 def surrogate(unit: Column, attempt: Column, secret: str) -> Column:
@@ -191,7 +208,7 @@ def crowded(units: DataFrame) -> DataFrame:
     # A phone number's first digit is 2 or more; a card's first digit stays and its last one follows.
     many = F.when(ip, 254.0**4).when(F.col("unit").startswith("phone:"), many * 0.8).when(F.col("unit").startswith("card:"), many / 100).otherwise(many)
     fixed = units.filter(~F.col("unit").rlike("^(email|given_m|given_f|family):"))
-    fixed = fixed.select("unit", F.when(ip, "ip").otherwise(form).alias("form"), many.alias("many"))
+    fixed = fixed.select("unit", F.when(ip, "ip").otherwise(F.concat(F.substring_index("unit", ":", 1), form)).alias("form"), many.alias("many"))
     full = fixed.groupBy("form").agg(F.count("*").alias("n"), F.min("many").alias("many")).filter(F.col("n") * CROWDED > F.col("many"))
     return fixed.join(broadcast_if_small(materialize(full.select("form"), "forms")), "form").select("unit")
 
@@ -254,17 +271,18 @@ def names_in(text: Column) -> Column:
 def colliding(units: DataFrame, secret: str) -> DataFrame:
     """(unit, attempt) of the units whose first surrogate is taken.
 
-    A surrogate is taken if it is itself an entity in the texts, or that of a smaller unit.
+    A surrogate is taken if it is itself an entity in the texts, or that of a smaller unit; names
+    are compared without regard to case.
     Units of a crowded form have the attempt -1: their permutation takes no surrogate twice.
     """
     tried = materialize(units.withColumn("attempt", F.lit(0)), "units")
     real = F.regexp_replace("unit", "^[a-z_]+:", "")
-    entities = tried.select(real.alias("surrogate")).distinct()
+    entities = tried.select(F.lower(real).alias("surrogate")).distinct()
     permuted = materialize(crowded(tried).withColumn("attempt", F.lit(-1)), "permuted")
     if not permuted.isEmpty():
         tried = materialize(tried.join(permuted.select("unit"), "unit", "left_anti"), "units")
     while True:
-        drawn = tried.withColumn("surrogate", surrogate(F.col("unit"), F.col("attempt"), secret))
+        drawn = tried.withColumn("surrogate", F.lower(surrogate(F.col("unit"), F.col("attempt"), secret)))
         # One surrogate is settled for the unit that has tried longest, then for the smallest one.
         owners = drawn.groupBy("surrogate").agg(F.count("*").alias("n"), F.min(F.struct(-F.col("attempt"), "unit"))["unit"].alias("owner"))
         taken = owners.join(entities.withColumn("real", F.lit(True)), "surrogate", "left").filter("n > 1 OR real")
@@ -280,56 +298,70 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
     """``docs`` with surrogates in ``text`` for e-mail and IP addresses, phone, card and national
     id numbers, passwords and access keys, and people's names.
 
-    A name is found where a title introduces it and then replaced in the whole text; given
-    names keep their gender and names their script.  Everything else in a text stays as it is;
+    A number is the same one whether it is written with spaces, marks, brackets or none, and with
+    or without a dialling code; its surrogate is written as it was found.  A name is found where a
+    title introduces it and then replaced in the whole text, also where it stands in capitals;
+    given names keep their gender and names their script.  Names that no title introduces are not
+    found.  Everything else in a text stays as it is;
     null and empty texts stay, too.  ``replaced`` (an existing column of that name goes) lists
     the kinds of the found entities in their order, names last.
     """
-    known = F.col("_found")
-    found = docs.drop("replaced").withColumns({"_found": entities_in(F.col(text)), "_names": names_in(F.col(text))})
-    units = F.concat(F.filter(F.transform("_found", unit_of), lambda u: u.isNotNull()), "_names")
-    found = found.withColumn("_units", F.coalesce(units, F.array().cast("array<string>")))
-    retries = colliding(found.filter(F.size("_units") > 0).select(F.explode("_units").alias("unit")).distinct(), secret)
+    columns = docs.drop("replaced").columns
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("own"))
+    text_of = F.col("own")[text]
+    found = found.withColumns({"entities": entities_in(text_of), "names": names_in(text_of)})
+    # A name in capitals is the same name.
+    people = F.transform("names", F.lower)
+    units = F.concat(F.filter(F.transform("entities", unit_of), lambda u: u.isNotNull()), people)
+    found = found.withColumn("units", F.coalesce(units, F.array().cast("array<string>")))
+    retries = colliding(found.filter(F.size("units") > 0).select(F.explode("units").alias("unit")).distinct(), secret)
 
     if retries.isEmpty():
-        found = found.withColumn("_attempts", F.lit(None).cast("map<string,int>"))
+        found = found.withColumn("attempts", F.lit(None).cast("map<string,int>"))
     else:
         # Texts that hold a unit with a later attempt carry these attempts; equal texts share them.
-        digest = F.xxhash64(text)
-        held = found.filter(F.size("_units") > 0).select(digest.alias("_text"), F.explode("_units").alias("unit")).distinct()
-        attempts = held.join(broadcast_if_small(retries), "unit").groupBy("_text")
-        attempts = attempts.agg(F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("_attempts"))
-        found = found.withColumn("_text", digest).join(broadcast_if_small(materialize(attempts, "attempts")), "_text", "left")
+        digest = F.xxhash64(text_of)
+        held = found.filter(F.size("units") > 0).select(digest.alias("digest"), F.explode("units").alias("unit")).distinct()
+        attempts = held.join(broadcast_if_small(retries), "unit").groupBy("digest")
+        attempts = attempts.agg(F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("attempts"))
+        found = found.withColumn("digest", digest).join(broadcast_if_small(materialize(attempts, "attempts")), "digest", "left")
 
     def stand_in(unit: Column) -> Column:
-        return surrogate(unit, F.coalesce(F.element_at("_attempts", unit), F.lit(0)), secret)
+        return surrogate(unit, F.coalesce(F.element_at("attempts", unit), F.lit(0)), secret)
 
     def replaced(entity: Column) -> Column:
-        def keep_head(unit: Column) -> Column:
-            body = F.length(F.regexp_replace(unit, "^[a-z_]+:", ""))
-            return F.concat(F.substring(entity, F.lit(1), F.length(entity) - body), stand_in(unit))
+        def keep_form(parts: Column) -> Column:
+            unit, body = parts["unit"], parts["body"]
+            head = F.substring(entity, F.lit(1), F.length(entity) - F.length(body))
+            new = _let(stand_in(unit), lambda new: F.when(unit.rlike("^(phone|card):"), _written_like(new, body)).otherwise(new))
+            return F.concat(head, new)
 
-        return F.coalesce(_let(unit_of(entity), keep_head), entity, F.lit(""))
+        return F.coalesce(_let(F.struct(unit_of(entity).alias("unit"), body_of(entity).alias("body")), keep_form), entity, F.lit(""))
 
     # All names change in one pass over what was written, so no stand-in is taken for a name.
-    words = F.transform("_names", lambda unit: F.regexp_replace(unit, "^[a-z_]+:", ""))
+    written = F.transform("names", lambda unit: F.regexp_replace(unit, "^[a-z_]+:", ""))
+    words = F.concat(written, F.transform(written, F.upper))
     by_length = F.sort_array(F.transform(words, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))), asc=False)
     longest = F.array_join(F.transform(by_length, lambda x: x["word"]), "|")
     names = F.struct(
         words.alias("words"),
-        F.transform("_names", stand_in).alias("new"),
+        F.transform(people, stand_in).alias("new"),
         F.concat(F.lit(r"(?<!\p{L})(?:"), longest, F.lit(r")(?!\p{L})")).alias("pattern"),
     )
 
     def renamed(part: Column, names: Column) -> Column:
-        found = F.regexp_extract_all(part, names["pattern"], F.lit(0))
-        new = F.transform(found, lambda word: F.element_at(names["new"], F.array_position(names["words"], word).cast("int")))
+        def one(word: Column) -> Column:
+            at = (F.array_position(names["words"], word).cast("int") - 1) % F.size(names["new"]) + 1
+            return _let(F.element_at(names["new"], at), lambda new: F.when(word == F.upper(word), F.upper(new)).otherwise(new))
+
+        new = F.transform(F.regexp_extract_all(part, names["pattern"], F.lit(0)), one)
         return F.array_join(F.flatten(F.zip_with(F.split(part, names["pattern"], -1), new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
 
-    between = F.when(F.size(known) > 0, F.split(text, ENTITIES, -1)).otherwise(F.array(text))
-    between = F.when(F.size("_names") > 0, _let(names, lambda x: F.transform(between, lambda part: renamed(part, x)))).otherwise(between)
+    known = F.col("entities")
+    between = F.when(F.size(known) > 0, F.split(text_of, ENTITIES, -1)).otherwise(F.array(text_of))
+    between = F.when(F.size("names") > 0, _let(names, lambda x: F.transform(between, lambda part: renamed(part, x)))).otherwise(between)
     new = F.array_join(F.flatten(F.zip_with(between, known, lambda part, entity: F.array(part, replaced(entity)))), "")
-    new = F.when((F.size(known) > 0) | (F.size("_names") > 0), new).otherwise(F.col(text))
+    new = F.when((F.size(known) > 0) | (F.size("names") > 0), new).otherwise(text_of)
 
-    kinds = F.transform("_units", lambda u: F.substring_index(u, ":", 1))
-    return found.withColumns({text: new, "replaced": kinds}).select(*docs.drop("replaced").columns, "replaced")
+    kinds = F.transform("units", lambda u: F.substring_index(u, ":", 1))
+    return found.select(*[(new if c == text else F.col("own")[c]).alias(c) for c in columns], kinds.alias("replaced"))

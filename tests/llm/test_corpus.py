@@ -239,6 +239,23 @@ def test_people_stay_apart(spark):
     assert [new[k] for k in range(len(names))] == [f"Mr. {given} {family}, {given}." for given, family in people]
 
 
+def test_one_entity_has_one_surrogate_in_every_spelling(spark):
+    # People, numbers and the clashing column names are made up for the test.
+    phones = ["+1 (212) 555-0143", "(212) 555-0143", "212-555-0143", "+12125550143"]
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"]
+    text = f"{'; '.join([*phones, *cards])}; Dear Mr. Smith, SMITH and Mr. SMITH"
+    docs = spark.createDataFrame([(text, "a", "b", "c")], "text string, names string, units string, _found string")
+    row = surrogates.replace_entities(docs, "key").first()
+    assert (row.names, row.units, row._found) == ("a", "b", "c")
+    *numbers, people = row.text.split("; ")
+    for old, new in zip([*phones, *cards], numbers):
+        assert re.sub(r"\d", "0", old) == re.sub(r"\d", "0", new) and old != new
+    assert len({re.sub(r"\D", "", number)[-10:] for number in numbers[:4]}) == 1
+    assert len({re.sub(r"\D", "", number) for number in numbers[4:]}) == 1
+    name = re.match(r"Dear Mr\. (\w+), ", people)[1]
+    assert people == f"Dear Mr. {name}, {name.upper()} and Mr. {name.upper()}" and name != "Smith"
+
+
 def test_crowded_forms_are_permuted(spark):
     # Made-up numbers: 6000 of the 10,000 of one form, and a masked password, which has no other form.
     rows = [(k, f"+49 {k // 100:02d} {k % 100:02d}") for k in range(6000)] + [(9999, "password=________")]
