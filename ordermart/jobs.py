@@ -35,6 +35,7 @@ from ordermart.sources.tables import read_bronze, read_catalogue, read_landing,
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming.landing import HISTORY_SCHEMA, QUARANTINE_SCHEMA, start_landing_ingest
 from ordermart.streaming.rejections import start_rejected_counts
+from ordermart.streaming.sessions import read_sessions, start_sessions
 from ordermart.streaming.sinks import read_batches, read_latest_batch
 from ordermart.streaming.sources import stream_table
 from ordermart.streaming.state import open_generation
@@ -638,3 +639,10 @@ def stream_landing_ingest_quarantine(spark: SparkSession, data_dir: str, state_d
     """The records that the landing stream set aside because a number in them cannot be typed."""
     root = _run_landing_stream(spark, data_dir, state_dir)
     return read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each user's visits, kept current from streamed events."""
+    root = _stream_dirs(spark, data_dir, "sessions", state_dir, "events")
+    start_sessions(stream_table(spark, data_dir, "events"), f"{root}/sessions", f"{root}/checkpoint").awaitTermination()
+    return read_sessions(spark, f"{root}/sessions")
