@@ -17,6 +17,7 @@ from ordermart.plans import (
     analytics,
     backfill,
     catalogue,
+    changes,
     drift,
     history,
     marts,
@@ -536,6 +537,16 @@ def recover_rejected_orders(spark: SparkSession, data_dir: str, database: str =
     return spark.table(publish_table(spark, "recovered_orders", found, database))
 
 
+# Kept apart from the daily refresh, which would replace it by the last load alone.
+LIVE_DATABASE = "order_marts_live"
+
+
+def merge_order_changes(spark: SparkSession, data_dir: str, database: str = LIVE_DATABASE) -> DataFrame:
+    """Silver with all changes to orders since the load, published with its marts.  Further
+    changes are added by ``plans.changes.apply_changes``."""
+    return changes.rebuild_with_changes(spark, read_bronze(spark, data_dir), read_table(spark, data_dir, "order_changes"), database)
+
+
 # ---- customers and prices -----------------------------------------------------------
 
 

@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("bronze_orders", "landing_records", "product_catalogue", "price_changes", "events")
+TABLES = ("bronze_orders", "landing_records", "product_catalogue", "price_changes", "order_changes", "events")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
