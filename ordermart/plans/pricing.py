@@ -33,19 +33,19 @@ def order_list_prices(orders: DataFrame, price_changes: DataFrame) -> DataFrame:
     spans = spans.withColumn("next", F.coalesce("next", "last_day")).where("next > day")
     openings = spans.select("product", F.explode(F.sequence(F.date_add("day", 1), "next")).alias("day"), "price")
 
-    nothing = F.lit(None)
+    # Of rows at one moment, a change comes before an order and a day's opening before both.
     dated = F.col("ordered_at").isNotNull() & F.col("product").isNotNull()
-    rows = (
-        openings.select("product", "day", F.lit(0).alias("kind"), F.col("day").cast("timestamp_ntz").alias("at"), "price", nothing.cast("bigint").alias("order_id"), nothing.cast("double").alias("unit_price"))
-        .unionByName(changes.select("product", day.alias("day"), F.lit(1).alias("kind"), "at", "price", nothing.cast("bigint").alias("order_id"), nothing.cast("double").alias("unit_price")))
-        .unionByName(
-            placed.where(dated).select(
-                "product", F.to_date("ordered_at").alias("day"), F.lit(2).alias("kind"), F.col("ordered_at").alias("at"), nothing.cast(changes.schema["price"].dataType).alias("price"), "order_id", "unit_price"
-            )
-        )
+    opened = openings.select("product", "day", F.lit(0).alias("kind"), F.col("day").cast("timestamp_ntz").alias("at"), "price")
+    changed = changes.select("product", day.alias("day"), F.lit(1).alias("kind"), "at", "price")
+    ordered = placed.where(dated).select(
+        "product", F.to_date("ordered_at").alias("day"), F.lit(2).alias("kind"), F.col("ordered_at").alias("at"), "order_id", "unit_price"
     )
+    rows = opened.unionByName(changed).unionByName(ordered, allowMissingColumns=True)
     in_force = F.last("price", ignorenulls=True).over(Window.partitionBy("product", "day").orderBy("at", "kind"))
-    priced = rows.withColumn("price", in_force).where("kind = 2").select("order_id", "product", F.col("at").alias("ordered_at"), "unit_price", "price.list_price", "price.valid_from")
+    priced = rows.withColumn("price", in_force).where("kind = 2").select(
+        "order_id", "product", F.col("at").alias("ordered_at"), "unit_price", "price.list_price", "price.valid_from"
+    )
+    nothing = F.lit(None)
     undated = placed.where(~dated).withColumns({"list_price": nothing.cast("double"), "valid_from": nothing.cast("timestamp_ntz")})
     return priced.unionByName(undated).withColumn("difference", F.col("unit_price") - F.col("list_price"))
 
