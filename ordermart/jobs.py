@@ -34,6 +34,7 @@ from ordermart.sources import csv_snapshot, jdbc
 from ordermart.sources import landing as landing_src
 from ordermart.sources.tables import read_bronze, read_catalogue, read_landing, read_table
 from ordermart.streaming import orders as stream_orders
+from ordermart.streaming.closing import read_daily_totals, start_daily_closing
 from ordermart.streaming.landing import HISTORY_SCHEMA, QUARANTINE_SCHEMA, start_landing_ingest
 from ordermart.streaming.rejections import start_rejected_counts
 from ordermart.streaming.sessions import read_sessions, start_sessions
@@ -657,3 +658,10 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, state_dir: str | No
     root = _stream_dirs(spark, data_dir, "sessions", state_dir, "events")
     start_sessions(stream_table(spark, data_dir, "events"), f"{root}/sessions", f"{root}/checkpoint").awaitTermination()
     return read_sessions(spark, f"{root}/sessions")
+
+
+def stream_daily_closing(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each day's order totals as published when the day closed, beside what they are now."""
+    root = _stream_dirs(spark, data_dir, "closing", state_dir, "order_changes")
+    start_daily_closing(stream_table(spark, data_dir, "order_changes"), f"{root}/days", f"{root}/checkpoint").awaitTermination()
+    return read_daily_totals(spark, f"{root}/days")

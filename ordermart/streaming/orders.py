@@ -89,7 +89,7 @@ WIDE = 1e15
 INFINITY = float("inf")
 
 
-def _mart_delta(changes: DataFrame, keys) -> DataFrame:
+def signed_sums(changes: DataFrame, keys) -> DataFrame:
     """Per group: the signed sums of a set of changes."""
     amount = (F.col("quantity") * F.col("unit_price")).cast("double")
     exact = F.when(F.abs(amount) < WIDE, exact_money(amount))
@@ -113,7 +113,7 @@ def _mart_delta(changes: DataFrame, keys) -> DataFrame:
     )
 
 
-def _total_revenue() -> Column:
+def net_revenue() -> Column:
     plus, minus = F.col("plus_infinity_rows") > 0, F.col("minus_infinity_rows") > 0
     finite = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)) + F.when(F.col("wide_rows") > 0, F.col("wide_revenue")).otherwise(0.0)
     return (
@@ -129,7 +129,7 @@ def _update_mart(spark: SparkSession, changes: DataFrame, name: str, mart_path:
     """The mart after ``batch_id``: the mart after the previous batch plus this batch's
     signed delta, written as partition ``batch_id`` (small: one row per group)."""
     keys = STREAMED_MARTS[name]()
-    delta = _mart_delta(changes, keys)
+    delta = signed_sums(changes, keys)
     names = delta.columns[: len(keys)]
     written = read_batches(spark, mart_path, _mart_schema(name)).where(F.col("batch_id") < batch_id)
     prev_id = written.agg(F.max("batch_id")).first()[0]
@@ -144,7 +144,7 @@ def read_mart(spark: SparkSession, mart_path: str, name: str) -> DataFrame:
     """The current state of a streamed mart: the partition of the latest batch."""
     mart = read_latest_batch(spark, mart_path, _mart_schema(name))
     keys = mart.columns[: mart.columns.index("rows")]
-    return mart.where(F.col("rows") > 0).select(*keys, "total_orders", _total_revenue().alias("total_revenue"))
+    return mart.where(F.col("rows") > 0).select(*keys, "total_orders", net_revenue().alias("total_revenue"))
 
 
 def start_survivor_stream(
