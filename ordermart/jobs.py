@@ -26,6 +26,7 @@ from ordermart.plans import (
     recovery,
     refresh,
     retention,
+    revenue_change,
     silver,
     synthetic,
 )
@@ -573,6 +574,11 @@ def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.revenue_subtotals(_silver(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue by products gained and lost, units sold and prices."""
+    return revenue_change.revenue_change_drivers(_silver(spark, data_dir))
+
+
 # ---- streaming --------------------------------------------------------------------
 
 
