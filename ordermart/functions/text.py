@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def normal_text(name: str) -> str:
+    """What :func:`normal_name` makes of one name."""
+    return unicodedata.normalize("NFC", name).strip().lower()
+
+
 @F.pandas_udf(T.StringType())
 def _normal_name(names: pd.Series) -> pd.Series:
-    return names.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower()
-    )
+    return names.map(lambda s: None if s is None else normal_text(s))
 
 
 def normal_name(name: Column) -> Column:

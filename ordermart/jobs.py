@@ -6,6 +6,7 @@ its result as a DataFrame.  Jobs that publish write into the catalog database
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,12 @@ from ordermart.plans import (
     catalogue,
     changes,
     drift,
+    erasure,
     history,
     marts,
     pricing,
     quality,
+    recommendations,
     recovery,
     refresh,
     retention,
@@ -539,6 +542,29 @@ def recover_rejected_orders(spark: SparkSession, data_dir: str, database: str =
     return spark.table(publish_table(spark, "recovered_orders", found, database))
 
 
+def erase_customer(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("Marvessa Trading Group",),
+    database: str = DEFAULT_DATABASE,
+    history_dir: str | None = None,
+    mart_history_dir: str | None = None,
+) -> DataFrame:
+    """Every landing record with the customers ``names`` erased, as published in ``landing_records``;
+    bronze, silver and the marts are rebuilt from it and no earlier version is left.
+
+    Histories of snapshots that were built in folders of their own are given by
+    ``history_dir`` and ``mart_history_dir``; their snapshots that held a name are built again.
+    The files in ``data_dir`` are only read: replace them by the published records."""
+    records = erasure.erase_customer(spark, read_landing(spark, data_dir), names, database)
+    again = erasure.snapshots_with_erasures(records) if history_dir or mart_history_dir else []
+    if history_dir:
+        backfill.backfill(spark, records, f"{history_dir}/bronze_history", f"{history_dir}/rejected_snapshots", again)
+    if mart_history_dir:
+        history.update_history(spark, records, mart_history_dir, again)
+    return records
+
+
 # Kept apart from the daily refresh, which would replace it by the last load alone.
 LIVE_DATABASE = "order_marts_live"
 
@@ -563,6 +589,12 @@ def customer_repurchase_probability(spark: SparkSession, data_dir: str, as_of: d
     return retention.repurchase_probability(stored, as_of)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Ten products for each customer that they haven't bought by ``as_of`` and are likely to buy."""
+    stored = materialize(_silver(spark, data_dir).select("customer_name", "product", "order_date"), "orders")
+    return recommendations.product_recommendations(stored, as_of)
+
+
 def order_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list price in force at the moment of each order."""
     orders = silver.dedup_orders(read_bronze(spark, data_dir))

@@ -1,11 +1,12 @@
 """Publish tables so readers see the old or the new version, never a partial one.
 
-Every published relation has two storage slots, ``<name>__a`` and ``<name>__b``:
+Every published relation has three storage slots, ``<name>__a`` to ``<name>__c``:
 external Parquet tables whose folders sit in the database's location, and a
-catalog view ``<name>`` over one of them.  A :class:`Release` writes each new version into the slot the view
-does not point at; only when every staged relation is complete does
+catalog view ``<name>`` over one of them.  A :class:`Release` writes each new version into the
+slot that was replaced longest ago; only when every staged relation is complete does
 :meth:`Release.commit` repoint the views.  A failed build leaves the views, and
-so every reader, on the previous version; storage stays at two versions per
+so every reader, on the previous version.  A reader keeps its files through the next
+two releases, and storage stays at three versions per
 relation however many runs there are.  One writer per relation is assumed.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.session import ensure_database
 
 _SLOT_PROPERTY = "ordermart.slot"
+SLOTS = ("a", "b", "c")
 
 
 def _database_location(spark: SparkSession, database: str) -> str:
@@ -33,7 +35,7 @@ def current_slot(spark: SparkSession, database: str, name: str) -> str | None:
     except AnalysisException:
         return None
     value = rows[0]["value"] if rows else None
-    return value if value in ("a", "b") else None
+    return value if value in SLOTS else None
 
 
 class Release:
@@ -52,11 +54,12 @@ class Release:
         self.views: dict[str, str] = {}
 
     def _slot(self, name: str) -> tuple[str, str]:
-        slot = "a" if current_slot(self.spark, self.database, name) == "b" else "b"
+        current = current_slot(self.spark, self.database, name)
+        slot = SLOTS[(SLOTS.index(current) + 1) % len(SLOTS)] if current else SLOTS[0]
         return slot, f"`{self.database}`.`{name}__{slot}`"
 
     def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` into the unpublished slot of ``name`` and return it read back.
+        """Write ``df`` into the next slot of ``name`` and return it read back.
 
         The slot is an external table at a fixed path, so the catalog knows its
         schema and a session whose catalog forgot it can still overwrite it.
@@ -116,3 +119,15 @@ def publish_tables(
 def publish_table(spark: SparkSession, name: str, df: DataFrame, database: str) -> str:
     """Publish one relation; returns its view name."""
     return publish_tables(spark, {name: df}, database)[name]
+
+
+def published_relations(spark: SparkSession, database: str) -> list[str]:
+    """Names of the relations published in ``database``."""
+    names = [t.name for t in spark.catalog.listTables(f"`{database}`") if "__" not in t.name]
+    return [name for name in names if current_slot(spark, database, name)]
+
+
+def overwrite_old_versions(spark: SparkSession, names: Sequence[str], database: str) -> None:
+    """Put the published version of each relation into all of its slots, so that no earlier one is left."""
+    for _ in SLOTS[1:]:
+        publish_tables(spark, {name: spark.table(f"`{database}`.`{name}`") for name in names}, database)

@@ -8,6 +8,7 @@ overwrite, so a snapshot's partition is replaced atomically and a restart
 simply redoes the snapshots that are not there yet.
 """
 
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -54,9 +55,11 @@ def loaded_snapshots(spark: SparkSession, history_path: str) -> list[str]:
     return names
 
 
-def backfill(spark: SparkSession, landing_records: DataFrame, history_path: str, rejections_path: str) -> DataFrame:
-    """Load the snapshots not yet in the history; returns the whole history."""
-    loaded = loaded_snapshots(spark, history_path)
+def backfill(
+    spark: SparkSession, landing_records: DataFrame, history_path: str, rejections_path: str, again: Collection[str] = ()
+) -> DataFrame:
+    """Load the snapshots not yet in the history, and those named in ``again``; returns the whole history."""
+    loaded = [name for name in loaded_snapshots(spark, history_path) if name not in again]
     pending = landing_records.where(~F.col("snapshot").isin(loaded)) if loaded else landing_records
     bad = (
         landing.untypable_values(pending)

@@ -5,6 +5,8 @@ marts of its own.  They are tables partitioned by snapshot.  The summary is writ
 a snapshot that stands there is complete, and a run that was stopped is made good by the next.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,15 +51,15 @@ def _summary(name: str, relation: DataFrame) -> DataFrame:
     )
 
 
-def update_history(spark: SparkSession, landing: DataFrame, root: str) -> DataFrame:
-    """Build the snapshots that ``root`` lacks; returns rows, orders and revenue of every
-    relation and snapshot.
+def update_history(spark: SparkSession, landing: DataFrame, root: str, again: Collection[str] = ()) -> DataFrame:
+    """Build the snapshots that ``root`` lacks, and those named in ``again``; returns
+    rows, orders and revenue of every relation and snapshot.
 
     All new snapshots are built together.  Records holding a number that can't be typed are
     skipped.  A snapshot without rows has five rows of zeros; one with an invalid date in a kept
     row is left out (see :func:`unbuilt_snapshots`) and tried again in the next run.
     """
-    done = loaded_snapshots(spark, f"{root}/summary")
+    done = [name for name in loaded_snapshots(spark, f"{root}/summary") if name not in again]
     pending = landing.where(~F.col("snapshot").isin(done))
     names = materialize(pending.select("snapshot").distinct(), "snapshots")
     if not names.isEmpty():
