@@ -38,8 +38,36 @@ HINT = r"[0-9@=:]|AKIA|ASIA"
 
 MALE = r"Mr\.?|Herrn?|Señor|Sr\.|Monsieur|[Гг]осподин|[Κκ]ύριος"
 FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Señora|Sra\.|Madame|Mme\.?|[Гг]оспожа|[Κκ]υρία"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
-TITLED = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}) +{_NAME}(?: {_NAME}){{0,2}}"
+# Usual first names, which introduce a surname as a title does; none is also a common word.
+MALE_NAMES = (
+    "James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Steven Andrew "
+    "Kevin Brian George Edward Peter Hans Jürgen Klaus Wolfgang Stefan Andreas Matthias Jonas Felix José Juan Carlos Luis Miguel "
+    "Antonio Javier Jean Pierre Jacques François Philippe Giovanni Giuseppe Ahmed Mohammed Muhammad Александр Сергей Дмитрий "
+    "Андрей Алексей Иван Γιώργος Γιάννης Κώστας Νίκος"
+)
+FEMALE_NAMES = (
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Margaret Emily Michelle Laura Anna Emma Julia "
+    "Sabine Ursula Monika Petra Katharina Claudia Maria María Carmen Ana Isabel Lucía Marta Elena Marie Sophie Isabelle Nathalie "
+    "Camille Giulia Francesca Fatima Aisha Елена Ольга Наталья Татьяна Ирина Анна Мария Ελένη Κατερίνα Βασιλική"
+)
+# Capitalised words that begin the next sentence or line rather than go on with a name.
+OPENERS = (
+    "Thank Thanks The This That These Those There They Then We You Your Our It Its He She His Her In On At If When Where What Who "
+    "Why How Please And But Or For From With After Before Since However Because Today Yesterday Tomorrow Dear Regards Sincerely "
+    "Der Die Wir Sie Ich Es Und Aber Oder Vielen Danke Bitte Mit Für Nach Wenn Heute Gestern Gracias Por Para Pero Cuando Hoy "
+    "Nous Vous Merci Pour Avec Mais Quand Bonjour Спасибо Мы Вы Он Она Это Но Если Ευχαριστώ Εμείς Αυτό Αν"
+)
+
+
+def _any_of(words: str) -> str:
+    return rf"(?:{'|'.join(words.split())})(?![\p{{L}}'’-])"
+
+
+_NAME = rf"(?!{_any_of(OPENERS)})\p{{Lu}}[\p{{L}}'’-]+"
+PEOPLE = (
+    rf"(?<!\p{{L}})(?:(?:{MALE}|{FEMALE}) +{_NAME}(?: \p{{Lu}}\.)?(?: {_NAME}){{0,2}}"
+    rf"|(?=\p{{Lu}}){_any_of(f'{MALE_NAMES} {FEMALE_NAMES}')}(?: \p{{Lu}}\.)?(?: {_NAME}){{1,2}})"
+)
 
 # Given names by script and gender, and syllables of surnames by script.
 GIVEN = {
@@ -258,14 +286,14 @@ def entities_in(text: Column) -> Column:
 
 
 def names_in(text: Column) -> Column:
-    """Units of the names that follow a title: the last word is the surname."""
+    """Units of the names that a title or a usual first name introduces: the last word is the surname."""
 
     def units(match: Column) -> Column:
-        words = F.split(F.regexp_replace(match, rf"^(?:{MALE}|{FEMALE}) +", ""), " ")
-        given = F.when(match.rlike(rf"^(?:{FEMALE}) "), "given_f:").otherwise("given_m:")
+        words = F.split(F.regexp_replace(F.regexp_replace(match, rf"^(?:{MALE}|{FEMALE}) +", ""), r" \p{Lu}\.", ""), " ")
+        given = F.when(match.rlike(rf"^(?:(?:{FEMALE}) |{_any_of(FEMALE_NAMES)})"), "given_f:").otherwise("given_m:")
         return F.transform(words, lambda w, k: F.concat(F.when(k == F.size(words) - 1, "family:").otherwise(given), w))
 
-    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), units)))
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PEOPLE), F.lit(0)), units)))
 
 
 def colliding(units: DataFrame, secret: str) -> DataFrame:
@@ -300,9 +328,10 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text") -> DataFr
 
     A number is the same one whether it is written with spaces, marks, brackets or none, and with
     or without a dialling code; its surrogate is written as it was found.  A name is found where a
-    title introduces it and then replaced in the whole text, also where it stands in capitals;
-    given names keep their gender and names their script.  Names that no title introduces are not
-    found.  Everything else in a text stays as it is;
+    title or a usual first name introduces it and then replaced in the whole text, also where it
+    stands in capitals; given names keep their gender and names their script.  Other names are not
+    found.  A capitalised word right behind a name is part of it, unless it is one of ``OPENERS``.
+    Everything else in a text stays as it is;
     null and empty texts stay, too.  ``replaced`` (an existing column of that name goes) lists
     the kinds of the found entities in their order, names last.
     """

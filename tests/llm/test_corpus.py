@@ -256,6 +256,23 @@ def test_one_entity_has_one_surrogate_in_every_spelling(spark):
     assert people == f"Dear Mr. {name}, {name.upper()} and Mr. {name.upper()}" and name != "Smith"
 
 
+def test_names_without_titles_and_sentences_behind_names(spark):
+    # Made-up people.
+    texts = [
+        "Dear Mr. Smith Thank you. We Thank you",
+        "Maria Gonzalez wrote to John F. Smith. Gonzalez: Maria, SMITH? Johnson Street, Mary had",
+        "Ольга Петрова и Mrs. Smith",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(docs, "key").collect()}
+    smith = re.fullmatch(r"Dear Mr\. (\w+) Thank you\. We Thank you", new[0])[1]
+    form = r"(\w+) (\w+) wrote to (\w+) F\. (\w+)\. (\w+): (\w+), (\w+)\? Johnson Street, Mary had"
+    maria, gonzalez, john, *others = re.fullmatch(form, new[1]).groups()
+    assert others == [smith, gonzalez, maria, smith.upper()] and not {maria, gonzalez, john, smith} & {"Maria", "Gonzalez", "John", "Smith"}
+    assert maria in surrogates.GIVEN["latin", "f"] and john in surrogates.GIVEN["latin", "m"]
+    assert re.fullmatch(rf"[А-я]+ [А-я]+ и Mrs\. {smith}", new[2]) and "Петрова" not in new[2]
+
+
 def test_crowded_forms_are_permuted(spark):
     # Made-up numbers: 6000 of the 10,000 of one form, and a masked password, which has no other form.
     rows = [(k, f"+49 {k // 100:02d} {k % 100:02d}") for k in range(6000)] + [(9999, "password=________")]
