@@ -3,6 +3,7 @@ boundaries or restarts."""
 
 import math
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -148,6 +149,19 @@ def test_streams_follow_a_replaced_input_and_continue_an_appended_one(spark):
     assert ids() == [7] and rejected() == 0
 
 
+def test_streamed_orders_are_kept_once(spark):
+    src, state = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    # Made-up orders whose names don't compress.
+    name = F.concat(*[F.sha2(F.concat(F.col("order_id"), F.lit(k)), 512) for k in range(8)])
+    orders = _orders(spark, [(k, 5.0, "completed") for k in range(2000)]).withColumn("customer_name", name)
+    orders.coalesce(1).write.parquet(f"{src}/bronze_orders.parquet")
+    root = jobs._run_survivor_stream(spark, src, state)
+    sizes = {str(p.relative_to(root)): p.stat().st_size for p in Path(root).rglob("*") if p.is_file()}
+    log = sum(size for name, size in sizes.items() if name.startswith("changes/"))
+    marts_and_progress = sum(sizes.values()) - log - sum(size for name, size in sizes.items() if name.startswith("customer_totals/"))
+    assert log > 10 * marts_and_progress
+
+
 def test_streamed_marts_hold_amounts_that_no_decimal_holds(spark):
     src, state = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
     path = f"{src}/bronze_orders.parquet"
