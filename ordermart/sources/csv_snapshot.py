@@ -2,8 +2,8 @@
 reader that loads one by the bronze load rules.
 
 A snapshot is a folder ``<prefix>YYYY-MM-DD.csv`` of part files, each starting
-with a header.  Writing is parallel (one part file per task); reading splits by
-part file.  Records may hold quoted line breaks, so a part file is parsed whole.
+with a header.  Records may hold quoted line breaks, so a part file is parsed whole
+by one task; a writing task therefore starts a new one after a number of records.
 """
 
 import datetime as dt
@@ -16,23 +16,28 @@ from ordermart.schemas import BRONZE_COLUMNS
 from ordermart.sources.landing import FIELD_NAMES, NoSnapshotError, type_fields
 
 SNAPSHOT_PREFIX = "orders_raw_"
+# Records of one part file: some 30 MB of text.
+PART_RECORDS = 250_000
 
 
 def snapshot_name(day: dt.date, prefix: str = SNAPSHOT_PREFIX) -> str:
     return f"{prefix}{day.isoformat()}.csv"
 
 
-def write_snapshot(df: DataFrame, landing_dir: str, day: dt.date, prefix: str = SNAPSHOT_PREFIX) -> str:
+def write_snapshot(
+    df: DataFrame, landing_dir: str, day: dt.date, prefix: str = SNAPSHOT_PREFIX, part_records: int = PART_RECORDS
+) -> str:
     """Write the nine bronze columns as the snapshot folder for ``day``; returns its path.
 
     Header in every part file; NULL becomes an empty field, an empty string ``""``;
     quotes are doubled and values are not trimmed.  A rerun for the same day
-    replaces the snapshot.
+    replaces the snapshot.  No part file has more than ``part_records`` records.
     """
     path = f"{landing_dir.rstrip('/')}/{snapshot_name(day, prefix)}"
     (
         df.select(*BRONZE_COLUMNS)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", part_records)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

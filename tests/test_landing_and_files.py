@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,15 @@ def test_export_keeps_spaces_quotes_and_line_breaks(spark):
     assert csv_snapshot.read_snapshot(spark, path).count() == 1
 
 
+def test_snapshot_part_files_are_bounded(spark):
+    rows = [(k, "Ann", "Lamp", "Home", 1, 1.5, "two\nlines", "completed", None) for k in range(10)]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA).coalesce(1)
+    path = csv_snapshot.write_snapshot(df, tempfile.mkdtemp(dir="/tmp"), dt.date(2026, 1, 2), part_records=4)
+    back = csv_snapshot.read_snapshot(spark, path, "bigint").withColumn("part", F.input_file_name()).collect()
+    assert sorted(tuple(row)[:-1] for row in back) == rows
+    assert sorted(Counter(row.part for row in back).values()) == [2, 4, 4]
+
+
 def test_database_roundtrip_keeps_multiset(spark, sf0001):
     bronze = spark.read.parquet(f"{sf0001}/bronze_orders.parquet")
     back = jobs.database_roundtrip(spark, sf0001, url="jdbc:derby:memory:tests_rt;create=true")
