@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import day_of_text, is_valid_date_text
 from ordermart.functions.numbers import money_sum
 from ordermart.functions.predicates import is_valid_order
-from ordermart.functions.text import normal_name
+from ordermart.functions.text import normal_name, row_digest
 from ordermart.operators.materialize import materialize
 from ordermart.operators.quantiles import exact_percentiles
 from ordermart.operators.sizing import broadcast_if_small
 from ordermart.plans.silver import with_stg_sales
-from ordermart.schemas import ACCEPTED_STATUSES, BRONZE_COLUMNS
+from ordermart.schemas import ACCEPTED_STATUSES, BRONZE_COLUMNS, SURVIVOR_ORDER
 from ordermart.session import ship_package
 
 _TEXT_COLUMNS = {"customer_name", "product", "category", "region", "status", "order_date"}
@@ -25,10 +25,9 @@ def _valid_flag():
 def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
     """Rows showing each defect kind (kinds overlap) and their share of all bronze rows.
 
-    Everything comes from one aggregation keyed by order_id: its row count, its
-    number of distinct full rows (so exact repeats are rows minus versions) and
-    the row-level defect counts.  Spark plans the single distinct aggregate with
-    one shuffle; a hot order_id (or the NULL id) is combined map-side.
+    Defects of single rows are counted in one pass.  Repeats come from an aggregation keyed
+    by order_id: its row count and its number of distinct rows (so exact repeats are rows minus
+    versions).  Only the id and a digest of each row are shuffled for it.
     """
     row_defects = {
         "null_price": F.col("unit_price").isNull(),
@@ -39,19 +38,17 @@ def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
         "null_order_date": F.col("order_date").isNull(),
         "passing_filter": _valid_flag(),
     }
+    rows = bronze.agg(F.count(F.lit(1)).alias("all_rows"), *[F.count_if(cond).alias(k) for k, cond in row_defects.items()])
     per_id = bronze.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("versions"),
-        *[F.count_if(cond).alias(k) for k, cond in row_defects.items()],
+        F.count(F.lit(1)).alias("n"), F.count_distinct(row_digest(bronze, SURVIVOR_ORDER)).alias("versions")
     )
-    totals = per_id.agg(
-        F.sum("n").alias("all_rows"),
+    repeats = per_id.agg(
         F.sum(F.when(F.col("order_id").isNotNull() & (F.col("n") > 1), F.col("n")).otherwise(0)).alias(
             "repeated_order_id"
         ),
         F.sum(F.col("n") - F.col("versions")).alias("exact_repeat"),
-        *[F.sum(k).alias(k) for k in row_defects],
     )
+    totals = rows.crossJoin(F.broadcast(repeats))
     kinds = [
         "null_price",
         "non_positive_quantity",
@@ -131,8 +128,8 @@ def duplicate_order_report(bronze: DataFrame) -> DataFrame:
     """Every non-NULL order_id on two or more bronze rows: copies, distinct versions,
     whether they conflict, and how many copies pass the silver filter.
 
-    One aggregation keyed by order_id with a single distinct aggregate over the
-    full row: Spark plans it with one shuffle on order_id.
+    One aggregation keyed by order_id with a single distinct aggregate over a digest
+    of the row: Spark plans it with one shuffle on order_id, without the row's texts.
     """
     return (
         bronze.where(F.col("order_id").isNotNull())
