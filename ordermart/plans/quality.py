@@ -136,7 +136,7 @@ def duplicate_order_report(bronze: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*BRONZE_COLUMNS)).alias("distinct_versions"),
+            F.count_distinct(row_digest(bronze, SURVIVOR_ORDER)).alias("distinct_versions"),
             F.count_if(_valid_flag()).alias("valid_copies"),
         )
         .where(F.col("copies") >= 2)

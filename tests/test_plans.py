@@ -4,7 +4,8 @@ deduplicates with a single shuffle, and no Python runs in the core models."""
 import pytest
 
 from ordermart import jobs
-from ordermart.plans import marts, silver
+from ordermart.plans import marts, quality, silver
+from ordermart.schemas import BRONZE_SCHEMA
 
 
 def _plan(df) -> str:
@@ -56,3 +57,34 @@ def test_checks_on_one_relation_scan_it_once(spark, sf001):
 def test_no_cartesian_products(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _shuffled_bytes(df) -> int:
+    """Bytes that all shuffles of a plan wrote, before compression."""
+    df.collect()
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(node.children().apply(k)) for k in range(node.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("report", [quality.duplicate_order_report, quality.bronze_defect_profile])
+def test_repeats_are_counted_without_shuffling_texts(spark, report):
+    rows = [(k, "x" * 1000, "Lamp", "Home", 1, 2.0, "Hills", "completed", "2026-01-01") for k in range(500)]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    assert 0 < _shuffled_bytes(report(bronze)) < 500 * 200
+
+
+def test_versions_of_an_order_differ_in_any_column(spark):
+    row = (1, "a", "b", None, 1, 0.0, "R", "completed", "2026-01-01")
+    rows = [row, row, (1, "a", "b", None, 1, -0.0, "R", "completed", "2026-01-01"), (1, "a", None, "b", 1, 0.0, "R", "completed", "2026-01-01"),
+            (1, "a", "b", "", 1, 0.0, "R", "completed", "2026-01-01"), (1, "a1:b", None, None, 1, 0.0, "R", "completed", "2026-01-01")]
+    found = quality.duplicate_order_report(spark.createDataFrame(rows, BRONZE_SCHEMA)).first()
+    assert (found.copies, found.distinct_versions, found.valid_copies) == (6, 4, 6)
