@@ -25,8 +25,8 @@ from ordermart.operators.sizing import broadcast_if_small
 from ordermart.session import ship_package
 
 PIECES = "piece_bpe_32k"
-# The piece tokenizer gets longer texts in stretches of at least so many characters.
-STRETCH = 1 << 16
+# The piece tokenizer gets longer texts in stretches of at least so many characters; it is faster on short ones.
+STRETCH = 256
 _SINGLE_SPACE = pattern(r"(?<=[^ ]) (?=[^ ])")
 
 
