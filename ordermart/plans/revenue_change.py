@@ -49,7 +49,8 @@ def revenue_change_drivers(silver: DataFrame) -> DataFrame:
     return compared.join(previous, "month").select("month", "previous_month", *effects)
 
 
-# Reference SQL (DuckDB dialect) over a view named bronze_orders; used by the tests.
+# Reference SQL (DuckDB dialect) over a view named bronze_orders; used by the tests.  Sums become
+# decimals before they are rounded, so that the order of adding doesn't decide about a half.
 REVENUE_CHANGE_DRIVERS_SQL = with_stg_sales("""
 , sold AS (
   SELECT product, CAST(date_trunc('month', order_date) AS DATE) AS month, SUM(quantity) AS units, SUM(total_amount) AS revenue
@@ -58,11 +59,11 @@ months AS (SELECT month, lag(month) OVER (ORDER BY month) AS previous_month FROM
 now AS (SELECT months.*, product, units, revenue FROM sold JOIN months USING (month) WHERE previous_month IS NOT NULL),
 was AS (SELECT months.*, product, units, revenue FROM months JOIN sold ON sold.month = previous_month)
 SELECT coalesce(n.month, w.month) AS month, coalesce(n.previous_month, w.previous_month) AS previous_month,
-       round(SUM(coalesce(n.revenue, 0) - coalesce(w.revenue, 0)), 2) AS revenue_change,
-       round(coalesce(SUM(n.revenue) FILTER (w.month IS NULL), 0), 2) AS gained,
-       round(coalesce(-SUM(w.revenue) FILTER (n.month IS NULL), 0), 2) AS lost,
-       round(coalesce(SUM((n.units - w.units) * w.revenue / w.units), 0), 2) AS volume_effect,
-       round(coalesce(SUM((n.revenue / n.units - w.revenue / w.units) * n.units), 0), 2) AS price_effect
+       CAST(round(CAST(SUM(coalesce(n.revenue, 0) - coalesce(w.revenue, 0)) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS revenue_change,
+       CAST(round(CAST(coalesce(SUM(n.revenue) FILTER (w.month IS NULL), 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS gained,
+       CAST(round(CAST(coalesce(-SUM(w.revenue) FILTER (n.month IS NULL), 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS lost,
+       CAST(round(CAST(coalesce(SUM((n.units - w.units) * w.revenue / w.units), 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS volume_effect,
+       CAST(round(CAST(coalesce(SUM((n.revenue / n.units - w.revenue / w.units) * n.units), 0) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS price_effect
 FROM now n FULL JOIN was w ON n.month = w.month AND n.product IS NOT DISTINCT FROM w.product
 GROUP BY 1, 2
 """)
