@@ -48,7 +48,9 @@ def bronze_defect_profile(bronze: DataFrame) -> DataFrame:
         ),
         F.sum(F.col("n") - F.col("versions")).alias("exact_repeat"),
     )
-    totals = rows.crossJoin(F.broadcast(repeats))
+    # One row each, put together by adding them up.
+    both = rows.unionByName(repeats, allowMissingColumns=True)
+    totals = both.agg(*[F.sum(k).alias(k) for k in both.columns])
     kinds = [
         "null_price",
         "non_positive_quantity",
