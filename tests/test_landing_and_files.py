@@ -119,6 +119,14 @@ def test_snapshot_part_files_are_bounded(spark):
     assert sorted(Counter(row.part for row in back).values()) == [2, 4, 4]
 
 
+def test_generated_snapshot_part_files_are_bounded(spark, sf0001):
+    n = csv_snapshot.PART_RECORDS * (spark.sparkContext.defaultParallelism + 1)
+    back = jobs.write_test_snapshot(spark, sf0001, landing_dir=tempfile.mkdtemp(dir="/tmp"), n=n)
+    sizes = [row["count"] for row in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == n + 3
+    assert max(sizes) <= csv_snapshot.PART_RECORDS
+
+
 def test_database_roundtrip_keeps_multiset(spark, sf0001):
     bronze = spark.read.parquet(f"{sf0001}/bronze_orders.parquet")
     back = jobs.database_roundtrip(spark, sf0001, url="jdbc:derby:memory:tests_rt;create=true")
